@@ -69,7 +69,7 @@ def feed_intake(df: DataFrame, keys: list[str], statement_cols: list[str],
     counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
     copies = counted.where(F.col("copies") > 1)
     distinct_rows = drop_copies(df, keys)
-    if "stmt_id" not in keys:
+    if "stmt_id" not in keys or not (statement_cols or required_when):
         return Intake(distinct_rows, distinct_rows.limit(0), copies)
     checks = [F.count_distinct(F.col(c)) > 1 for c in statement_cols]
     # count_distinct skips NULLs: a NULL next to a value is also a disagreement.
