@@ -43,3 +43,23 @@ def running_sums_before(df: DataFrame, key_cols: list[str], chunk_col: str, orde
     joined = local.join(offsets, [*key_cols, chunk_col])
     return joined.select(*df.columns, *[(F.col(f"_loc_{name}") + F.col(f"_off_{name}")).alias(name)
                                         for name in sums])
+
+
+def min_after(df: DataFrame, order_col: str, value_col: str, out_col: str, chunks: int = 1024) -> DataFrame:
+    """For each row, the minimum of ``value_col`` over rows with a larger ``order_col``.
+
+    One global window would run in a single task; instead each chunk of the order
+    takes a window of its own, and the minimum of all later chunks comes from a
+    table with one row per chunk.
+    """
+    chunk = order_chunks(df, order_col, chunks)
+    keyed = df.withColumn("_chunk", chunk)
+    inner = (Window.partitionBy("_chunk").orderBy(F.col(order_col).desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    local = keyed.withColumn("_local", F.min(value_col).over(inner))
+    per_chunk = keyed.groupBy("_chunk").agg(F.min(value_col).alias("_cmin"))
+    later = Window.orderBy(F.col("_chunk").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    tails = per_chunk.select("_chunk", F.min("_cmin").over(later).alias("_tail"))  # one row per chunk
+    return (local.join(F.broadcast(tails), "_chunk")
+            .withColumn(out_col, F.least(F.col("_local"), F.col("_tail")))
+            .drop("_chunk", "_local", "_tail"))

@@ -142,3 +142,12 @@ def price_change_quantiles(spark: SparkSession, base_dir: str,
     rel = audited.select(((F.col("new_price") - F.col("old_price")) / F.col("old_price"))
                          .cast("double").alias("r"))
     return _quantile_rows(rel, "r", qs)
+
+
+def price_review_outcome_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approval probability for every queued price drop, learnt from past review decisions."""
+    from rowsentry.operators import review_model
+    t = Tables(spark, base_dir)
+    model = review_model.train(t.price_review_decision)
+    queue = ops.review_rows(t.product_change)
+    return review_model.score(model, queue)
