@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from rowsentry.functions.ids import number_rows
@@ -126,3 +127,40 @@ def price_at(lines: DataFrame, versions: DataFrame) -> DataFrame:
             & (spans.valid_from.isNull() | (spans.valid_from <= keyed.stmt_ts))
             & (spans.valid_to.isNull() | (keyed.stmt_ts < spans.valid_to)))
     return keyed.join(spans, cond, "left").select(keyed["*"], spans.list_price.alias("list_price_at_sale"))
+
+
+# Merge state: per product, the last assignment of each column as (stmt_id, row_no, value).
+MERGE_STATE = T.StructType([
+    T.StructField("product_id", T.LongType()),
+    T.StructField("lp", T.StructType([T.StructField("stmt_id", T.LongType()), T.StructField("row_no", T.IntegerType()),
+                                      T.StructField("v", T.DecimalType(19, 4))])),
+    T.StructField("rp", T.StructType([T.StructField("stmt_id", T.LongType()), T.StructField("row_no", T.IntegerType()),
+                                      T.StructField("v", T.IntegerType())])),
+    T.StructField("ts", T.StructType([T.StructField("stmt_id", T.LongType()), T.StructField("row_no", T.IntegerType()),
+                                      T.StructField("v", T.TimestampNTZType())])),
+])
+
+
+def merge_state(changes: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+    """Fold a batch of product changes into the merge state (an associative max per column)."""
+    order = [F.col("stmt_id"), F.col("row_no")]
+    rows = changes.select(
+        "product_id",
+        F.when(F.array_contains("assigned_columns", "list_price"),
+               F.struct(*order, F.col("new_list_price").alias("v"))).alias("lp"),
+        F.when(F.array_contains("assigned_columns", "reorder_point"),
+               F.struct(*order, F.col("new_reorder_point").alias("v"))).alias("rp"),
+        F.struct(*order, F.col("stmt_ts").alias("v")).alias("ts"))
+    if previous is not None:
+        rows = rows.unionByName(previous)
+    return rows.groupBy("product_id").agg(F.max("lp").alias("lp"), F.max("rp").alias("rp"), F.max("ts").alias("ts"))
+
+
+def apply_merge_state(product: DataFrame, state: DataFrame) -> DataFrame:
+    """The full product table with the merged columns; products absent from it are ignored."""
+    merged = product.join(state, "product_id", "left").select(
+        *[F.col(c) for c in product.columns if c not in ("list_price", "reorder_point", "modified_date")],
+        F.when(F.col("lp").isNotNull(), F.col("lp.v")).otherwise(F.col("list_price")).alias("list_price"),
+        F.when(F.col("rp").isNotNull(), F.col("rp.v")).otherwise(F.col("reorder_point")).alias("reorder_point"),
+        F.when(F.col("ts").isNotNull(), F.col("ts.v")).otherwise(F.col("modified_date")).alias("modified_date"))
+    return merged.select(*product.columns)

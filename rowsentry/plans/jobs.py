@@ -56,31 +56,39 @@ def _verdicts_with_time(verdicts: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 # ---- prices ------------------------------------------------------------------------------
+def run_price_audit(store: LogStore, changes: DataFrame, product_base: DataFrame, batch_id: int) -> None:
+    """One batch of product changes: audit log, review queue and the product table.
+
+    The product table is kept as the stored base joined with a merge state holding,
+    per product and column, the last assignment (stmt_id, row_no, value). Merging a
+    batch into the state is one aggregation, so statements that arrive late still
+    apply in stmt_id order.
+    """
+    keys = ["stmt_id", "product_id"]
+    store.append("product_price_audit", prices.audit_rows(changes), batch_id, unique_keys=keys)
+    store.append("price_review_queue", prices.review_rows(changes), batch_id, unique_keys=keys)
+    previous = store.latest_snapshot("product_merge_state", prices.MERGE_STATE, before=batch_id)
+    state = prices.merge_state(changes, previous)
+    store.write_snapshot("product_merge_state", state, batch_id)
+    store.write_snapshot("product", prices.apply_merge_state(product_base, state), batch_id)
+
+
 def price_audit_job(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                     batch_id: int = 1) -> DataFrame:
     """Audit log, review queue and product table from the product change feed."""
     store = open_store(spark, store_root, "price-audit")
     changes = read_feed_strict(spark, tables_dir, "product_change")
-    product = store.latest_snapshot("product", schemas.PRODUCT, before=batch_id) or _base(spark, tables_dir, "product")
-    keys = ["stmt_id", "product_id"]
-    store.append("product_price_audit", prices.audit_rows(changes), batch_id, unique_keys=keys)
-    store.append("price_review_queue", prices.review_rows(changes), batch_id, unique_keys=keys)
-    merged = prices.merge_products(product, changes)
-    full = (product.drop("list_price", "reorder_point", "modified_date").join(merged, "product_id")
-            .select(*schemas.PRODUCT.fieldNames()))
-    store.write_snapshot("product", full, batch_id)
+    run_price_audit(store, changes, _base(spark, tables_dir, "product"), batch_id)
     return store.read("product_price_audit")
 
 
 # ---- employees ------------------------------------------------------------------------------
-def employee_delete_job(spark: SparkSession, tables_dir: str, store_root: str | None = None,
-                        batch_id: int = 1) -> DataFrame:
-    """Judge deletion statements, archive and audit, and write the new employee table."""
-    store = open_store(spark, store_root, "employee-delete")
-    requests = _unjudged(store, read_feed_strict(spark, tables_dir, "employee_delete_request"), batch_id)
-    employee = (store.latest_snapshot("employee", schemas.EMPLOYEE, before=batch_id)
-                or _base(spark, tables_dir, "employee"))
-    history = _base(spark, tables_dir, "employee_department_history")
+def run_employee_delete(store: LogStore, requests: DataFrame, employee_base: DataFrame, history: DataFrame,
+                        batch_id: int) -> DataFrame:
+    """One batch of deletion requests against the employee table left by earlier batches."""
+    spark = requests.sparkSession
+    requests = _unjudged(store, requests, batch_id)
+    employee = store.latest_snapshot("employee", schemas.EMPLOYEE, before=batch_id) or employee_base
     out = emp.resolve_deletions(requests, employee, history)
     scratch = Scratch(spark, "employee-delete")
     verdicts = scratch.write(_verdicts_with_time(out.verdicts, requests), f"verdicts-{batch_id}")
@@ -88,16 +96,24 @@ def employee_delete_job(spark: SparkSession, tables_dir: str, store_root: str |
     store.append("employee_archive", emp.archive_rows(out, employee), batch_id)
     store.write_snapshot("employee", emp.remaining_employees(out, employee), batch_id)
     store.append("statement_verdicts", verdicts, batch_id)
+    return verdicts
+
+
+def employee_delete_job(spark: SparkSession, tables_dir: str, store_root: str | None = None,
+                        batch_id: int = 1) -> DataFrame:
+    """Judge deletion statements, archive and audit, and write the new employee table."""
+    store = open_store(spark, store_root, "employee-delete")
+    run_employee_delete(store, read_feed_strict(spark, tables_dir, "employee_delete_request"),
+                        _base(spark, tables_dir, "employee"),
+                        _base(spark, tables_dir, "employee_department_history"), batch_id)
     return store.read("statement_verdicts").select(*VERDICT_COLUMNS)
 
 
 # ---- purchase orders ----------------------------------------------------------------------
-def purchase_order_insert_job(spark: SparkSession, tables_dir: str, store_root: str | None = None,
-                              batch_id: int = 1) -> DataFrame:
-    """Validate purchase order statements, log errors and store accepted orders."""
-    store = open_store(spark, store_root, "purchase-orders")
-    orders = _unjudged(store, read_feed_strict(spark, tables_dir, "purchase_order_change"), batch_id)
-    scratch = Scratch(spark, "purchase-orders")
+def run_purchase_orders(store: LogStore, orders: DataFrame, batch_id: int) -> DataFrame:
+    """One batch of purchase order statements: verdicts, error log and stored orders."""
+    orders = _unjudged(store, orders, batch_id)
+    scratch = Scratch(orders.sparkSession, "purchase-orders")
     verdicts = scratch.write(_verdicts_with_time(po.order_gate(orders), orders), f"verdicts-{batch_id}")
     errors = po.bad_rows(orders).select("stmt_id", "row_no", "purchase_order_id", "error_message",
                                         F.col("stmt_ts").alias("logged_date"))
@@ -106,24 +122,37 @@ def purchase_order_insert_job(spark: SparkSession, tables_dir: str, store_root:
     stored = accepted.select("stmt_id", "row_no", *po.STORED_COLUMNS, F.col("stmt_ts").alias("modified_date"))
     store.append("purchase_order_header", stored, batch_id)
     store.append("statement_verdicts", verdicts, batch_id)
+    return verdicts
+
+
+def purchase_order_insert_job(spark: SparkSession, tables_dir: str, store_root: str | None = None,
+                              batch_id: int = 1) -> DataFrame:
+    """Validate purchase order statements, log errors and store accepted orders."""
+    store = open_store(spark, store_root, "purchase-orders")
+    run_purchase_orders(store, read_feed_strict(spark, tables_dir, "purchase_order_change"), batch_id)
     return store.read("statement_verdicts").select(*VERDICT_COLUMNS)
 
 
 # ---- schema events --------------------------------------------------------------------------
+def run_schema_monitor(store: LogStore, events: DataFrame, batch_id: int) -> None:
+    """One batch of schema-change events: log three kinds, quarantine unreadable ones."""
+    scratch = Scratch(events.sparkSession, "schema-monitor")
+    parsed = scratch.write(ddl.parse_events(events), f"parsed-{batch_id}")
+    store.append("database_event_log", ddl.event_log_rows(parsed), batch_id, unique_keys=["event_id"])
+    store.append("ddl_event_quarantine", ddl.quarantine(parsed), batch_id, unique_keys=["event_id"])
+
+
 def schema_event_monitor_job(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                              batch_id: int = 1) -> DataFrame:
     """Parse the event feed, log three kinds of change and quarantine unreadable events."""
     store = open_store(spark, store_root, "schema-monitor")
-    events = read_feed_strict(spark, tables_dir, "ddl_event")
-    scratch = Scratch(spark, "schema-monitor")
-    parsed = scratch.write(ddl.parse_events(events), f"parsed-{batch_id}")
-    store.append("database_event_log", ddl.event_log_rows(parsed), batch_id, unique_keys=["event_id"])
-    store.append("ddl_event_quarantine", ddl.quarantine(parsed), batch_id, unique_keys=["event_id"])
+    run_schema_monitor(store, read_feed_strict(spark, tables_dir, "ddl_event"), batch_id)
     return store.read("database_event_log")
 
 
 # ---- sales lines ----------------------------------------------------------------------------
 def _stored_lines(spark: SparkSession, tables_dir: str, store: LogStore, batch_id: int) -> DataFrame:
+    """The stored lines left by earlier batches, else the base table."""
     return (store.latest_snapshot("sales_order_detail", schemas.SALES_ORDER_DETAIL, before=batch_id)
             or _base(spark, tables_dir, "sales_order_detail"))
 
@@ -151,29 +180,25 @@ def apply_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
                            if c in cols else F.col(c) for c in stored.columns])
 
 
-def sales_line_insert_job(spark: SparkSession, tables_dir: str, store_root: str | None = None,
-                          batch_id: int = 1) -> DataFrame:
-    """Discount and stock rules per insert statement, then store lines, deduct stock and log."""
-    store = open_store(spark, store_root, "sales-insert")
-    feed = read_feed_strict(spark, tables_dir, "sales_line_change")
-    lines = _unjudged(store, feed.where(F.col("op") == "I"), batch_id)
-    header = _base(spark, tables_dir, "sales_order_header")
-    employee = _base(spark, tables_dir, "employee")
+def run_sales_inserts(store: LogStore, lines: DataFrame, header: DataFrame, employee: DataFrame,
+                      inventory_base: DataFrame, product: DataFrame, stored_base: DataFrame, batch_id: int,
+                      order_cols: list[str] | None = None) -> DataFrame:
+    """One batch of sales line inserts against the stock and lines left by earlier batches.
+
+    Statements are judged in ``order_cols`` order (stmt_id for a batch job; arrival
+    order for a stream). Writes the violation log, shortage alerts then low-stock
+    alerts on the final stock, the new stored lines and the new inventory.
+    """
+    spark = lines.sparkSession
+    lines = _unjudged(store, lines, batch_id)
     inventory = (store.latest_snapshot("product_inventory", schemas.PRODUCT_INVENTORY, before=batch_id)
-                 or _base(spark, tables_dir, "product_inventory").dropDuplicates(["product_id", "location_id"]))
-    product = _base(spark, tables_dir, "product")
+                 or inventory_base)
     scratch = Scratch(spark, "sales-insert")
-    verdicts = scratch.write(_verdicts_with_time(replay_inserts(lines, header, employee, inventory), lines),
-                             f"verdicts-{batch_id}")
+    verdicts = scratch.write(
+        _verdicts_with_time(replay_inserts(lines, header, employee, inventory, order_cols), lines),
+        f"verdicts-{batch_id}")
     as_of = lines.agg(F.max("stmt_ts").alias("as_of"))
-
-    violations = disc.find_violations(lines, header, employee).select(
-        "stmt_id", "row_no", "sales_order_id", "sales_person_id",
-        F.lit(disc.DISCOUNT_VIOLATION_MESSAGE).alias("violation_message"),
-        F.col("unit_price_discount").cast("decimal(5,2)").alias("attempted_discount"),
-        F.col("stmt_ts").alias("created_date"))
-    store.append("discount_violation_log", violations, batch_id)
-
+    store.append("discount_violation_log", _violation_rows(lines, header, employee), batch_id)
     accepted, _ = split_by_verdict(lines, verdicts)
     deducted = inv.deduct(inventory, accepted)
     new_inventory = (inventory.drop("quantity").join(deducted, ["product_id", "location_id"])
@@ -191,12 +216,32 @@ def sales_line_insert_job(spark: SparkSession, tables_dir: str, store_root: str
                    F.col("as_of").alias("logged_date"), F.lit(1).alias("_kind")))
     store.append("inventory_alert_log", shortages.unionByName(low), batch_id,
                  order_cols=["_kind", "stmt_id", "row_no", "product_id", "location_id"])
-
-    stored = _stored_lines(spark, tables_dir, store, batch_id)
+    stored = store.latest_snapshot("sales_order_detail", schemas.SALES_ORDER_DETAIL, before=batch_id) or stored_base
     added = new_stored_lines(stored, accepted).select(*schemas.SALES_ORDER_DETAIL.fieldNames())
     store.write_snapshot("sales_order_detail", stored.unionByName(added), batch_id)
     store.write_snapshot("product_inventory", new_inventory, batch_id)
     store.append("statement_verdicts", verdicts, batch_id)
+    return verdicts
+
+
+def _violation_rows(lines: DataFrame, header: DataFrame, employee: DataFrame) -> DataFrame:
+    return disc.find_violations(lines, header, employee).select(
+        "stmt_id", "row_no", "sales_order_id", "sales_person_id",
+        F.lit(disc.DISCOUNT_VIOLATION_MESSAGE).alias("violation_message"),
+        F.col("unit_price_discount").cast("decimal(5,2)").alias("attempted_discount"),
+        F.col("stmt_ts").alias("created_date"))
+
+
+def sales_line_insert_job(spark: SparkSession, tables_dir: str, store_root: str | None = None,
+                          batch_id: int = 1) -> DataFrame:
+    """Discount and stock rules per insert statement, then store lines, deduct stock and log."""
+    store = open_store(spark, store_root, "sales-insert")
+    feed = read_feed_strict(spark, tables_dir, "sales_line_change")
+    run_sales_inserts(store, feed.where(F.col("op") == "I"), _base(spark, tables_dir, "sales_order_header"),
+                      _base(spark, tables_dir, "employee"),
+                      _base(spark, tables_dir, "product_inventory").dropDuplicates(["product_id", "location_id"]),
+                      _base(spark, tables_dir, "product"), _base(spark, tables_dir, "sales_order_detail"),
+                      batch_id)
     return store.read("statement_verdicts").select(*VERDICT_COLUMNS)
 
 
@@ -211,12 +256,7 @@ def sales_line_update_job(spark: SparkSession, tables_dir: str, store_root: str
     scratch = Scratch(spark, "sales-update")
     verdicts = scratch.write(_verdicts_with_time(disc.discount_gate(updates, header, employee), updates),
                              f"verdicts-{batch_id}")
-    violations = disc.find_violations(updates, header, employee).select(
-        "stmt_id", "row_no", "sales_order_id", "sales_person_id",
-        F.lit(disc.DISCOUNT_VIOLATION_MESSAGE).alias("violation_message"),
-        F.col("unit_price_discount").cast("decimal(5,2)").alias("attempted_discount"),
-        F.col("stmt_ts").alias("created_date"))
-    store.append("discount_violation_log", violations, batch_id)
+    store.append("discount_violation_log", _violation_rows(updates, header, employee), batch_id)
     accepted, _ = split_by_verdict(updates, verdicts)
     stored = _stored_lines(spark, tables_dir, store, batch_id)
     store.write_snapshot("sales_order_detail", apply_updates(stored, accepted), batch_id)

@@ -3,18 +3,22 @@
 Layout under ``root``::
 
     <table>/data/batch_id=<n>/*.parquet   rows appended (or snapshot written) by batch n
-    <table>/_commits/batch_id=<n>/        one row: batch_id, rows, max_id (written last)
+    <table>/_commits/<n>.json             {"batch_id", "rows", "max_id"} (written last)
 
 A batch becomes visible only when its commit row exists, so a batch that failed
 half-way is simply written again (its data folder is overwritten) and a batch that
 already committed is skipped: a rerun adds nothing. Ids continue from the largest
-id of the committed batches, read from the small commit rows rather than the log.
+id of the committed batches, read from the small commit files rather than the log.
+Commit files are written and listed through the Hadoop FileSystem API (no Spark
+job), so they work on any shared file system the cluster uses.
 Parquet offers no multi-table transaction; readers may see one table a batch ahead
 of another while a batch is being written.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,11 +26,6 @@ from pyspark.sql import types as T
 from rowsentry import schemas
 from rowsentry.functions.ids import number_rows
 
-COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
-                              T.StructField("rows", T.LongType()),
-                              T.StructField("max_id", T.LongType())])
-
-
 class BatchRefused(ValueError):
     """A batch breaks a NOT NULL or length rule of its log."""
 
@@ -43,21 +42,37 @@ class LogStore:
     def _commits_path(self, table: str) -> str:
         return f"{self.root}/{table}/_commits"
 
-    def _exists(self, path: str) -> bool:
+    def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+    def _exists(self, path: str) -> bool:
+        fs, hpath = self._fs(path)
+        return fs.exists(hpath)
 
     def commits(self, table: str) -> dict[int, tuple[int, int | None]]:
-        """batch_id -> (rows, max_id) of committed batches (a handful of small rows)."""
-        path = self._commits_path(table)
-        if not self._exists(path):
+        """batch_id -> (rows, max_id) of committed batches."""
+        fs, hpath = self._fs(self._commits_path(table))
+        if not fs.exists(hpath):
             return {}
-        rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(path).collect()
-        return {r["batch_id"]: (r["rows"], r["max_id"]) for r in rows}
+        out = {}
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if not name.endswith(".json"):
+                continue
+            stream = fs.open(status.getPath())
+            try:
+                reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                    self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+                meta = json.loads(reader.readLine())
+            finally:
+                stream.close()
+            out[int(meta["batch_id"])] = (int(meta["rows"]), meta["max_id"])
+        return out
 
     def is_committed(self, table: str, batch_id: int) -> bool:
-        return self._exists(f"{self._commits_path(table)}/batch_id={batch_id}")
+        return self._exists(f"{self._commits_path(table)}/{batch_id}.json")
 
     def next_id(self, table: str, batch_id: int) -> int:
         """Largest id of committed batches other than ``batch_id`` (0 when none)."""
@@ -65,8 +80,12 @@ class LogStore:
         return max(ids, default=0)
 
     def _commit(self, table: str, batch_id: int, rows: int, max_id: int | None) -> None:
-        row = self.spark.createDataFrame([(batch_id, rows, max_id)], COMMIT_SCHEMA)
-        row.coalesce(1).write.mode("overwrite").parquet(f"{self._commits_path(table)}/batch_id={batch_id}")
+        fs, hpath = self._fs(f"{self._commits_path(table)}/{batch_id}.json")
+        out = fs.create(hpath, True)
+        try:
+            out.write(json.dumps({"batch_id": batch_id, "rows": rows, "max_id": max_id}).encode("utf-8"))
+        finally:
+            out.close()
 
     # ---- reading -----------------------------------------------------------------------
     def read(self, table: str, schema: T.StructType | None = None, before: int | None = None) -> DataFrame:
