@@ -69,7 +69,7 @@ ORDER BY termination_date DESC, audit_id DESC LIMIT 5
 """
 
 TERMINATIONS_BY_DEPARTMENT_SQL = DELETION_SQL + """
-, latest AS (SELECT business_entity_id, arg_max(department_id, start_date) AS department_id
+, latest AS (SELECT business_entity_id, arg_max({'d': department_id}, start_date).d AS department_id
              FROM employee_department_history GROUP BY business_entity_id)
 SELECT l.department_id, count(*) AS terminations
 FROM removed r LEFT JOIN latest l ON l.business_entity_id = r.business_entity_id

@@ -44,9 +44,9 @@ FROM product
 
 PRODUCT_PRICE_UPSERT_SQL = """
 WITH ch AS (SELECT DISTINCT ON (stmt_id, row_no) * FROM product_change),
-lp AS (SELECT product_id, arg_max(new_list_price, (stmt_id, row_no)) AS v, count(*) AS n FROM ch
+lp AS (SELECT product_id, arg_max({'v': new_list_price}, (stmt_id, row_no)).v AS v, count(*) AS n FROM ch
        WHERE list_contains(assigned_columns, 'list_price') GROUP BY product_id),
-rp AS (SELECT product_id, arg_max(new_reorder_point, (stmt_id, row_no)) AS v, count(*) AS n FROM ch
+rp AS (SELECT product_id, arg_max({'v': new_reorder_point}, (stmt_id, row_no)).v AS v, count(*) AS n FROM ch
        WHERE list_contains(assigned_columns, 'reorder_point') GROUP BY product_id),
 ts AS (SELECT product_id, arg_max(stmt_ts, (stmt_id, row_no)) AS v FROM ch GROUP BY product_id)
 SELECT p.product_id, CASE WHEN lp.n IS NOT NULL THEN lp.v ELSE p.list_price END AS list_price,
