@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rowsentry import schemas
+from rowsentry.session import apply_engine_conf
 from rowsentry.sources.tables import drop_copies, read_table
 
 
@@ -12,6 +13,7 @@ class Tables:
     """Lazy access to the tables under one folder; feeds come back without copies."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
+        apply_engine_conf(spark)  # UTC session time and ANSI arithmetic, which the rules assume
         self.spark = spark
         self.base_dir = base_dir
 

@@ -38,8 +38,7 @@ def late_statements(spark: SparkSession, base_dir: str) -> DataFrame:
         later = min_after(stmts, "stmt_id", "received_at", "_later_min")
         parts.append(later.where(F.col("received_at") > F.col("_later_min")).select(
             F.lit(name).alias("feed"), "stmt_id", "stmt_ts", "received_at",
-            (F.unix_micros(F.col("received_at").cast("timestamp"))
-             - F.unix_micros(F.col("stmt_ts").cast("timestamp"))).alias("delay_us")))
+            F.timestamp_diff("MICROSECOND", F.col("stmt_ts"), F.col("received_at")).alias("delay_us")))
     return reduce(DataFrame.unionByName, parts)
 
 

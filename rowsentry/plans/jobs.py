@@ -20,7 +20,7 @@ from rowsentry.operators import purchase_orders as po
 from rowsentry.operators import schema_events as ddl
 from rowsentry.operators.gate import split_by_verdict
 from rowsentry.plans.inventory import replay_inserts
-from rowsentry.session import shared_dir
+from rowsentry.session import apply_engine_conf, shared_dir
 from rowsentry.sinks.logstore import LogStore
 from rowsentry.sources.tables import drop_copies, read_declared, table_path
 
@@ -29,6 +29,7 @@ VERDICT_COLUMNS = ["stmt_id", "accepted", "error_code", "error_message"]
 
 def open_store(spark: SparkSession, store_root: str | None, job: str) -> LogStore:
     """The job's log store; without a root, a new run folder under the shared folder."""
+    apply_engine_conf(spark)
     root = store_root or f"{shared_dir(spark)}/rowsentry-runs/{job}-{uuid.uuid4().hex}"
     return LogStore(spark, root)
 
