@@ -1,0 +1,58 @@
+"""Exact in-order settling of the last, size-bounded part of a stock replay.
+
+Runs inside one task over lines sorted by the replay order. Each statement's lines
+are contiguous in that order; accepted statements take their demand off each
+product's stock, rejected ones take nothing, and undecided ones are decided here:
+accepted when every line's demand fits the product's remaining stock.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+
+# Ship this module inside the UDF so Python workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+UNDECIDED, ACCEPTED, REJECTED = 0, 1, 2
+
+
+def settle_in_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Input columns: stmt_id, product_id, d, s, status (sorted by the replay order).
+    Output: stmt_id, status for the statements that were undecided."""
+    stock: dict[int, int] = {}
+    current = None
+    lines: list[tuple[int, int, int]] = []
+    out_ids: list[int] = []
+    out_status: list[int] = []
+
+    def close(stmt_id, stmt_lines):
+        status = stmt_lines[0][2]
+        if status == UNDECIDED:
+            status = ACCEPTED if all(d <= stock[p] for p, d, _ in stmt_lines) else REJECTED
+            out_ids.append(stmt_id)
+            out_status.append(status)
+        if status == ACCEPTED:
+            for p, d, _ in stmt_lines:
+                stock[p] -= d
+
+    for pdf in batches:
+        for stmt_id, product_id, d, s, status in zip(pdf["stmt_id"], pdf["product_id"], pdf["d"], pdf["s"],
+                                                     pdf["status"]):
+            stmt_id, product_id = int(stmt_id), int(product_id)
+            stock.setdefault(product_id, int(s))
+            if stmt_id != current:
+                if current is not None:
+                    close(current, lines)
+                current, lines = stmt_id, []
+            lines.append((product_id, int(d), int(status)))
+        if out_ids:
+            yield pd.DataFrame({"stmt_id": out_ids, "status": out_status})
+            out_ids, out_status = [], []
+    if current is not None:
+        close(current, lines)
+    if out_ids:
+        yield pd.DataFrame({"stmt_id": out_ids, "status": out_status})

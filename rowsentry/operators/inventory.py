@@ -19,6 +19,7 @@ from rowsentry.functions.scan import order_chunks, running_sums_before
 from rowsentry.functions.rules import reject_with, verdict_columns
 from rowsentry.operators.gate import statement_verdicts
 from rowsentry.functions.materialize import Scratch
+from rowsentry.functions.sequential import settle_in_order
 
 UNDECIDED, ACCEPTED, REJECTED = 0, 1, 2
 log = logging.getLogger(__name__)
@@ -98,35 +99,45 @@ def replay_stock(demand: DataFrame, floor: DataFrame, order_cols: list[str] | No
     order_cols = order_cols or ["stmt_id"]
     spark = demand.sparkSession
     scratch = Scratch(spark, "stock-replay")
-    statements = demand.select("stmt_id").distinct()
-    work = demand.join(floor, "product_id")
-    chunk = order_chunks(work, order_cols[0], chunks)
     extra = [c for c in order_cols if c != "stmt_id"]
-    lines = scratch.write(
-        work.select("stmt_id", "product_id", F.col("demand").alias("d"), F.col("stock").alias("s"), *extra,
-                    chunk.alias("_chunk"), F.lit(UNDECIDED).alias("status"), F.lit("L").alias("_kind")),
-        "round-0")
+    work = demand.join(floor, "product_id").select(
+        "stmt_id", "product_id", F.col("demand").alias("d"), F.col("stock").alias("s"), *extra,
+        F.lit(UNDECIDED).alias("status"), F.lit("L").alias("_kind"))
+    # Round 0 holds the constrained lines ("L") and the id of every statement ("S").
+    lines = scratch.write(work.unionByName(demand.select("stmt_id").distinct().withColumn("_kind", F.lit("S")),
+                                           allowMissingColumns=True), "round-0")
+    statements = lines.where(F.col("_kind") == "S").select("stmt_id")
+    chunk = None
     status = F.col("status")
     decided_parts: list[str] = []
     for round_no in range(1, max_rounds + 1):
-        if lines.where((F.col("_kind") == "L") & (status == UNDECIDED)).isEmpty():
+        current = lines.where(F.col("_kind") == "L")
+        counts = current.agg(F.count(F.lit(1)).alias("n"),
+                             F.count(F.when(status == UNDECIDED, 1)).alias("open")).first()
+        remaining = counts["n"]
+        if counts["open"] == 0:
             log.info("stock replay settled after %d rounds", round_no - 1)
             break
-        log.info("stock replay round %d", round_no)
-        current = lines.where(F.col("_kind") == "L")
+        if remaining <= single_task_rows:
+            # Small enough (measured) for one task: settle the rest exactly, in order.
+            log.info("stock replay: %d lines left after %d rounds, settling in order", remaining, round_no - 1)
+            settled = (current.select("stmt_id", "product_id", "d", "s", "status", *extra)
+                       .repartition(1).sortWithinPartitions(*order_cols)
+                       .mapInPandas(settle_in_order, "stmt_id long, status int"))
+            scratch.write(settled.withColumn("_kind", F.lit("V")), "settled")
+            decided_parts.append("settled")
+            break
+        log.info("stock replay round %d (%d lines)", round_no, remaining)
+        if chunk is None:
+            chunk = order_chunks(current, order_cols[0], chunks)
+        current = current.withColumn("_chunk", chunk)
         sums = {
             "cmin": F.when(status == ACCEPTED, F.col("d"))
                      .when(status == UNDECIDED, F.least(F.col("d"), F.lit(0))).otherwise(F.lit(0)),
             "cmax": F.when(status == ACCEPTED, F.col("d"))
                      .when(status == UNDECIDED, F.greatest(F.col("d"), F.lit(0))).otherwise(F.lit(0)),
         }
-        if lines.count() > single_task_rows:
-            bounded = running_sums_before(current, ["product_id"], "_chunk", order_cols, sums)
-        else:
-            before = (Window.partitionBy("product_id").orderBy(*order_cols)
-                      .rowsBetween(Window.unboundedPreceding, -1))
-            bounded = current.select("*", *[F.coalesce(F.sum(e).over(before), F.lit(0)).alias(n)
-                                            for n, e in sums.items()])
+        bounded = running_sums_before(current, ["product_id"], "_chunk", order_cols, sums)
         verdict = (bounded.where(status == UNDECIDED).groupBy("stmt_id")
                    .agg(F.max(F.col("d") > F.col("s") - F.col("cmin")).alias("_short"),
                         F.min(F.col("d") <= F.col("s") - F.col("cmax")).alias("_fits"))
@@ -135,17 +146,14 @@ def replay_stock(demand: DataFrame, floor: DataFrame, order_cols: list[str] | No
                    .where(F.col("_new") != UNDECIDED))
         updated = (current.join(verdict, "stmt_id", "left")
                    .withColumn("status", F.coalesce(F.col("_new"), status)).drop("_new"))
-        kept = _fold_settled(updated, order_cols)
+        kept = _fold_settled(updated, order_cols).drop("_chunk")
         # One write per round carries both the remaining lines ("L") and the
         # statements decided in this round ("V").
         out = kept.unionByName(
             verdict.select("stmt_id", F.col("_new").alias("status"), F.lit("V").alias("_kind")),
             allowMissingColumns=True)
-        previous = f"round-{round_no - 1}"
         lines = scratch.write(out, f"round-{round_no}")
         decided_parts.append(f"round-{round_no}")
-        if previous not in decided_parts:
-            scratch.remove(previous)
     else:
         raise RuntimeError(f"stock replay did not settle within {max_rounds} rounds")
     if not decided_parts:

@@ -8,7 +8,9 @@ import duckdb
 import pytest
 
 from conftest import sf_dir
+from rowsentry.operators import inventory as inv
 from rowsentry.plans import employees, inventory
+from rowsentry.plans.common import Tables
 from seq_model import deletions, replay, violates
 
 
@@ -41,6 +43,18 @@ def test_replays_match_sequential_model(spark, sf):
     assert got == want_both
 
 
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_replay_rounds_match_sequential_model(spark, sf):
+    """With no single-task finish allowed, the bound-narrowing rounds alone settle every statement."""
+    base = sf_dir(sf)
+    stmts, floor, _ = _load(base)
+    t = Tables(spark, base)
+    lines = inventory.insert_lines(t)
+    replayed = inv.replay_stock(inv.statement_demand(lines), inv.stock_floor(t.inventory()), single_task_rows=0)
+    got = {r.stmt_id: r.error_code for r in inv.stock_verdicts(replayed).collect()}
+    assert got == replay(stmts, floor)
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_employee_deletions_match_sequential_model(spark, sf):
     base = sf_dir(sf)
