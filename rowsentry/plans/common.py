@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rowsentry import schemas
 from rowsentry.session import apply_engine_conf
@@ -20,9 +20,16 @@ class Tables:
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
 
-    def feed(self, name: str) -> DataFrame:
+    def feed(self, name: str, where: Column | None = None) -> DataFrame:
+        """A feed without redelivered copies, optionally filtered.
+
+        Copies are identical rows, so a row filter gives the same result before or
+        after copy removal; applying it first lets it reach the parquet scan and
+        keeps filtered-out rows out of the de-duplication shuffle.
+        """
         keys, _ = schemas.FEEDS[name]
-        return drop_copies(self.raw(name), keys)
+        raw = self.raw(name)
+        return drop_copies(raw if where is None else raw.where(where), keys)
 
     def inventory(self) -> DataFrame:
         """Inventory without its exact copies: one row per (product_id, location_id)."""

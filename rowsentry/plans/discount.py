@@ -103,24 +103,35 @@ def _lines(t: Tables) -> DataFrame:
     return t.sales_line_change
 
 
+def _high_lines(t: Tables, op: str | None = None) -> DataFrame:
+    """Feed rows above the discount limit (copies dropped after the filter)."""
+    cond = exceeds(F.col("unit_price_discount"), DISCOUNT_LIMIT)
+    if op is not None:
+        cond = cond & (F.col("op") == op)
+    return t.feed("sales_line_change", where=cond)
+
+
+def gate_for(t: Tables, op: str) -> DataFrame:
+    """Discount verdicts of the statements with ``op``; the statement list needs no
+    copy removal (distinct ids) and the violation branch filters at the scan."""
+    statements = t.raw("sales_line_change").where(F.col("op") == op).select("stmt_id")
+    return rules.discount_gate(statements, t.sales_order_header, t.employee, high=_high_lines(t, op))
+
+
 def discount_violation_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every feed row (insert or update) carrying a discount its seller could not grant."""
     t = Tables(spark, base_dir)
-    return rules.violation_log(rules.find_violations(_lines(t), t.sales_order_header, t.employee))
+    return rules.violation_log(rules.find_violations(_high_lines(t), t.sales_order_header, t.employee))
 
 
 def discount_insert_gate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Verdict per insert statement under the discount rule alone."""
-    t = Tables(spark, base_dir)
-    inserts = _lines(t).where(F.col("op") == "I")
-    return rules.discount_gate(inserts, t.sales_order_header, t.employee)
+    return gate_for(Tables(spark, base_dir), "I")
 
 
 def discount_update_gate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Verdict per update statement: every after-image is checked, changed or not."""
-    t = Tables(spark, base_dir)
-    updates = _lines(t).where(F.col("op") == "U")
-    return rules.discount_gate(updates, t.sales_order_header, t.employee)
+    return gate_for(Tables(spark, base_dir), "U")
 
 
 def high_discount_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -149,7 +160,7 @@ def employee_lookup(spark: SparkSession, base_dir: str, employee_id: int = 5003)
 def discount_violations_by_salesperson(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per seller: violations, statements, first and last time, largest logged discount."""
     t = Tables(spark, base_dir)
-    v = rules.find_violations(_lines(t), t.sales_order_header, t.employee)
+    v = rules.find_violations(_high_lines(t), t.sales_order_header, t.employee)
     return (v.groupBy("sales_person_id")
             .agg(F.count(F.lit(1)).alias("violations"),
                  F.count_distinct("stmt_id").alias("statements"),
@@ -160,7 +171,7 @@ def discount_violations_by_salesperson(spark: SparkSession, base_dir: str) -> Da
 def top_discounting_salespeople(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The k sellers with the most high-discount feed rows, managers included."""
     t = Tables(spark, base_dir)
-    high = _lines(t).where(exceeds(F.col("unit_price_discount"), DISCOUNT_LIMIT))
+    high = _high_lines(t)
     counts = (high.join(rules.order_sellers(t.sales_order_header), "sales_order_id")
               .groupBy("sales_person_id").agg(F.count(F.lit(1)).alias("high_discount_lines")))
     # Top-k of a per-seller aggregate: Spark plans orderBy+limit as TakeOrderedAndProject,
@@ -195,7 +206,7 @@ def discount_quantiles(spark: SparkSession, base_dir: str,
                        qs: tuple[float, ...] = (0.5, 0.9, 0.95, 0.99, 0.999)) -> DataFrame:
     """Approximate percentiles of non-zero discounts (rank error well under 1% of n)."""
     t = Tables(spark, base_dir)
-    pop = _lines(t).where(F.col("unit_price_discount") > 0).select(
+    pop = t.feed("sales_line_change", where=F.col("unit_price_discount") > 0).select(
         F.col("unit_price_discount").cast("double").alias("v"))
     return _quantile_rows(pop, "v", qs)
 
@@ -214,7 +225,7 @@ def sampled_violation_audit(spark: SparkSession, base_dir: str, per_seller: int
                             seed: int = 17) -> DataFrame:
     """A uniform random sample of at most ``per_seller`` violations per seller (fixed seed)."""
     t = Tables(spark, base_dir)
-    log = rules.violation_log(rules.find_violations(_lines(t), t.sales_order_header, t.employee))
+    log = rules.violation_log(rules.find_violations(_high_lines(t), t.sales_order_header, t.employee))
     # A seeded hash of the row key is a random permutation within each seller; the
     # smallest ``per_seller`` keys form a uniformly chosen subset.
     keyed = log.drop("log_id").withColumn("_r", F.xxhash64(F.lit(seed), "stmt_id", "row_no"))

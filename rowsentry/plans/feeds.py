@@ -54,8 +54,7 @@ def duplicate_change_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_rule_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected statements per day and error code across the four gated rule sets."""
     t = Tables(spark, base_dir)
-    lines = t.sales_line_change
-    updates = lines.where(F.col("op") == "U")
+    updates = t.feed("sales_line_change", where=F.col("op") == "U")
     orders = t.purchase_order_change
     requests = t.employee_delete_request
 
@@ -87,7 +86,7 @@ def sales_line_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     from rowsentry.operators.gate import split_by_verdict
     t = Tables(spark, base_dir)
     stored = t.sales_order_detail
-    updates = t.sales_line_change.where(F.col("op") == "U")
+    updates = t.feed("sales_line_change", where=F.col("op") == "U")
     up_verdicts = disc.discount_gate(updates, t.sales_order_header, t.employee)
     accepted_updates, _ = split_by_verdict(updates, up_verdicts)
     current = apply_updates(stored, accepted_updates).select(

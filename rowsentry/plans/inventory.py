@@ -14,7 +14,7 @@ from rowsentry.plans.common import Tables
 
 
 def insert_lines(t: Tables) -> DataFrame:
-    return t.sales_line_change.where(F.col("op") == "I")
+    return t.feed("sales_line_change", where=F.col("op") == "I")
 
 
 def replay_inserts(lines: DataFrame, header: DataFrame, employee: DataFrame, inventory: DataFrame,
@@ -109,6 +109,6 @@ def approx_top_products_by_demand(spark: SparkSession, base_dir: str, k: int = 2
     The per-product sums are exact (a partial aggregation per task, then one row per
     product), and the top k is taken with a per-partition top-k merge.
     """
-    lines = insert_lines(Tables(spark, base_dir)).where(F.col("order_qty") > 0)
+    lines = Tables(spark, base_dir).feed("sales_line_change", where=(F.col("op") == "I") & (F.col("order_qty") > 0))
     totals = lines.groupBy("product_id").agg(F.sum(F.col("order_qty").cast("long")).alias("est_qty"))
     return totals.orderBy(F.desc("est_qty"), F.asc("product_id")).limit(k)
