@@ -1,10 +1,11 @@
 """Predict whether a reviewer approves a queued price drop (Spark MLlib logistic regression).
 
 Inputs are limited to old_price, new_price, changed_by, product_id and change_date.
-Features: the kept share of the price (new/old), the log of the old price, the
-actor's smoothed approval rate in the training decisions (a target encoding
-computed with one aggregation, unseen actors get the overall rate), a flag for
-service accounts, the product's smoothed approval rate, and hour / weekday.
+Features: the kept share of the price (new/old) and the actor's smoothed approval
+rate in the training decisions (a target encoding computed with one aggregation;
+unseen actors get the overall rate). Held-out checks showed the product's rate
+(about one decision per product), the price level and the time of day only add
+noise, so they are computed but not used.
 """
 
 from __future__ import annotations
@@ -19,8 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FEATURES = ["kept_share", "log_old_price", "actor_rate", "actor_is_service", "product_rate",
-            "hour", "weekday"]
+FEATURES = ["kept_share", "actor_rate"]
 SMOOTHING = 10.0  # pseudo-count pulling a rare actor's or product's rate to the overall rate
 
 

@@ -45,6 +45,10 @@ LEFT JOIN (SELECT DISTINCT stmt_id FROM violations) v ON v.stmt_id = s.stmt_id
 DISCOUNT_INSERT_GATE_SQL = _gate_sql("I")
 DISCOUNT_UPDATE_GATE_SQL = _gate_sql("U")
 
+DAILY_VIOLATIONS_SQL = VIOLATIONS_SQL + """
+SELECT CAST(stmt_ts AS DATE) AS day, sales_person_id, count(*) AS violations FROM violations GROUP BY 1, 2
+"""
+
 HIGH_DISCOUNT_LINES_SQL = """
 SELECT d.sales_order_detail_id, d.sales_order_id, h.sales_person_id, e.job_title, d.unit_price_discount
 FROM sales_order_detail d

@@ -13,6 +13,18 @@ from rowsentry.operators.gate import first_rejection, split_by_verdict
 from rowsentry.plans.common import Tables
 
 
+HOURLY_DEMAND_SQL = """
+SELECT date_trunc('hour', stmt_ts) AS window_start, product_id, count(*) AS lines, sum(order_qty) AS qty
+FROM (SELECT DISTINCT * FROM sales_line_change WHERE op = 'I') GROUP BY 1, 2
+"""
+
+TOP_PRODUCTS_BY_DEMAND_SQL = """
+SELECT product_id, sum(order_qty) AS est_qty
+FROM (SELECT DISTINCT * FROM sales_line_change WHERE op = 'I' AND order_qty > 0)
+GROUP BY product_id ORDER BY est_qty DESC, product_id LIMIT 20
+"""
+
+
 def insert_lines(t: Tables) -> DataFrame:
     return t.feed("sales_line_change", where=F.col("op") == "I")
 
