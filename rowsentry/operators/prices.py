@@ -109,24 +109,30 @@ def price_at(lines: DataFrame, versions: DataFrame) -> DataFrame:
     """As-of join: the version in force at each line's ``stmt_ts``.
 
     Versions are few per product but a hot product has many lines, so instead of a
-    per-product sort the join is an equi-join on (product_id, day): each version is
-    repeated for the days it covers (clipped to the lines' day range) and lines then
-    match on their own day plus the interval test.
+    per-product sort the join is an equi-join on (product_id, month): each version
+    is repeated for the months it covers (at most one more than its length in
+    months, clipped to the lines' range), lines match on their own month plus the
+    interval test, and AQE splits a hot (product, month) partition of lines.
     """
-    bounds = lines.agg(F.min(F.to_date("stmt_ts")).alias("lo"), F.max(F.to_date("stmt_ts")).alias("hi"))
-    first_day = F.greatest(F.coalesce(F.to_date("valid_from"), F.col("lo")), F.col("lo"))
-    last_day = F.least(F.coalesce(F.to_date("valid_to"), F.col("hi")), F.col("hi"))
+    def month(c: str):
+        return F.trunc(F.to_date(c), "month")
+
+    bounds = lines.agg(F.min(month("stmt_ts")).alias("lo"), F.max(month("stmt_ts")).alias("hi"))
+    first = F.greatest(F.coalesce(month("valid_from"), F.col("lo")), F.col("lo"))
+    last = F.least(F.coalesce(month("valid_to"), F.col("hi")), F.col("hi"))
     spans = (versions.crossJoin(F.broadcast(bounds))  # one-row side
              .select("product_id", "list_price", "valid_from", "valid_to",
-                     first_day.alias("_first"), last_day.alias("_last"))
+                     first.alias("_first"), last.alias("_last"))
              .where(F.col("_first") <= F.col("_last"))
              .select("product_id", "list_price", "valid_from", "valid_to",
-                     F.explode(F.sequence(F.col("_first"), F.col("_last"))).alias("day")))
-    keyed = lines.withColumn("day", F.to_date("stmt_ts"))
-    cond = ((keyed.product_id == spans.product_id) & (keyed.day == spans.day)
+                     F.explode(F.sequence(F.col("_first"), F.col("_last"), F.expr("INTERVAL 1 MONTH")))
+                     .alias("month")))
+    keyed = lines.withColumn("month", month("stmt_ts"))
+    cond = ((keyed.product_id == spans.product_id) & (keyed.month == spans.month)
             & (spans.valid_from.isNull() | (spans.valid_from <= keyed.stmt_ts))
             & (spans.valid_to.isNull() | (keyed.stmt_ts < spans.valid_to)))
-    return keyed.join(spans, cond, "left").select(keyed["*"], spans.list_price.alias("list_price_at_sale"))
+    return (keyed.join(spans, cond, "left")
+            .select(keyed["*"], spans.list_price.alias("list_price_at_sale")).drop("month"))
 
 
 # Merge state: per product, the last assignment of each column as (stmt_id, row_no, value).

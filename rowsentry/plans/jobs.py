@@ -47,7 +47,9 @@ def _base(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def _unjudged(store: LogStore, feed: DataFrame, batch_id: int) -> DataFrame:
     """Feed rows of statements no earlier batch has judged (redelivered statements drop out)."""
-    seen = store.read("statement_verdicts", before=batch_id).select("stmt_id")
+    if not store.commits("statement_verdicts"):
+        return feed
+    seen = store.keys_in_range("statement_verdicts", feed, ["stmt_id"], batch_id)
     return feed.join(seen, "stmt_id", "left_anti")
 
 
@@ -152,10 +154,17 @@ def schema_event_monitor_job(spark: SparkSession, tables_dir: str, store_root: s
 
 
 # ---- sales lines ----------------------------------------------------------------------------
+def stored_lines(store: LogStore, base: DataFrame) -> DataFrame:
+    """The stored lines: the base table plus the lines appended by insert batches."""
+    added = store.read("sales_order_detail").select(*schemas.SALES_ORDER_DETAIL.fieldNames())
+    return base.unionByName(added)
+
+
 def _stored_lines(spark: SparkSession, tables_dir: str, store: LogStore, batch_id: int) -> DataFrame:
-    """The stored lines left by earlier batches, else the base table."""
-    return (store.latest_snapshot("sales_order_detail", schemas.SALES_ORDER_DETAIL, before=batch_id)
-            or _base(spark, tables_dir, "sales_order_detail"))
+    """The stored lines the update job starts from: its last snapshot, else the base
+    table plus any appended lines."""
+    return (store.latest_snapshot("sales_order_detail_current", schemas.SALES_ORDER_DETAIL, before=batch_id)
+            or stored_lines(store, _base(spark, tables_dir, "sales_order_detail")))
 
 
 def new_stored_lines(stored: DataFrame, inserts: DataFrame) -> DataFrame:
@@ -217,9 +226,10 @@ def run_sales_inserts(store: LogStore, lines: DataFrame, header: DataFrame, empl
                    F.col("as_of").alias("logged_date"), F.lit(1).alias("_kind")))
     store.append("inventory_alert_log", shortages.unionByName(low), batch_id,
                  order_cols=["_kind", "stmt_id", "row_no", "product_id", "location_id"])
-    stored = store.latest_snapshot("sales_order_detail", schemas.SALES_ORDER_DETAIL, before=batch_id) or stored_base
-    added = new_stored_lines(stored, accepted).select(*schemas.SALES_ORDER_DETAIL.fieldNames())
-    store.write_snapshot("sales_order_detail", stored.unionByName(added), batch_id)
+    # Accepted lines are appended (ids after the stored table's largest id); the
+    # stored table itself is never rewritten: current lines = stored_lines(store, base).
+    top = stored_base.agg(F.max("sales_order_detail_id")).first()[0] or 0
+    store.append("sales_order_detail", accepted.drop("sales_order_detail_id"), batch_id, id_floor=top)
     store.write_snapshot("product_inventory", new_inventory, batch_id)
     store.append("statement_verdicts", verdicts, batch_id)
     return verdicts
@@ -260,7 +270,7 @@ def sales_line_update_job(spark: SparkSession, tables_dir: str, store_root: str
     store.append("discount_violation_log", _violation_rows(updates, header, employee), batch_id)
     accepted, _ = split_by_verdict(updates, verdicts)
     stored = _stored_lines(spark, tables_dir, store, batch_id)
-    store.write_snapshot("sales_order_detail", apply_updates(stored, accepted), batch_id)
+    store.write_snapshot("sales_order_detail_current", apply_updates(stored, accepted), batch_id)
     store.append("statement_verdicts", verdicts, batch_id)
     return store.read("statement_verdicts").select(*VERDICT_COLUMNS)
 

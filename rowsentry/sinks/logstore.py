@@ -74,10 +74,10 @@ class LogStore:
     def is_committed(self, table: str, batch_id: int) -> bool:
         return self._exists(f"{self._commits_path(table)}/{batch_id}.json")
 
-    def next_id(self, table: str, batch_id: int) -> int:
-        """Largest id of committed batches other than ``batch_id`` (0 when none)."""
+    def next_id(self, table: str, batch_id: int, floor: int = 0) -> int:
+        """Largest id of committed batches other than ``batch_id`` (``floor`` when none is larger)."""
         ids = [m for b, (_, m) in self.commits(table).items() if b != batch_id and m is not None]
-        return max(ids, default=0)
+        return max(ids + [floor])
 
     def _commit(self, table: str, batch_id: int, rows: int, max_id: int | None) -> None:
         fs, hpath = self._fs(f"{self._commits_path(table)}/{batch_id}.json")
@@ -106,6 +106,16 @@ class LogStore:
         last = max(committed)
         return self.spark.read.schema(schema).parquet(f"{self._data(table)}/batch_id={last}")
 
+    def keys_in_range(self, table: str, rows: DataFrame, keys: list[str], before: int) -> DataFrame:
+        """Keys already logged by earlier batches, read only within the range of the
+        first key column found in ``rows``, so parquet statistics skip the rest of a
+        growing log."""
+        logged = self.read(table, before=before).select(*keys)
+        lo_hi = rows.agg(F.min(keys[0]).alias("lo"), F.max(keys[0]).alias("hi")).first()
+        if lo_hi["lo"] is None:
+            return logged.limit(0)
+        return logged.where(F.col(keys[0]).between(lo_hi["lo"], lo_hi["hi"]))
+
     # ---- writing -----------------------------------------------------------------------
     def conform(self, table: str, rows: DataFrame) -> DataFrame:
         """Select the declared columns in order; omitted columns take their default."""
@@ -132,22 +142,25 @@ class LogStore:
             raise BatchRefused(f"{table}: batch refused, rule breaks {broken}")
 
     def append(self, table: str, rows: DataFrame, batch_id: int,
-               order_cols: list[str] | None = None, unique_keys: list[str] | None = None) -> bool:
+               order_cols: list[str] | None = None, unique_keys: list[str] | None = None,
+               id_floor: int = 0) -> bool:
         """Append one batch; returns False when the batch had already committed.
 
         Ids (when the log has an id column) are numbered from the last committed id
         in ``order_cols`` order (default: the log's declared order). With
         ``unique_keys``, rows whose key an earlier batch already logged are dropped.
+        Ids never start below ``id_floor`` + 1 (for logs that extend a stored table).
         """
         if self.is_committed(table, batch_id):
             return False
         spec = schemas.LOGS[table]
         if unique_keys and self.commits(table):
-            rows = rows.join(self.read(table, before=batch_id).select(*unique_keys), unique_keys, "left_anti")
+            rows = rows.join(self.keys_in_range(table, rows, unique_keys, batch_id), unique_keys, "left_anti")
         id_col = spec["id"]
         if id_col:
             base = rows.drop(id_col) if id_col in rows.columns else rows
-            numbered = number_rows(base, order_cols or spec["order"], id_col, self.next_id(table, batch_id))
+            numbered = number_rows(base, order_cols or spec["order"], id_col,
+                                   self.next_id(table, batch_id, id_floor))
             staged = self.conform(table, numbered)
         else:
             staged = self.conform(table, rows)
