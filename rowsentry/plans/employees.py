@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsentry.operators import employees as ops
+from rowsentry.operators.reports import latest
 from rowsentry.plans.common import Tables
 
 # Requests resolved to known employees, statements blocked by an open assignment,
@@ -118,8 +119,7 @@ def active_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_terminations(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """The n newest termination audit rows (ties: larger audit_id first)."""
-    log = termination_audit(spark, base_dir)
-    return log.orderBy(F.desc("termination_date"), F.desc("audit_id")).limit(n)
+    return latest(termination_audit(spark, base_dir), "termination_date", "audit_id", n)
 
 
 def terminations_by_department(spark: SparkSession, base_dir: str) -> DataFrame:

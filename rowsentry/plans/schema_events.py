@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsentry.operators import schema_events as ops
+from rowsentry.operators.reports import newest_first
 from rowsentry.plans.common import Tables
 
 
@@ -32,14 +33,5 @@ def schema_events_by_object(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def log_newest_first(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The database event log newest first, with its position in that order.
-
-    The position is a consecutive number over the descending (time, id) order,
-    assigned with the range-partitioned numbering rather than a global window.
-    """
-    from rowsentry.functions.ids import number_rows
-    log = ops.event_log(_parsed(spark, base_dir))
-    keyed = log.withColumn("_neg_ts", -F.unix_micros(F.col("logged_date").cast("timestamp"))) \
-               .withColumn("_neg_id", -F.col("event_log_id"))
-    return number_rows(keyed, ["_neg_ts", "_neg_id"], "position").drop("_neg_ts", "_neg_id") \
-        .orderBy(F.col("position"))
+    """The database event log newest first, with its position in that order."""
+    return newest_first(ops.event_log(_parsed(spark, base_dir)), "logged_date", "event_log_id")
