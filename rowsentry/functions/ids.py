@@ -18,10 +18,10 @@ def number_rows(df: DataFrame, order_cols: list[str], id_col: str,
     from ``monotonically_increasing_id``, and the per-partition counts (one row
     per partition, so a bounded broadcast) give each partition its starting id.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
-    ranged = (df.repartitionByRange(n, *order_cols)
+    # Without a fixed count AQE may merge small neighbouring ranges; merged ranges
+    # stay contiguous and in order, so the numbering is unaffected.
+    ranged = (df.repartitionByRange(*([partitions] if partitions else []), *order_cols)
               .sortWithinPartitions(*order_cols)
               .withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_pid", F.shiftright(F.col("_mid"), _POS_BITS))

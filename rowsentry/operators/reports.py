@@ -23,3 +23,16 @@ def newest_first(log: DataFrame, ts_col: str, id_col: str, position_col: str = "
 def latest(log: DataFrame, ts_col: str, id_col: str, n: int) -> DataFrame:
     """The n newest rows of a log (ties by larger id): a top-k, planned as TakeOrderedAndProject."""
     return log.orderBy(F.desc(ts_col), F.desc(id_col)).limit(n)
+
+
+def quantile_rows(pop: DataFrame, col: str, qs: tuple[float, ...]) -> DataFrame:
+    """One row (q, value) per requested quantile of ``col``; no rows for an empty population.
+
+    percentile_approx keeps a mergeable sketch per partition; accuracy 10000 bounds
+    the rank error by n / 10000.
+    """
+    arr = pop.agg(F.percentile_approx(col, list(qs), 10000).alias("vals"))
+    return (arr.where(F.col("vals").isNotNull())
+            .select(F.posexplode(F.col("vals")).alias("i", "value"))
+            .select(F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("i") + 1).alias("q"),
+                    F.col("value").cast("double").alias("value")))

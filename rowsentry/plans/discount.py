@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rowsentry.functions.rules import DISCOUNT_LIMIT, exceeds
 from rowsentry.operators import discount as rules
+from rowsentry.operators.reports import quantile_rows
 from rowsentry.operators.topk import top_k_per_group
 from rowsentry.plans.common import Tables
 
@@ -212,17 +213,7 @@ def discount_quantiles(spark: SparkSession, base_dir: str,
     t = Tables(spark, base_dir)
     pop = t.feed("sales_line_change", where=F.col("unit_price_discount") > 0).select(
         F.col("unit_price_discount").cast("double").alias("v"))
-    return _quantile_rows(pop, "v", qs)
-
-
-def _quantile_rows(pop: DataFrame, col: str, qs: tuple[float, ...]) -> DataFrame:
-    # percentile_approx keeps a mergeable sketch per partition; accuracy 10000 bounds the
-    # rank error by n/10000.
-    arr = pop.agg(F.percentile_approx(col, list(qs), 10000).alias("vals"))
-    return (arr.where(F.col("vals").isNotNull())
-            .select(F.posexplode(F.col("vals")).alias("i", "value"))
-            .select(F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("i") + 1).alias("q"),
-                    F.col("value").cast("double").alias("value")))
+    return quantile_rows(pop, "v", qs)
 
 
 def sampled_violation_audit(spark: SparkSession, base_dir: str, per_seller: int = 5,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowsentry.operators import prices as ops
 from rowsentry.plans.common import Tables
-from rowsentry.plans.discount import _quantile_rows
+from rowsentry.operators.reports import quantile_rows
 
 PRICE_CHANGES_SQL = """
 WITH ch AS (SELECT DISTINCT ON (stmt_id, row_no) * FROM product_change),
@@ -141,7 +141,7 @@ def price_change_quantiles(spark: SparkSession, base_dir: str,
     audited = ops.audit_rows(Tables(spark, base_dir).product_change).where(F.col("old_price") > 0)
     rel = audited.select(((F.col("new_price") - F.col("old_price")) / F.col("old_price"))
                          .cast("double").alias("r"))
-    return _quantile_rows(rel, "r", qs)
+    return quantile_rows(rel, "r", qs)
 
 
 def price_review_outcome_model(spark: SparkSession, base_dir: str) -> DataFrame:

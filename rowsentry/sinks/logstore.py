@@ -129,17 +129,15 @@ class LogStore:
                 cols.append(F.lit(default).cast(field.dataType).alias(field.name))
         return rows.select(*cols)
 
-    def check(self, table: str, rows: DataFrame) -> None:
-        """Refuse a batch with NULL in a NOT NULL column or an over-long string."""
+    def _rule_tests(self, table: str) -> dict:
         spec = schemas.LOGS[table]
         tests = {f"null_{c}": F.col(c).isNull() for c in spec["not_null"]}
         tests.update({f"long_{c}": F.char_length(F.col(c)) > n for c, n in spec["lengths"].items()})
-        if not tests:
-            return
-        counts = rows.agg(*[F.sum(F.when(t, 1).otherwise(0)).alias(k) for k, t in tests.items()]).first()
-        broken = {k: v for k, v in counts.asDict().items() if v}
-        if broken:
-            raise BatchRefused(f"{table}: batch refused, rule breaks {broken}")
+        return tests
+
+    def _remove(self, path: str) -> None:
+        fs, hpath = self._fs(path)
+        fs.delete(hpath, True)
 
     def append(self, table: str, rows: DataFrame, batch_id: int,
                order_cols: list[str] | None = None, unique_keys: list[str] | None = None,
@@ -164,13 +162,21 @@ class LogStore:
             staged = self.conform(table, numbered)
         else:
             staged = self.conform(table, rows)
-        self.check(table, staged)
+        # The batch folder stays invisible until its commit file exists, so the rows are
+        # written first and checked from the written files together with the commit
+        # statistics (one pass); a refused batch's folder is removed again.
         path = f"{self._data(table)}/batch_id={batch_id}"
         staged.write.mode("overwrite").parquet(path)
         written = self.spark.read.parquet(path)
-        stats = written.agg(F.count(F.lit(1)).alias("n"),
-                            (F.max(id_col) if id_col else F.lit(None).cast("bigint")).alias("m")).first()
-        self._commit(table, batch_id, stats["n"], stats["m"])
+        tests = self._rule_tests(table)
+        stats = written.agg(F.count(F.lit(1)).alias("_n"),
+                            (F.max(id_col) if id_col else F.lit(None).cast("bigint")).alias("_m"),
+                            *[F.sum(F.when(t, 1).otherwise(0)).alias(k) for k, t in tests.items()]).first()
+        broken = {k: stats[k] for k in tests if stats[k]}
+        if broken:
+            self._remove(path)
+            raise BatchRefused(f"{table}: batch refused, rule breaks {broken}")
+        self._commit(table, batch_id, stats["_n"], stats["_m"])
         return True
 
     def write_snapshot(self, table: str, df: DataFrame, batch_id: int) -> bool:
