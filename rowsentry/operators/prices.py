@@ -52,32 +52,6 @@ def review_queue(changes: DataFrame, ratio: Decimal = PRICE_DROP_RATIO, id_offse
         "review_status")
 
 
-def merge_products(product: DataFrame, changes: DataFrame) -> DataFrame:
-    """Product state after all statements: each column takes the last image that assigned it.
-
-    One aggregation per product replaces a sequential merge: ``max`` over a struct
-    led by (stmt_id, row_no) picks the last assigning row, NULL images included.
-    """
-    order = [F.col("stmt_id"), F.col("row_no")]
-    flagged = changes.select(
-        "product_id", "stmt_id", "row_no", "stmt_ts",
-        F.array_contains("assigned_columns", "list_price").alias("_lp"),
-        F.array_contains("assigned_columns", "reorder_point").alias("_rp"),
-        "new_list_price", "new_reorder_point")
-    last = flagged.groupBy("product_id").agg(
-        F.max(F.when(F.col("_lp"), F.struct(*order, F.col("new_list_price").alias("v")))).alias("lp"),
-        F.max(F.when(F.col("_rp"), F.struct(*order, F.col("new_reorder_point").alias("v")))).alias("rp"),
-        F.max(F.struct(*order, F.col("stmt_ts").alias("v"))).alias("ts"))
-    return (product.join(last, "product_id", "left")
-            .select("product_id",
-                    F.when(F.col("lp").isNotNull(), F.col("lp.v")).otherwise(F.col("list_price"))
-                    .alias("list_price"),
-                    F.when(F.col("rp").isNotNull(), F.col("rp.v")).otherwise(F.col("reorder_point"))
-                    .alias("reorder_point"),
-                    F.when(F.col("ts").isNotNull(), F.col("ts.v")).otherwise(F.col("modified_date"))
-                    .alias("modified_date")))
-
-
 def price_versions(product: DataFrame, changes: DataFrame) -> DataFrame:
     """Intervals during which each list price was in force.
 

@@ -107,7 +107,8 @@ def price_review_queue(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_price_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product list price, reorder point and modified date after every statement."""
     t = Tables(spark, base_dir)
-    return ops.merge_products(t.product, t.product_change)
+    merged = ops.apply_merge_state(t.product, ops.merge_state(t.product_change))
+    return merged.select("product_id", "list_price", "reorder_point", "modified_date")
 
 
 def price_history(spark: SparkSession, base_dir: str) -> DataFrame:
