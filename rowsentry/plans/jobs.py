@@ -92,9 +92,12 @@ def run_employee_delete(store: LogStore, requests: DataFrame, employee_base: Dat
     spark = requests.sparkSession
     requests = _unjudged(store, requests, batch_id)
     employee = store.latest_snapshot("employee", schemas.EMPLOYEE, before=batch_id) or employee_base
-    out = emp.resolve_deletions(requests, employee, history)
+    resolved = emp.resolve_deletions(requests, employee, history)
     scratch = Scratch(spark, "employee-delete")
-    verdicts = scratch.write(_verdicts_with_time(out.verdicts, requests), f"verdicts-{batch_id}")
+    verdicts = scratch.write(_verdicts_with_time(resolved.verdicts, requests), f"verdicts-{batch_id}")
+    # Each output below runs a few jobs; they read the outcome once written.
+    out = emp.DeletionOutcome(verdicts, scratch.write(resolved.removed, f"removed-{batch_id}"),
+                              scratch.write(resolved.prevented, f"prevented-{batch_id}"))
     store.append("termination_audit", emp.prevented_audit(out).unionByName(emp.completed_audit(out)), batch_id)
     store.append("employee_archive", emp.archive_rows(out, employee), batch_id)
     store.write_snapshot("employee", emp.remaining_employees(out, employee), batch_id)
