@@ -1,4 +1,4 @@
-"""Each query with reference SQL gives the same rows as DuckDB over the same tables."""
+"""Each query with a DuckDB statement of its result gives the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -53,6 +53,6 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_query_matches_reference_sql(spark, query, sql, sf):
+def test_query_matches_duckdb_sql(spark, query, sql, sf):
     base = sf_dir(sf)
     assert_same_as_sql(query(spark, base), sql, base)
