@@ -124,3 +124,12 @@ def approx_top_products_by_demand(spark: SparkSession, base_dir: str, k: int = 2
     lines = Tables(spark, base_dir).feed("sales_line_change", where=(F.col("op") == "I") & (F.col("order_qty") > 0))
     totals = lines.groupBy("product_id").agg(F.sum(F.col("order_qty").cast("long")).alias("est_qty"))
     return totals.orderBy(F.desc("est_qty"), F.asc("product_id")).limit(k)
+
+
+def sales_line_replay_by_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Insert statements under the discount rule, then the stock rule, taken in arrival
+    order (received_at, then stmt_id) instead of statement order: what a continuously
+    running intake decides when late statements meet the stock left at their arrival."""
+    t = Tables(spark, base_dir)
+    return replay_inserts(insert_lines(t), t.sales_order_header, t.employee, t.inventory(),
+                          order_cols=["received_at", "stmt_id"])

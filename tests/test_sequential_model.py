@@ -43,6 +43,21 @@ def test_replays_match_sequential_model(spark, sf):
     assert got == want_both
 
 
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_arrival_order_replay_matches_sequential_model(spark, sf):
+    base = sf_dir(sf)
+    stmts, floor, bad = _load(base)
+    c = duckdb.connect()
+    arrival = dict(c.execute(f"SELECT stmt_id, min(received_at) FROM '{base}/sales_line_change.parquet' "
+                             "WHERE op = 'I' GROUP BY 1").fetchall())
+    order = sorted(stmts, key=lambda s: (arrival[s], s))
+    ranked = replay({i: stmts[s] for i, s in enumerate(order)}, floor,
+                    {i for i, s in enumerate(order) if s in bad})
+    want = {order[i]: code for i, code in ranked.items()}
+    got = {r.stmt_id: r.error_code for r in inventory.sales_line_replay_by_arrival(spark, base).collect()}
+    assert got == want
+
+
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 def test_replay_rounds_match_sequential_model(spark, sf):
     """With no single-task finish allowed, the bound-narrowing rounds alone settle every statement."""
