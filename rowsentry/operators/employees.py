@@ -37,16 +37,17 @@ def open_assignments(history: DataFrame) -> DataFrame:
 
 def resolve_deletions(requests: DataFrame, employee: DataFrame, history: DataFrame) -> DeletionOutcome:
     """Judge deletion statements. ``requests`` holds one row per (stmt_id, row_no)."""
-    named = (requests.select("stmt_id", "business_entity_id", "actor", "stmt_ts")
-             .dropDuplicates(["stmt_id", "business_entity_id"]))
+    # actor and stmt_ts are the same on every row of a statement, so a distinct over
+    # these columns keeps one row per (statement, employee) with a hash aggregation.
+    named = requests.select("stmt_id", "business_entity_id", "actor", "stmt_ts").distinct()
     known = named.join(employee.select("business_entity_id"), "business_entity_id", "left_semi")
     blocking = known.join(open_assignments(history), "business_entity_id", "left_semi")
     verdicts = statement_verdicts(requests, blocking, EMPLOYEE_DELETE_ERROR)
     rejected = blocking.select("stmt_id").distinct()
     accepted_rows = known.join(rejected, "stmt_id", "left_anti")
-    removed = (accepted_rows.groupBy("business_entity_id")
-               .agg(F.min_by(F.struct("stmt_id", "actor", "stmt_ts"), F.col("stmt_id")).alias("r"))
-               .select("business_entity_id", "r.stmt_id", "r.actor", "r.stmt_ts"))
+    first = accepted_rows.groupBy("business_entity_id").agg(F.min("stmt_id").alias("stmt_id"))
+    removed = accepted_rows.join(first, ["business_entity_id", "stmt_id"], "left_semi").select(
+        "business_entity_id", "stmt_id", "actor", "stmt_ts")
     # In a blocked statement, an employee already removed by an earlier accepted
     # statement is no longer there to be logged.
     prevented = (known.join(rejected, "stmt_id", "left_semi")

@@ -20,16 +20,26 @@ class Tables:
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
 
-    def feed(self, name: str, where: Column | None = None) -> DataFrame:
-        """A feed without redelivered copies, optionally filtered.
+    def feed(self, name: str, where: Column | None = None, columns: list[str] | None = None) -> DataFrame:
+        """A feed without redelivered copies, optionally filtered and narrowed.
 
         Copies are identical rows, so a row filter gives the same result before or
         after copy removal; applying it first lets it reach the parquet scan and
-        keeps filtered-out rows out of the de-duplication shuffle.
+        keeps filtered-out rows out of the de-duplication shuffle. With ``columns``
+        (which must include the row key) copies are removed by a ``distinct`` over
+        just those columns: equivalent for identical copies, read with column
+        pruning, and planned as a hash aggregation (keeping the first value of a
+        string or wide decimal column would need a sort-based aggregation).
         """
         keys, _ = schemas.FEEDS[name]
         raw = self.raw(name)
-        return drop_copies(raw if where is None else raw.where(where), keys)
+        rows = raw if where is None else raw.where(where)
+        if columns is not None:
+            missing = [k for k in keys if k not in columns]
+            if missing:
+                raise ValueError(f"columns must include the row key {keys}")
+            return rows.select(*columns).distinct()
+        return drop_copies(rows, keys)
 
     def inventory(self) -> DataFrame:
         """Inventory without its exact copies: one row per (product_id, location_id)."""

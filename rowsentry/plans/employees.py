@@ -79,7 +79,9 @@ GROUP BY l.department_id
 
 
 def _outcome(t: Tables) -> ops.DeletionOutcome:
-    return ops.resolve_deletions(t.employee_delete_request, t.employee, t.employee_department_history)
+    requests = t.feed("employee_delete_request",
+                      columns=["stmt_id", "row_no", "business_entity_id", "actor", "stmt_ts"])
+    return ops.resolve_deletions(requests, t.employee, t.employee_department_history)
 
 
 def employee_delete_gate(spark: SparkSession, base_dir: str) -> DataFrame:

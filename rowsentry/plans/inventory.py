@@ -25,8 +25,13 @@ GROUP BY product_id ORDER BY est_qty DESC, product_id LIMIT 20
 """
 
 
-def insert_lines(t: Tables) -> DataFrame:
-    return t.feed("sales_line_change", where=F.col("op") == "I")
+# Columns the discount and stock rules read from an insert row.
+RULE_COLUMNS = ["stmt_id", "row_no", "sales_order_id", "product_id", "order_qty", "unit_price_discount",
+                "stmt_ts", "received_at"]
+
+
+def insert_lines(t: Tables, columns: list[str] | None = None) -> DataFrame:
+    return t.feed("sales_line_change", where=F.col("op") == "I", columns=columns)
 
 
 def replay_inserts(lines: DataFrame, header: DataFrame, employee: DataFrame, inventory: DataFrame,
@@ -44,19 +49,19 @@ def replay_inserts(lines: DataFrame, header: DataFrame, employee: DataFrame, inv
 
 
 def sales_replay(t: Tables) -> DataFrame:
-    return replay_inserts(insert_lines(t), t.sales_order_header, t.employee, t.inventory())
+    return replay_inserts(insert_lines(t, RULE_COLUMNS), t.sales_order_header, t.employee, t.inventory())
 
 
 def stock_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each insert statement judged alone against the opening stock."""
     t = Tables(spark, base_dir)
-    return ops.stock_check(insert_lines(t), t.inventory())
+    return ops.stock_check(insert_lines(t, RULE_COLUMNS), t.inventory())
 
 
 def stock_shortage_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """An alert for every line of each statement that fails the snapshot stock check."""
     t = Tables(spark, base_dir)
-    lines = insert_lines(t)
+    lines = insert_lines(t, RULE_COLUMNS)
     return ops.shortage_alerts(lines, ops.stock_check(lines, t.inventory()))
 
 
@@ -70,7 +75,7 @@ def inventory_deduct(spark: SparkSession, base_dir: str, day: dt.date = dt.date(
 def stock_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     """Insert statements replayed in stmt_id order under the stock rule alone."""
     t = Tables(spark, base_dir)
-    lines = insert_lines(t)
+    lines = insert_lines(t, RULE_COLUMNS)
     replayed = ops.replay_stock(ops.statement_demand(lines), ops.stock_floor(t.inventory()))
     return ops.stock_verdicts(replayed)
 
@@ -81,7 +86,7 @@ def sales_line_replay(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _accepted_insert_lines(t: Tables, verdicts: DataFrame) -> DataFrame:
-    accepted, _ = split_by_verdict(insert_lines(t), verdicts)
+    accepted, _ = split_by_verdict(insert_lines(t, RULE_COLUMNS), verdicts)
     return accepted
 
 
@@ -103,7 +108,7 @@ def shortage_demand_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     verdicts = sales_replay(t)
     short = verdicts.where(F.col("error_code") == ops.STOCK_ERROR[0]).select("stmt_id")
-    return (insert_lines(t).join(short, "stmt_id", "left_semi").groupBy("product_id")
+    return (insert_lines(t, RULE_COLUMNS).join(short, "stmt_id", "left_semi").groupBy("product_id")
             .agg(F.count_distinct("stmt_id").alias("rejected_statements"),
                  F.sum(F.col("order_qty").cast("long")).alias("rejected_qty")))
 
@@ -131,5 +136,5 @@ def sales_line_replay_by_arrival(spark: SparkSession, base_dir: str) -> DataFram
     order (received_at, then stmt_id) instead of statement order: what a continuously
     running intake decides when late statements meet the stock left at their arrival."""
     t = Tables(spark, base_dir)
-    return replay_inserts(insert_lines(t), t.sales_order_header, t.employee, t.inventory(),
+    return replay_inserts(insert_lines(t, RULE_COLUMNS), t.sales_order_header, t.employee, t.inventory(),
                           order_cols=["received_at", "stmt_id"])
