@@ -47,7 +47,8 @@ class Tables:
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.FEEDS:
-            return self.feed(name)
+            # every column of the feed: copy removal by a hash-aggregated distinct
+            return self.feed(name, columns=schemas.TABLES[name].fieldNames())
         if name in schemas.TABLES:
             return self.raw(name)
         raise AttributeError(name)

@@ -105,7 +105,11 @@ GROUP BY a.sales_person_id, a.day
 
 
 def _lines(t: Tables) -> DataFrame:
-    return t.sales_line_change
+    return t.feed("sales_line_change", columns=DISCOUNT_COLUMNS + ["product_id"])
+
+
+# Columns of a feed row the discount rule and its reports read.
+DISCOUNT_COLUMNS = ["stmt_id", "row_no", "op", "sales_order_id", "unit_price_discount", "stmt_ts"]
 
 
 def _high_lines(t: Tables, op: str | None = None) -> DataFrame:
@@ -113,7 +117,7 @@ def _high_lines(t: Tables, op: str | None = None) -> DataFrame:
     cond = exceeds(F.col("unit_price_discount"), DISCOUNT_LIMIT)
     if op is not None:
         cond = cond & (F.col("op") == op)
-    return t.feed("sales_line_change", where=cond)
+    return t.feed("sales_line_change", where=cond, columns=DISCOUNT_COLUMNS)
 
 
 def gate_for(t: Tables, op: str) -> DataFrame:
@@ -211,7 +215,8 @@ def discount_quantiles(spark: SparkSession, base_dir: str,
                        qs: tuple[float, ...] = (0.5, 0.9, 0.95, 0.99, 0.999)) -> DataFrame:
     """Approximate percentiles of non-zero discounts (rank error well under 1% of n)."""
     t = Tables(spark, base_dir)
-    pop = t.feed("sales_line_change", where=F.col("unit_price_discount") > 0).select(
+    pop = t.feed("sales_line_change", where=F.col("unit_price_discount") > 0,
+                 columns=["stmt_id", "row_no", "unit_price_discount"]).select(
         F.col("unit_price_discount").cast("double").alias("v"))
     return quantile_rows(pop, "v", qs)
 
