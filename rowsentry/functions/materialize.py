@@ -12,28 +12,16 @@ from rowsentry.session import shared_dir
 class Scratch:
     """A folder of intermediate parquet tables below ``spark.checkpoint.dir``.
 
-    Writing a table and reading it back cuts the lineage like ``checkpoint()`` but
-    computes the input once (a non-eager checkpoint would compute it twice), and the
-    files survive the loss of any executor.
+    Writing a table and reading it back cuts the lineage like ``checkpoint()``, but
+    computes the input once (an uncached ``checkpoint()`` runs it for the action and
+    again for the checkpoint files), and the files survive the loss of any executor.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
         self.spark = spark
         self.root = f"{shared_dir(spark)}/rowsentry-work/{purpose}-{uuid.uuid4().hex}"
-        self._made: list[str] = []
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.root}/{name}"
         df.write.mode("overwrite").parquet(path)
-        self._made.append(path)
         return self.spark.read.parquet(path)
-
-    def remove(self, name: str) -> None:
-        """Delete a table this object wrote (and only such a table)."""
-        path = f"{self.root}/{name}"
-        if path not in self._made:
-            raise ValueError(f"{path} was not written by this scratch folder")
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-        self._made.remove(path)

@@ -22,7 +22,7 @@ from rowsentry.operators.gate import split_by_verdict
 from rowsentry.plans.inventory import replay_inserts
 from rowsentry.session import apply_engine_conf, shared_dir
 from rowsentry.sinks.logstore import LogStore
-from rowsentry.sources.tables import drop_copies, read_declared, table_path
+from rowsentry.sources.tables import drop_copies, feed_intake, read_declared, table_path
 
 VERDICT_COLUMNS = ["stmt_id", "accepted", "error_code", "error_message"]
 
@@ -133,9 +133,16 @@ def run_purchase_orders(store: LogStore, orders: DataFrame, batch_id: int) -> Da
 
 def purchase_order_insert_job(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                               batch_id: int = 1) -> DataFrame:
-    """Validate purchase order statements, log errors and store accepted orders."""
+    """Validate purchase order statements, log errors and store accepted orders.
+
+    The rows delivered more than once in the batch are recorded in ``feed_copies``.
+    """
     store = open_store(spark, store_root, "purchase-orders")
-    run_purchase_orders(store, read_feed_strict(spark, tables_dir, "purchase_order_change"), batch_id)
+    name = "purchase_order_change"
+    raw = read_declared(spark, table_path(tables_dir, name), schemas.TABLES[name], name)
+    intake = feed_intake(raw, ["stmt_id", "row_no"], [])
+    store.append("feed_copies", intake.copies.withColumn("feed", F.lit(name)), batch_id)
+    run_purchase_orders(store, intake.rows, batch_id)
     return store.read("statement_verdicts").select(*VERDICT_COLUMNS)
 
 

@@ -180,6 +180,9 @@ LOGS: dict[str, dict] = {
                           "unit_price_discount decimal(19,4), rowguid string, modified_date timestamp_ntz"),
         "id": "sales_order_detail_id", "not_null": [], "lengths": {}, "defaults": {},
         "order": ["stmt_id", "row_no"]},
+    "feed_copies": {
+        "schema": _schema("feed string, stmt_id bigint, row_no int, copies bigint"),
+        "id": None, "not_null": ["feed"], "lengths": {}, "defaults": {}, "order": ["stmt_id", "row_no"]},
     "statement_verdicts": {
         "schema": _schema("stmt_id bigint, accepted boolean, error_code int, error_message string, "
                           "stmt_ts timestamp_ntz"),

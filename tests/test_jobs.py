@@ -71,6 +71,9 @@ def test_other_jobs_write_the_query_results(spark):
     store = LogStore(spark, root)
     assert rows_of(store.read("purchase_order_header")) == rows_of(purchase_orders.purchase_order_accept(spark, base))
     assert rows_of(store.read("order_error_log")) == rows_of(purchase_orders.purchase_order_error_log(spark, base))
+    raw = spark.read.parquet(f"{base}/purchase_order_change.parquet")
+    repeated = raw.groupBy("stmt_id", "row_no").count().where("count > 1")
+    assert rows_of(store.read("feed_copies").select("stmt_id", "row_no", "copies")) == rows_of(repeated)
 
     root = _root(spark)
     log = jobs.schema_event_monitor_job(spark, base, root)
