@@ -89,7 +89,8 @@ def replay_stock(demand: DataFrame, floor: DataFrame, order_cols: list[str] | No
     * a statement with a line short even in the best case is rejected; one whose
       lines all fit even in the worst case is accepted;
     * lines before the first undecided line of their product are folded into that
-      product's floor and leave the working set.
+      product's floor and leave the working set, and so does each product's trailing
+      run of lines that can never bind (they fit even in the worst case).
 
     The earliest undecided statement always settles, so the loop ends; each round is
     written to the shared folder so lineage stays one round deep and a lost
@@ -144,9 +145,13 @@ def replay_stock(demand: DataFrame, floor: DataFrame, order_cols: list[str] | No
                    .select("stmt_id", F.when(F.col("_short"), F.lit(REJECTED))
                            .when(F.col("_fits"), F.lit(ACCEPTED)).otherwise(F.lit(UNDECIDED)).alias("_new"))
                    .where(F.col("_new") != UNDECIDED))
-        updated = (current.join(verdict, "stmt_id", "left")
+        # A line that fits even if every undecided line before it is accepted can never
+        # bind; decided lines never bind either.
+        never_binds = (status != UNDECIDED) | (F.col("d") <= F.col("s") - F.col("cmax"))
+        flagged = bounded.select(*current.columns, never_binds.alias("_free"))
+        updated = (flagged.join(verdict, "stmt_id", "left")
                    .withColumn("status", F.coalesce(F.col("_new"), status)).drop("_new"))
-        kept = _fold_settled(updated, order_cols).drop("_chunk")
+        kept = _drop_free_suffix(_fold_settled(updated, order_cols), order_cols).drop("_chunk", "_free")
         # One write per round carries both the remaining lines ("L") and the
         # statements decided in this round ("V").
         out = kept.unionByName(
@@ -178,6 +183,19 @@ def _fold_settled(lines: DataFrame, order_cols: list[str]) -> DataFrame:
             .drop("_open", "_settled", "_used"))
 
 
+def _drop_free_suffix(lines: DataFrame, order_cols: list[str]) -> DataFrame:
+    """Drop each product's trailing run of lines that can never bind.
+
+    Such a line's consumption only matters to later lines of the same product, which
+    are in the same run, so no decision depends on the run any more.
+    """
+    ord_key = F.struct(*order_cols)
+    last_binding = lines.groupBy("product_id").agg(F.max(F.when(~F.col("_free"), ord_key)).alias("_last"))
+    return (lines.join(last_binding, "product_id")
+            .where(F.col("_last").isNotNull() & (ord_key <= F.col("_last")))
+            .drop("_last"))
+
+
 def stock_verdicts(replayed: DataFrame) -> DataFrame:
     code, message = reject_with(~F.col("accepted"), STOCK_ERROR)
     return replayed.select("stmt_id", *verdict_columns(code, message))
