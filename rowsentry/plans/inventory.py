@@ -30,6 +30,37 @@ RULE_COLUMNS = ["stmt_id", "row_no", "sales_order_id", "product_id", "order_qty"
                 "stmt_ts", "received_at"]
 
 
+SNAPSHOT_CHECK_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM sales_line_change WHERE op = 'I'),
+inv AS (SELECT DISTINCT ON (product_id, location_id) * FROM product_inventory),
+floor AS (SELECT product_id, min(quantity) AS stock FROM inv GROUP BY product_id),
+demand AS (SELECT stmt_id, product_id, sum(order_qty) AS d FROM lines GROUP BY stmt_id, product_id),
+short AS (SELECT DISTINCT stmt_id FROM demand JOIN floor USING (product_id) WHERE d > stock)
+"""
+
+STOCK_CHECK_SQL = SNAPSHOT_CHECK_SQL + """
+SELECT s.stmt_id, r.stmt_id IS NULL AS accepted, CASE WHEN r.stmt_id IS NOT NULL THEN 53000 END AS error_code,
+       CASE WHEN r.stmt_id IS NOT NULL THEN 'Inventory transaction failed: insufficient stock.' END AS error_message
+FROM (SELECT DISTINCT stmt_id FROM lines) s LEFT JOIN short r ON r.stmt_id = s.stmt_id
+"""
+
+STOCK_SHORTAGE_LOG_SQL = SNAPSHOT_CHECK_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY stmt_id, row_no) AS BIGINT) AS alert_id, stmt_id, row_no, product_id,
+       CAST(NULL AS BIGINT) AS location_id, CAST(NULL AS INTEGER) AS current_quantity,
+       CAST(NULL AS INTEGER) AS reorder_point, 'Order quantity exceeds available inventory.' AS alert_message,
+       stmt_ts AS logged_date
+FROM lines WHERE stmt_id IN (SELECT stmt_id FROM short)
+"""
+
+INVENTORY_DEDUCT_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM sales_line_change WHERE op = 'I' AND CAST(stmt_ts AS DATE) = DATE '2026-03-02'),
+inv AS (SELECT DISTINCT ON (product_id, location_id) * FROM product_inventory),
+total AS (SELECT product_id, sum(order_qty) AS t FROM lines GROUP BY product_id)
+SELECT i.product_id, i.location_id, CAST(i.quantity - coalesce(t.t, 0) AS INTEGER) AS quantity
+FROM inv i LEFT JOIN total t USING (product_id)
+"""
+
+
 def insert_lines(t: Tables, columns: list[str] | None = None) -> DataFrame:
     return t.feed("sales_line_change", where=F.col("op") == "I", columns=columns)
 

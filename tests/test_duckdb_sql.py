@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_as_sql, sf_dir
-from rowsentry.plans import discount, employees, feeds, jobs, prices, purchase_orders
+from rowsentry.plans import discount, employees, feeds, inventory, jobs, prices, purchase_orders
 
 CASES = [
     (discount.discount_violation_log, discount.DISCOUNT_VIOLATION_LOG_SQL),
@@ -48,6 +48,10 @@ CASES = [
     (jobs.purchase_order_insert_job, purchase_orders.PURCHASE_ORDER_GATE_SQL),
     (jobs.employee_delete_job, employees.EMPLOYEE_DELETE_GATE_SQL),
     (jobs.sales_line_update_job, discount.DISCOUNT_UPDATE_GATE_SQL),
+    (inventory.stock_check, inventory.STOCK_CHECK_SQL),
+    (inventory.stock_shortage_log, inventory.STOCK_SHORTAGE_LOG_SQL),
+    (inventory.inventory_deduct, inventory.INVENTORY_DEDUCT_SQL),
+    (inventory.approx_top_products_by_demand, inventory.TOP_PRODUCTS_BY_DEMAND_SQL),
 ]
 
 
