@@ -131,3 +131,34 @@ def test_final_stock_alerts_and_turned_away_demand(spark, sf):
     got = {r.product_id: (r.rejected_statements, r.rejected_qty)
            for r in inventory.shortage_demand_by_product(spark, base).collect()}
     assert got == {p: (len(v[0]), v[1]) for p, v in turned.items()}
+
+
+def test_sales_line_upsert(spark):
+    from rowsentry.plans import feeds
+    base = sf_dir("sf0.001")
+    c = duckdb.connect()
+    for name in ("sales_line_change", "sales_order_header", "employee"):
+        c.execute(f"CREATE VIEW {name} AS SELECT * FROM '{base}/{name}.parquet'")
+    accepted_updates = {r[0] for r in c.execute(
+        f"SELECT stmt_id FROM ({discount.DISCOUNT_UPDATE_GATE_SQL}) WHERE accepted").fetchall()}
+    stored = {r[0]: list(r) for r in c.execute(
+        f"SELECT * FROM '{base}/sales_order_detail.parquet'").fetchall()}
+    updates = c.execute("""SELECT DISTINCT stmt_id, row_no, sales_order_detail_id, order_qty, unit_price,
+        unit_price_discount, special_offer_id, modified_date FROM sales_line_change WHERE op = 'U'
+        ORDER BY stmt_id, row_no""").fetchall()
+    for s, _, detail, qty, price, disc, offer, modified in updates:
+        if s in accepted_updates and detail in stored:
+            row = stored[detail]
+            row[2], row[5], row[6], row[4], row[8] = qty, price, disc, offer, modified
+    inserted = {r.stmt_id for r in inventory.sales_line_replay(spark, base).collect() if r.accepted}
+    new_lines = c.execute("SELECT DISTINCT stmt_id, row_no FROM sales_line_change WHERE op = 'I'").fetchall()
+    want_new = sorted((s, r) for s, r in new_lines if s in inserted)
+    got = feeds.sales_line_upsert(spark, base).collect()
+    kept = {r.stored_detail_id: [r.sales_order_detail_id, r.sales_order_id, r.order_qty, r.product_id,
+                                 r.special_offer_id, r.unit_price, r.unit_price_discount, r.rowguid,
+                                 r.modified_date] for r in got if r.stored_detail_id is not None}
+    assert kept == stored
+    added = [r for r in got if r.stored_detail_id is None]
+    assert sorted((r.origin_stmt_id, r.origin_row_no) for r in added) == want_new
+    ids = [r.sales_order_detail_id for r in added]
+    assert len(set(ids)) == len(ids) and min(ids, default=max(stored) + 1) > max(stored)
