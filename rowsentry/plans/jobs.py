@@ -170,13 +170,6 @@ def stored_lines(store: LogStore, base: DataFrame) -> DataFrame:
     return base.unionByName(added)
 
 
-def _stored_lines(spark: SparkSession, tables_dir: str, store: LogStore, batch_id: int) -> DataFrame:
-    """The stored lines the update job starts from: its last snapshot, else the base
-    table plus any appended lines."""
-    return (store.latest_snapshot("sales_order_detail_current", schemas.SALES_ORDER_DETAIL, before=batch_id)
-            or stored_lines(store, _base(spark, tables_dir, "sales_order_detail")))
-
-
 def new_stored_lines(stored: DataFrame, inserts: DataFrame) -> DataFrame:
     """Accepted insert rows as stored lines with new ids after the largest stored id."""
     from rowsentry.functions.ids import number_rows
@@ -266,23 +259,42 @@ def sales_line_insert_job(spark: SparkSession, tables_dir: str, store_root: str
     return store.read("statement_verdicts").select(*VERDICT_COLUMNS)
 
 
+def run_sales_updates(store: LogStore, updates: DataFrame, header: DataFrame, employee: DataFrame,
+                      batch_id: int) -> DataFrame:
+    """One batch of sales line update statements: the discount rule on every after-image.
+
+    Violations go to the violation log, verdicts to ``update_verdicts`` and the
+    after-images of accepted statements to ``sales_line_update_log`` (a delta of the
+    stored lines; ``apply_updates`` merges it, the latest image per line winning).
+    Updates never touch stock.
+    """
+    seen = store.read("update_verdicts", before=batch_id).select("stmt_id") if store.commits(
+        "update_verdicts") else None
+    if seen is not None:
+        updates = updates.join(seen, "stmt_id", "left_anti")
+    scratch = Scratch(updates.sparkSession, "sales-update")
+    verdicts = scratch.write(_verdicts_with_time(disc.discount_gate(updates, header, employee), updates),
+                             f"verdicts-{batch_id}")
+    store.append("discount_violation_log", _violation_rows(updates, header, employee), batch_id)
+    accepted, _ = split_by_verdict(updates, verdicts)
+    # an after-image without a line id names no stored line, so it changes nothing
+    store.append("sales_line_update_log", accepted.where(F.col("sales_order_detail_id").isNotNull()), batch_id)
+    store.append("update_verdicts", verdicts, batch_id)
+    return verdicts
+
+
 def sales_line_update_job(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                           batch_id: int = 1) -> DataFrame:
     """Discount rule on update after-images, then apply accepted updates to the stored lines."""
     store = open_store(spark, store_root, "sales-update")
     feed = read_feed_strict(spark, tables_dir, "sales_line_change")
-    updates = _unjudged(store, feed.where(F.col("op") == "U"), batch_id)
     header = _base(spark, tables_dir, "sales_order_header")
     employee = _base(spark, tables_dir, "employee")
-    scratch = Scratch(spark, "sales-update")
-    verdicts = scratch.write(_verdicts_with_time(disc.discount_gate(updates, header, employee), updates),
-                             f"verdicts-{batch_id}")
-    store.append("discount_violation_log", _violation_rows(updates, header, employee), batch_id)
-    accepted, _ = split_by_verdict(updates, verdicts)
-    stored = _stored_lines(spark, tables_dir, store, batch_id)
-    store.write_snapshot("sales_order_detail_current", apply_updates(stored, accepted), batch_id)
-    store.append("statement_verdicts", verdicts, batch_id)
-    return store.read("statement_verdicts").select(*VERDICT_COLUMNS)
+    run_sales_updates(store, feed.where(F.col("op") == "U"), header, employee, batch_id)
+    base = stored_lines(store, _base(spark, tables_dir, "sales_order_detail"))
+    current = apply_updates(base, store.read("sales_line_update_log"))
+    store.write_snapshot("sales_order_detail_current", current, batch_id)
+    return store.read("update_verdicts").select(*VERDICT_COLUMNS)
 
 
 # ---- audit log in batches ----------------------------------------------------------------------

@@ -183,6 +183,16 @@ LOGS: dict[str, dict] = {
     "feed_copies": {
         "schema": _schema("feed string, stmt_id bigint, row_no int, copies bigint"),
         "id": None, "not_null": ["feed"], "lengths": {}, "defaults": {}, "order": ["stmt_id", "row_no"]},
+    "update_verdicts": {
+        "schema": _schema("stmt_id bigint, accepted boolean, error_code int, error_message string, "
+                          "stmt_ts timestamp_ntz"),
+        "id": None, "not_null": ["stmt_id"], "lengths": {}, "defaults": {}, "order": ["stmt_id"]},
+    "sales_line_update_log": {
+        "schema": _schema("stmt_id bigint, row_no int, sales_order_detail_id bigint, order_qty int, "
+                          "unit_price decimal(19,4), unit_price_discount decimal(19,4), special_offer_id int, "
+                          "modified_date timestamp_ntz"),
+        "id": None, "not_null": ["sales_order_detail_id"], "lengths": {}, "defaults": {},
+        "order": ["stmt_id", "row_no"]},
     "statement_verdicts": {
         "schema": _schema("stmt_id bigint, accepted boolean, error_code int, error_message string, "
                           "stmt_ts timestamp_ntz"),

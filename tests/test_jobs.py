@@ -80,3 +80,17 @@ def test_other_jobs_write_the_query_results(spark):
     assert rows_of(log) == rows_of(schema_events.ddl_event_log(spark, base))
     assert rows_of(LogStore(spark, root).read("ddl_event_quarantine")) == rows_of(
         schema_events.ddl_event_quarantine(spark, base))
+
+
+def test_sales_line_update_job_writes_updated_lines(spark):
+    from rowsentry.plans import feeds
+    base, root = sf_dir("sf0.01"), _root(spark)
+    jobs.sales_line_update_job(spark, base, root)
+    store = LogStore(spark, root)
+    before = store.read("sales_line_update_log").count()
+    jobs.sales_line_update_job(spark, base, root)  # rerun of batch 1
+    assert store.read("sales_line_update_log").count() == before
+    written = store.latest_snapshot("sales_order_detail_current", schemas.SALES_ORDER_DETAIL)
+    merged = (feeds.sales_line_upsert(spark, base).where("stored_detail_id IS NOT NULL")
+              .select(*schemas.SALES_ORDER_DETAIL.fieldNames()))
+    assert rows_of(written) == rows_of(merged)
