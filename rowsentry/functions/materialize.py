@@ -23,5 +23,5 @@ class Scratch:
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.root}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         return self.spark.read.parquet(path)

@@ -2,11 +2,12 @@
 
 Layout under ``root``::
 
-    <table>/data/batch_id=<n>/*.parquet   rows appended (or snapshot written) by batch n
-    <table>/_commits/<n>.json             {"batch_id", "rows", "max_id"} (written last)
+    <table>/data/batch_id=<n>/attempt=<a>/*.parquet   rows appended (or snapshot written) by batch n
+    <table>/_commits/<n>.json             {"batch_id", "attempt", "rows", "max_id"} (written last)
 
-A batch becomes visible only when its commit row exists, so a batch that failed
-half-way is simply written again (its data folder is overwritten) and a batch that
+A batch becomes visible only when its commit file exists, and only the attempt it
+names is read. A batch that failed half-way is simply written again as a new
+attempt (nothing an earlier run wrote is deleted or overwritten) and a batch that
 already committed is skipped: a rerun adds nothing. Ids continue from the largest
 id of the committed batches, read from the small commit files rather than the log.
 Commit files are written and listed through the Hadoop FileSystem API (no Spark
@@ -18,6 +19,7 @@ of another while a batch is being written.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +55,16 @@ class LogStore:
 
     def commits(self, table: str) -> dict[int, tuple[int, int | None]]:
         """batch_id -> (rows, max_id) of committed batches."""
+        return {b: (m["rows"], m["max_id"]) for b, m in self._commit_files(table).items()}
+
+    def _attempt_path(self, table: str, batch_id: int, attempt: str) -> str:
+        return f"{self._data(table)}/batch_id={batch_id}/attempt={attempt}"
+
+    def _committed_paths(self, table: str, before: int | None = None) -> dict[int, str]:
+        return {b: self._attempt_path(table, b, m["attempt"]) for b, m in self._commit_files(table).items()
+                if before is None or b < before}
+
+    def _commit_files(self, table: str) -> dict[int, dict]:
         fs, hpath = self._fs(self._commits_path(table))
         if not fs.exists(hpath):
             return {}
@@ -68,7 +80,7 @@ class LogStore:
                 meta = json.loads(reader.readLine())
             finally:
                 stream.close()
-            out[int(meta["batch_id"])] = (int(meta["rows"]), meta["max_id"])
+            out[int(meta["batch_id"])] = meta
         return out
 
     def is_committed(self, table: str, batch_id: int) -> bool:
@@ -79,11 +91,12 @@ class LogStore:
         ids = [m for b, (_, m) in self.commits(table).items() if b != batch_id and m is not None]
         return max(ids + [floor])
 
-    def _commit(self, table: str, batch_id: int, rows: int, max_id: int | None) -> None:
+    def _commit(self, table: str, batch_id: int, attempt: str, rows: int, max_id: int | None) -> None:
         fs, hpath = self._fs(f"{self._commits_path(table)}/{batch_id}.json")
-        out = fs.create(hpath, True)
+        out = fs.create(hpath, False)  # a second commit of the same batch fails instead of replacing it
         try:
-            out.write(json.dumps({"batch_id": batch_id, "rows": rows, "max_id": max_id}).encode("utf-8"))
+            out.write(json.dumps({"batch_id": batch_id, "attempt": attempt, "rows": rows,
+                                  "max_id": max_id}).encode("utf-8"))
         finally:
             out.close()
 
@@ -91,20 +104,17 @@ class LogStore:
     def read(self, table: str, schema: T.StructType | None = None, before: int | None = None) -> DataFrame:
         """All committed rows of a log (uncommitted batch folders are ignored)."""
         schema = schema or schemas.LOGS[table]["schema"]
-        committed = sorted(b for b in self.commits(table) if before is None or b < before)
-        full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-        if not committed:
+        paths = [p for _, p in sorted(self._committed_paths(table, before).items())]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(full).parquet(self._data(table))
-        return df.where(F.col("batch_id").isin(committed)).drop("batch_id")
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def latest_snapshot(self, table: str, schema: T.StructType, before: int | None = None) -> DataFrame | None:
         """The most recent committed snapshot of a table (older than ``before``), or None."""
-        committed = [b for b in self.commits(table) if before is None or b < before]
+        committed = self._committed_paths(table, before)
         if not committed:
             return None
-        last = max(committed)
-        return self.spark.read.schema(schema).parquet(f"{self._data(table)}/batch_id={last}")
+        return self.spark.read.schema(schema).parquet(committed[max(committed)])
 
     def keys_in_range(self, table: str, rows: DataFrame, keys: list[str], before: int) -> DataFrame:
         """Keys already logged by earlier batches, read only within the range of the
@@ -165,8 +175,9 @@ class LogStore:
         # The batch folder stays invisible until its commit file exists, so the rows are
         # written first and checked from the written files together with the commit
         # statistics (one pass); a refused batch's folder is removed again.
-        path = f"{self._data(table)}/batch_id={batch_id}"
-        staged.write.mode("overwrite").parquet(path)
+        attempt = uuid.uuid4().hex
+        path = self._attempt_path(table, batch_id, attempt)
+        staged.write.parquet(path)
         written = self.spark.read.parquet(path)
         tests = self._rule_tests(table)
         stats = written.agg(F.count(F.lit(1)).alias("_n"),
@@ -174,17 +185,18 @@ class LogStore:
                             *[F.sum(F.when(t, 1).otherwise(0)).alias(k) for k, t in tests.items()]).first()
         broken = {k: stats[k] for k in tests if stats[k]}
         if broken:
-            self._remove(path)
+            self._remove(path)  # this call's own attempt folder
             raise BatchRefused(f"{table}: batch refused, rule breaks {broken}")
-        self._commit(table, batch_id, stats["_n"], stats["_m"])
+        self._commit(table, batch_id, attempt, stats["_n"], stats["_m"])
         return True
 
     def write_snapshot(self, table: str, df: DataFrame, batch_id: int) -> bool:
         """Write a whole new version of a table as batch ``batch_id`` (skipped if committed)."""
         if self.is_committed(table, batch_id):
             return False
-        path = f"{self._data(table)}/batch_id={batch_id}"
-        df.write.mode("overwrite").parquet(path)
+        attempt = uuid.uuid4().hex
+        path = self._attempt_path(table, batch_id, attempt)
+        df.write.parquet(path)
         n = self.spark.read.parquet(path).count()
-        self._commit(table, batch_id, n, None)
+        self._commit(table, batch_id, attempt, n, None)
         return True

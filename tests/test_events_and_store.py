@@ -8,6 +8,7 @@ import tempfile
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowsentry import schemas
 from rowsentry.functions.xml_events import read_event
@@ -109,3 +110,16 @@ def test_add_nullable_column_without_rewrite(spark):
     assert read_event(ev.collect()[0].event_xml)[:3] == (True, "ALTER_TABLE", "product")
     with pytest.raises(ColumnExists):
         add_nullable_column(table, "temp_col", "int")
+
+
+def test_uncommitted_attempts_are_invisible(spark):
+    root = tempfile.mkdtemp(prefix="store-", dir=_scratch(spark))
+    store = LogStore(spark, root)
+    rows = _audit_rows(spark, [(1, 5, D("1"), D("2"), "a", TS)])
+    # a crashed attempt of batch 1 left files but no commit (made-up leftovers)
+    stale = _audit_rows(spark, [(9, 9, D("9"), D("9"), "stale", TS)]).withColumn("audit_id", F.lit(99).cast("bigint"))
+    stale.write.parquet(f"{root}/product_price_audit/data/batch_id=1/attempt=crashed")
+    assert store.read("product_price_audit").count() == 0
+    assert store.append("product_price_audit", rows, 1)
+    got = [(r.audit_id, r.stmt_id) for r in store.read("product_price_audit").collect()]
+    assert got == [(1, 1)]
