@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from rowsentry.functions.ids import number_rows
+from rowsentry.functions.scan import order_chunks, running_sums_before
 from rowsentry.functions.rules import PRICE_DROP_RATIO, REVIEW_PENDING
 
 
@@ -52,11 +53,16 @@ def review_queue(changes: DataFrame, ratio: Decimal = PRICE_DROP_RATIO, id_offse
         "review_status")
 
 
-def price_versions(product: DataFrame, changes: DataFrame) -> DataFrame:
+def price_versions(product: DataFrame, changes: DataFrame, chunks: int = 1024) -> DataFrame:
     """Intervals during which each list price was in force.
 
     Version 1 is the stored price (valid_from NULL); a list-price row whose new image
     differs NULL-safely from the price before it opens the next version.
+
+    A product may hold a large share of all changes, so no window runs over a whole
+    product: rows are cut into chunks of the stmt_id order, windows run per
+    (product, chunk), and each chunk learns the last price and the next opening time
+    of its neighbours from a table with one row per (product, chunk).
     """
     start = product.select("product_id", F.lit(None).cast("bigint").alias("stmt_id"),
                            F.lit(None).cast("int").alias("row_no"),
@@ -65,18 +71,35 @@ def price_versions(product: DataFrame, changes: DataFrame) -> DataFrame:
     rows = (assigning(changes, "list_price")
             .join(product.select("product_id"), "product_id", "left_semi")
             .select("product_id", "stmt_id", "row_no", "stmt_ts", F.col("new_list_price").alias("price")))
-    seq = start.unionByName(rows)
-    w = Window.partitionBy("product_id").orderBy(F.col("stmt_id").asc_nulls_first(),
-                                                 F.col("row_no").asc_nulls_first())
-    prev = F.lag("price").over(w)
-    first = F.row_number().over(w) == 1
-    opens = seq.withColumn("_opens", first | ~prev.eqNullSafe(F.col("price"))).where("_opens")
-    wv = Window.partitionBy("product_id").orderBy(F.col("stmt_id").asc_nulls_first(),
-                                                  F.col("row_no").asc_nulls_first())
-    return opens.select(
-        "product_id", F.row_number().over(wv).cast("int").alias("version"),
-        F.col("price").alias("list_price"), F.col("stmt_ts").alias("valid_from"),
-        F.lead("stmt_ts").over(wv).alias("valid_to"))
+    chunk = F.when(F.col("stmt_id").isNull(), F.lit(-1)).otherwise(order_chunks(rows, "stmt_id", chunks))
+    order = [F.col("stmt_id").asc_nulls_first(), F.col("row_no").asc_nulls_first()]
+    seq = start.unionByName(rows).withColumn("_chunk", chunk).withColumn(
+        "_ord", F.struct(F.coalesce("stmt_id", F.lit(-(2 ** 63))), F.coalesce("row_no", F.lit(-1))))
+    in_chunk = Window.partitionBy("product_id", "_chunk").orderBy(*order)
+    per_product = Window.partitionBy("product_id").orderBy("_chunk")
+
+    # 1. the price before each row: inside its chunk, else the last price of the previous chunk
+    last_of_chunk = (seq.groupBy("product_id", "_chunk")
+                     .agg(F.max(F.struct("_ord", F.struct("price").alias("p"))).alias("_last"))
+                     .select("product_id", "_chunk", F.lag("_last.p").over(per_product).alias("_before")))
+    marked = (seq.withColumn("_prev", F.lag(F.struct("price")).over(in_chunk))
+              .join(last_of_chunk, ["product_id", "_chunk"])
+              .withColumn("_prev", F.coalesce(F.col("_prev"), F.col("_before"))))
+    opens = marked.where(F.col("_prev").isNull() | ~F.col("_prev.price").eqNullSafe(F.col("price"))).select(
+        "product_id", "stmt_id", "row_no", "stmt_ts", "price", "_chunk", "_ord")
+
+    # 2. version number: opening rows before this one, plus one
+    numbered = running_sums_before(opens, ["product_id"], "_chunk", ["_ord"], {"_n": F.lit(1)})
+
+    # 3. valid_to: the next opening row's time, inside the chunk or in a later chunk
+    first_of_chunk = (opens.groupBy("product_id", "_chunk")
+                      .agg(F.min(F.struct("_ord", F.struct("stmt_ts").alias("t"))).alias("_first"))
+                      .select("product_id", "_chunk", F.lead("_first.t").over(per_product).alias("_after")))
+    return (numbered.withColumn("_next", F.lead(F.struct("stmt_ts")).over(in_chunk))
+            .join(first_of_chunk, ["product_id", "_chunk"])
+            .select("product_id", (F.col("_n") + 1).cast("int").alias("version"),
+                    F.col("price").alias("list_price"), F.col("stmt_ts").alias("valid_from"),
+                    F.coalesce(F.col("_next"), F.col("_after")).getField("stmt_ts").alias("valid_to")))
 
 
 def price_at(lines: DataFrame, versions: DataFrame) -> DataFrame:
