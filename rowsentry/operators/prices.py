@@ -53,13 +53,16 @@ def review_queue(changes: DataFrame, ratio: Decimal = PRICE_DROP_RATIO, id_offse
         "review_status")
 
 
-def price_versions(product: DataFrame, changes: DataFrame, chunks: int = 1024) -> DataFrame:
+def price_versions(product: DataFrame, changes: DataFrame, chunks: int = 1024,
+                   single_task_rows: int = 2_000_000) -> DataFrame:
     """Intervals during which each list price was in force.
 
     Version 1 is the stored price (valid_from NULL); a list-price row whose new image
     differs NULL-safely from the price before it opens the next version.
 
-    A product may hold a large share of all changes, so no window runs over a whole
+    A product may hold a large share of all changes. When the list-price rows are
+    counted at most ``single_task_rows``, even the hottest product fits one task and
+    plain per-product windows are used. Otherwise no window runs over a whole
     product: rows are cut into chunks of the stmt_id order, windows run per
     (product, chunk), and each chunk learns the last price and the next opening time
     of its neighbours from a table with one row per (product, chunk).
@@ -71,6 +74,8 @@ def price_versions(product: DataFrame, changes: DataFrame, chunks: int = 1024) -
     rows = (assigning(changes, "list_price")
             .join(product.select("product_id"), "product_id", "left_semi")
             .select("product_id", "stmt_id", "row_no", "stmt_ts", F.col("new_list_price").alias("price")))
+    if rows.count() <= single_task_rows:
+        return _versions_per_product(start.unionByName(rows))
     chunk = F.when(F.col("stmt_id").isNull(), F.lit(-1)).otherwise(order_chunks(rows, "stmt_id", chunks))
     order = [F.col("stmt_id").asc_nulls_first(), F.col("row_no").asc_nulls_first()]
     seq = start.unionByName(rows).withColumn("_chunk", chunk).withColumn(
@@ -102,6 +107,19 @@ def price_versions(product: DataFrame, changes: DataFrame, chunks: int = 1024) -
                     F.coalesce(F.col("_next"), F.col("_after")).getField("stmt_ts").alias("valid_to")))
 
 
+def _versions_per_product(seq: DataFrame) -> DataFrame:
+    """Price versions with one window per product (for inputs known to fit one task)."""
+    w = Window.partitionBy("product_id").orderBy(F.col("stmt_id").asc_nulls_first(),
+                                                 F.col("row_no").asc_nulls_first())
+    prev = F.lag(F.struct("price")).over(w)
+    opens = (seq.withColumn("_prev", prev)
+             .where(F.col("_prev").isNull() | ~F.col("_prev.price").eqNullSafe(F.col("price"))))
+    return opens.select(
+        "product_id", F.row_number().over(w).cast("int").alias("version"),
+        F.col("price").alias("list_price"), F.col("stmt_ts").alias("valid_from"),
+        F.lead("stmt_ts").over(w).alias("valid_to"))
+
+
 def price_at(lines: DataFrame, versions: DataFrame) -> DataFrame:
     """As-of join: the version in force at each line's ``stmt_ts``.
 

@@ -162,3 +162,15 @@ def test_sales_line_upsert(spark):
     assert sorted((r.origin_stmt_id, r.origin_row_no) for r in added) == want_new
     ids = [r.sales_order_detail_id for r in added]
     assert len(set(ids)) == len(ids) and min(ids, default=max(stored) + 1) > max(stored)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_chunked_price_versions_equal_per_product_windows(spark, sf):
+    from rowsentry.operators import prices as price_ops
+    from rowsentry.plans.common import Tables
+    t = Tables(spark, sf_dir(sf))
+    cols = ["product_id", "version", "list_price", "valid_from", "valid_to"]
+    plain = price_ops.price_versions(t.product, t.product_change)
+    chunked = price_ops.price_versions(t.product, t.product_change, chunks=64, single_task_rows=0)
+    assert sorted(map(tuple, plain.select(*cols).collect()), key=repr) == \
+        sorted(map(tuple, chunked.select(*cols).collect()), key=repr)
