@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowsentry.session import shared_dir
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Scratch:
     """A folder of intermediate parquet tables below ``spark.checkpoint.dir``.
@@ -15,6 +17,7 @@ class Scratch:
     Writing a table and reading it back cuts the lineage like ``checkpoint()``, but
     computes the input once (an uncached ``checkpoint()`` runs it for the action and
     again for the checkpoint files), and the files survive the loss of any executor.
+    The shuffle files of a written table are removed once it is complete.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
@@ -23,5 +26,10 @@ class Scratch:
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.root}/{name}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(_CLEANUP, "false")
+        self.spark.conf.set(_CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(_CLEANUP, before)
         return self.spark.read.parquet(path)
