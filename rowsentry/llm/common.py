@@ -14,12 +14,6 @@ def read_corpus(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def buckets_for(df: DataFrame, size: str, per_bucket: int, least: int = 32) -> int:
-    """How many hash buckets keep each near ``per_bucket`` units of the summed column expression."""
-    total = df.agg(F.sum(F.expr(size))).first()[0] or 0
-    return max(least, -(-int(total) // per_bucket))
-
-
 def components(spark: SparkSession, links: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Connected components of ``links`` (a bigint, b bigint): one row (id, component_id) per linked id.
 

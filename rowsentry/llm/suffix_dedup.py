@@ -13,7 +13,9 @@ with a smaller id. The work is laid out so that only strings which can have a pa
    call equal are compared byte for byte before they count.
 
 Copies that meet in one batch are settled there, and only the earliest is sent on, so a passage that
-a third of all documents hold costs one row for each batch, not for each document.
+a third of all documents hold costs one row for each batch, not for each document. At the passage's
+ends every document still has a block of its own: anchors that occur that often have their strings
+dealt out one by one, by the hash of the whole string, instead of by the anchor.
 """
 
 from __future__ import annotations
@@ -26,10 +28,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsentry.functions.materialize import Scratch
-from rowsentry.llm.common import buckets_for, read_corpus
+from rowsentry.llm.common import read_corpus
 
 LENGTH = 50
 CHUNK = 1 << 20  # bytes hashed at a time, which bounds the memory of a task whatever a document's length
+HOT = 1000  # places of an anchor above which its strings are dealt out one by one
+MOST_HOT = 1_000_000  # such anchors at most; with more, the places needed rise
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F)  # odd multipliers of the polynomial hash
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 
@@ -41,6 +45,7 @@ class PrefixHashes:
         powers = np.full(len(data) + 1, base, np.uint64)
         powers[0] = 1
         self.powers = np.multiply.accumulate(powers)
+        self.inverse = None
         self.back = pow(base, -1, 1 << 64)
         prefix = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * self.powers[:-1], out=prefix[1:])
@@ -53,6 +58,14 @@ class PrefixHashes:
         inverse[0] = 1
         return (self.prefix[k:] - self.prefix[:-k]) * np.multiply.accumulate(inverse)
 
+    def value(self, i: np.ndarray, n: np.ndarray | int) -> np.ndarray:
+        """The hash of the n bytes from i; equal strings have equal values anywhere."""
+        if self.inverse is None:
+            self.inverse = np.full(len(self.data) + 1, self.back, np.uint64)
+            self.inverse[0] = 1
+            self.inverse = np.multiply.accumulate(self.inverse)
+        return (self.prefix[i + n] - self.prefix[i]) * self.inverse[i]
+
     def same(self, i: np.ndarray, j: np.ndarray, n: np.ndarray) -> np.ndarray:
         """Whether the n bytes from i and from j hash alike."""
         a, b = self.prefix[i + n] - self.prefix[i], self.prefix[j + n] - self.prefix[j]
@@ -189,9 +202,11 @@ def _deal(buckets: int, bucket: np.ndarray, h: np.ndarray, doc: np.ndarray, at:
     return pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), *lists], names=["bucket", "hash", "doc", "at"])
 
 
-def shared_anchors(docs: DataFrame, length: int, buckets: int, chunk: int) -> DataFrame:
+def shared_anchors(docs: DataFrame, length: int, buckets: int, chunk: int, hot: int) -> DataFrame:
     """(doc_id, at): where documents have anchored runs whose hash another document has as well.
 
+    A row without doc_id lists hashes that occur in ``hot`` or more places.
+
     A hash that several documents of one batch have is settled there: all its places pass through
     marked, and one row tells the other batches.
     """
@@ -210,12 +225,12 @@ def shared_anchors(docs: DataFrame, length: int, buckets: int, chunk: int) -> Da
                 many = np.repeat(np.minimum.reduceat(own, new) != np.maximum.reduceat(own, new), sizes)
                 head = np.zeros(len(hs), bool)
                 head[new] = True
-                # at = -1 stands for a hash that more than one document has; the places themselves go anywhere
+                # a negative place counts those of a hash that more than one document has; the places go anywhere
                 told = many & head
                 bucket = np.where(many, at + own, (hs % np.uint64(buckets)).astype(np.int64)) % buckets
                 yield _deal(buckets, np.r_[bucket, (hs[told] % np.uint64(buckets)).astype(np.int64)],
                             np.r_[np.where(many, np.uint64(0), hs), hs[told]], np.r_[own, own[told]],
-                            np.r_[at, np.full(told.sum(), -1)])
+                            np.r_[at, -np.repeat(sizes, sizes)[told]])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches))
@@ -226,6 +241,10 @@ def shared_anchors(docs: DataFrame, length: int, buckets: int, chunk: int) -> Da
         many = (np.minimum.reduceat(doc, new) != np.maximum.reduceat(doc, new)) | (np.minimum.reduceat(at, new) < 0)
         keep = (np.repeat(many, np.diff(np.r_[new, len(h)])) | (h == 0)) & (at >= 0)
         yield from _by_doc(doc[keep], at[keep])
+        often = np.add.reduceat(np.where(at < 0, -at, 1), new) >= hot
+        frequent = h[new[often & (h[new] != 0)]]
+        yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([frequent], pa.list_(pa.int64()))],
+                                         names=["doc_id", "at"])
 
     sent = docs.select("doc_id", "text").mapInArrow(send, _SENT)
     return sent.groupBy("bucket").applyInArrow(meet, "doc_id bigint, at array<bigint>")
@@ -240,10 +259,10 @@ def _flat(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
 
 
-def earlier_spans(marked: DataFrame, length: int, buckets: int, chunk: int) -> DataFrame:
+def earlier_spans(marked: DataFrame, length: int, buckets: int, chunk: int, frequent: np.ndarray) -> DataFrame:
     """(doc_id, at): begin and end, in turn, of bytes that an earlier document holds.
 
-    ``marked`` has doc_id, text and the places from ``shared_anchors``.
+    ``marked`` has doc_id, text and the places from ``shared_anchors``; ``frequent`` its hot hashes, sorted.
     """
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -262,9 +281,16 @@ def earlier_spans(marked: DataFrame, length: int, buckets: int, chunk: int) -> D
                 doc, first, h, place, size = doc[take], first[take], h[take], place[take], (last - first)[take] + length
                 if not len(h):
                     continue
-                own = ids[rows[doc]]
                 whole = PrefixHashes(part)
-                key = (whole.prefix[first + size] - whole.prefix[first]) * whole.powers[len(part) - first]
+                single = np.isin(h, frequent)
+                n = np.where(single, size - length + 1, 1)
+                of = np.repeat(np.arange(len(n)), n)
+                step = _flat(np.zeros(len(n), np.int64), n)
+                doc, first, place = doc[of], first[of] + step, place[of] + step
+                size = np.where(single, length, size)[of]
+                h = np.where(single[of], whole.value(first, length), h[of])
+                own = ids[rows[doc]]
+                key = whole.value(first, size)
                 order = np.lexsort((own, size, key, h))
                 same = np.r_[False, (h[order][1:] == h[order][:-1]) & (key[order][1:] == key[order][:-1])
                              & (size[order][1:] == size[order][:-1])]
@@ -318,7 +344,7 @@ def _earlier(doc, at, size, anchor, data, length: int, base: int = 0) -> tuple[n
     """Documents and byte ranges, of the given blocks, that a smaller document id has as well."""
     start = np.cumsum(size) - size
     whole = PrefixHashes(data, BASES[base])
-    key = (whole.prefix[start + size] - whole.prefix[start]) * whole.powers[len(data) - start]
+    key = whole.value(start, size)
     order = np.lexsort((doc, size, key, anchor))
     doc, at, size, anchor, start, key = (x[order] for x in (doc, at, size, anchor, start, key))
     new = np.r_[True, (anchor[1:] != anchor[:-1]) | (key[1:] != key[:-1]) | (size[1:] != size[:-1])]
@@ -335,7 +361,13 @@ def _earlier(doc, at, size, anchor, data, length: int, base: int = 0) -> tuple[n
     n = size[head[open_]] - length + 1
     suffix, of = _flat(start[head[open_]], n), np.repeat(open_, n)
     if len(suffix):
-        order = sort_suffixes(whole, suffix, group[of], length)
+        # suffixes with a common anchor and other first bytes need no comparison
+        word = data[suffix[:, None] + np.arange(min(8, length))]
+        word = np.pad(word, ((0, 0), (0, 8 - word.shape[1]))).view(">u8").ravel().astype(np.uint64)
+        order = np.lexsort((word, group[of]))
+        alike = np.cumsum(np.r_[True, (np.diff(group[of][order]) != 0) | (word[order][1:] != word[order][:-1])])
+        suffix, of = suffix[order], of[order]
+        order = sort_suffixes(whole, suffix, alike, length)
         suffix, of = suffix[order], of[order]
         tie = (group[of[1:]] == group[of[:-1]]) & whole.same(suffix[1:], suffix[:-1], np.full(len(suffix) - 1, length))
         i = np.flatnonzero(tie)
@@ -382,11 +414,15 @@ def removable_spans(spark: SparkSession, docs: DataFrame, length: int = LENGTH,
     """
     scratch = Scratch(spark, "repeated-strings")
     docs = docs.select("doc_id", "text")
-    buckets = buckets_for(docs, "octet_length(text)", 12 << 20)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(32, size // (12 << 20))
+    hot = max(HOT, size // MOST_HOT)
     flat = F.flatten(F.collect_list("at")).alias("at")
-    shared = scratch.write(shared_anchors(docs, length, buckets, chunk), "anchors")
+    shared = scratch.write(shared_anchors(docs, length, buckets, chunk, hot), "anchors")
+    frequent = shared.where("doc_id is null").select(F.explode("at").alias("h")).toPandas()["h"].to_numpy(np.int64)
+    frequent = np.sort(frequent.view(np.uint64))
     marked = docs.join(shared.groupBy("doc_id").agg(flat), "doc_id")
-    return scratch.write(earlier_spans(marked, length, buckets, chunk), "spans").groupBy("doc_id").agg(flat)
+    return scratch.write(earlier_spans(marked, length, buckets, chunk, frequent), "spans").groupBy("doc_id").agg(flat)
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH, chunk: int = CHUNK) -> DataFrame:

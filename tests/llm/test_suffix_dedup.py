@@ -50,7 +50,8 @@ def test_same_as_brute_force(spark, tmp_path):
     assert got == brute_force(texts, S.LENGTH)
 
 
-def test_long_texts_in_parts(spark):
+def test_long_texts_in_parts_and_frequent_anchors(spark, monkeypatch):
+    monkeypatch.setattr(S, "HOT", 3)
     texts = made_up_texts(2)
     docs = spark.createDataFrame(texts, "doc_id long, text string")
     got = {r.doc_id: hashlib.sha256(r.kept).hexdigest() for r in S.remove_repeats(spark, docs, chunk=90).collect()}
