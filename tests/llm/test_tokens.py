@@ -49,10 +49,10 @@ def test_same_as_the_library(spark):
     equal, score = 0, lambda ids: sum(float(vocabulary.scores[i]) for i in ids)
     for text, ids in zip(texts, got):
         want = library.nbest_encode_as_ids(text, 1)[0]
-        equal += list(ids) == want
+        equal += score(ids) == score(want)
         # the library adds up in single precision, so it may end a little below the best
         assert list(ids) == want or score(ids) >= score(want), text[:80]
-    assert equal > 0.5 * len(texts)
+    assert equal > 0.9 * len(texts)
 
 
 def test_best_of_all_segmentations():
