@@ -28,7 +28,7 @@ def signatures(text: Column, chain: int = CHAIN) -> Column:
     """
     line = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}]+", " "), F.lit(" "))
     common = "(?:" + "|".join(dict.fromkeys(ANCHORS)) + ") "
-    found = F.regexp_extract_all(line, F.lit(f" ({common}(?:(?!{common})[^ ]+ ){{1,{chain}}})(?<= )"), F.lit(1))
+    found = F.regexp_extract_all(line, F.lit(f"(?<= )({common}(?:(?!{common})[^ ]+ ){{1,{chain}}})"), F.lit(1))
     hashes = F.transform(found, lambda s: F.xxhash64(s))
     whole = F.xxhash64(F.when(F.trim(line) == "", text).otherwise(line))
     return F.array_sort(F.array_distinct(F.when(F.size(hashes) > 0, hashes).otherwise(F.array(whole))))
