@@ -17,46 +17,55 @@ from rowsentry.llm.common import read_corpus
 
 SAMPLE_ROWS = 20_000  # labelled documents that the classifier is learned from, at most
 VOCABULARY = 20_000   # words with the most evidence that the classifier knows; the table is broadcast
-TARGETS = {"clean": 0.92, "rough": 0.06, "toxic": 0.02}
+SIGNIFICANT = 15.0, 160  # least likelihood ratio of a word that the classifier uses; it rises by 1 for so many texts
+LIFT = 2.0  # and how much more often some domain has it than all do; others only tell long texts from short ones
+TARGETS = {"clean": 0.88, "rough": 0.08, "toxic": 0.04}
 STEPS = 30
 TOLERANCE = 1e-4
 
 
 def words(text: str) -> Column:
-    """The words of a text column, lower case; none for a null text."""
-    return F.filter(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}]+"), lambda w: w != "")
+    """The words of a text column, lower case, and the runs of signs between them; none for a null text."""
+    return F.filter(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"\s+|(?<=\p{L})(?=[^\p{L}\s])|(?<=[^\p{L}\s])(?=\p{L})"),
+                    lambda w: w != "")
 
 
-def word_evidence(labelled: DataFrame, domains: list[str], vocabulary: int = VOCABULARY) -> DataFrame:
-    """(word, e0, e1, ...): how much a word speaks for each domain, from rows (text, domain)."""
+def learned_evidence(labelled: DataFrame, domains: list[str], vocabulary: int = VOCABULARY) -> tuple[DataFrame, list[float]]:
+    """What a word's presence says for each domain: a table (word, e0, e1, ...) and the log odds without any.
+
+    Learned from rows (text, domain) as naive Bayes does. Words whose spread over the domains may well
+    be chance (a likelihood ratio below ``SIGNIFICANT``), or is slight (below ``LIFT``), are left out.
+    """
+    total = {r["domain"]: r["count"] for r in labelled.groupBy("domain").count().collect()}
+    every, k = sum(total.values()), len(domains)
+    sizes = [total.get(d, 0) for d in domains]
+    prior = [float(np.log((n + 1) / (every + k))) for n in sizes]
     seen = (labelled.select("domain", F.explode(F.array_distinct(words("text"))).alias("word"))
             .groupBy("word").agg(*(F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(domains)),
                                  F.count(F.lit(1)).alias("n")).where("n >= 3"))
-    total = {r["domain"]: r["count"] for r in labelled.groupBy("domain").count().collect()}
-    every = sum(total.values()) or 1
-    evidence = [F.log((F.col(f"n{i}") + F.col("n") / every) / (total.get(d, 0) + 1) / (F.col("n") / every))
-                for i, d in enumerate(domains)]
-    strength = sum((F.abs(e) * F.col(f"n{i}") for i, e in enumerate(evidence)), F.lit(0.0))
-    return (seen.select("word", *(e.alias(f"e{i}") for i, e in enumerate(evidence)), strength.alias("strength"))
-            .orderBy(F.desc("strength"), "word").limit(vocabulary).drop("strength"))
-
-
-def memberships(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> DataFrame:
+    significant = max(SIGNIFICANT[0], every / SIGNIFICANT[1])  # copies among many texts look like evidence
+    strength = sum((2 * F.col(f"n{i}") * F.log(F.greatest(F.col(f"n{i}"), F.lit(1)) * every / (F.col("n") * max(sizes[i], 1)))
+                    for i in range(k)), F.lit(0.0))
+    lift = F.greatest(*(F.col(f"n{i}") * every / (F.col("n") * max(sizes[i], 1)) for i in range(k)), F.lit(0.0))
+    chosen = seen.withColumn("strength", strength).where((F.col("strength") >= significant) & (lift >= LIFT)).orderBy(F.desc("strength"), "word").limit(vocabulary)
+    share = [(F.col(f"n{i}") + F.col("n") / max(every, 1)) / (sizes[i] + 2) for i in range(k)]
+    table = chosen.select("word", *(F.log(p / (1 - p)).alias(f"e{i}") for i, p in enumerate(share)),
+                          *(F.log(1 - p).alias(f"absent{i}") for i, p in enumerate(share)))
+    absent = table.agg(*(F.coalesce(F.sum(f"absent{i}"), F.lit(0.0)) for i in range(k))).first()
+    return table.select("word", *(f"e{i}" for i in range(k))), [a + b for a, b in zip(prior, absent)]
+
+
+def memberships(docs: DataFrame, evidence: DataFrame, start: list[float]) -> DataFrame:
     """(doc_id, n_tokens, p0, p1, ...): words of each document and its probability of each domain.
 
-    The evidence of a text's words is added up and divided by the square root of their number, so that
-    long texts don't become certain through many weak hints. A text without known words has the
-    domains' shares among the labelled documents.
+    The evidence is halved, because words of a text come together and say the same thing twice.
     """
-    evidence = word_evidence(labelled, domains)
-    total = {r["domain"]: r["count"] for r in labelled.groupBy("domain").count().collect()}
-    prior = [float(np.log((total.get(d, 0) + 1) / (sum(total.values()) + len(domains)))) for d in domains]
+    k = len(start)
     split = docs.select(F.col("doc_id").cast("bigint"), words("text").alias("words"))
-    known = (split.select("doc_id", F.greatest(F.size("words"), F.lit(1)).alias("n"), F.explode("words").alias("word"))
-             .join(F.broadcast(evidence), "word").groupBy("doc_id")
-             .agg(*((F.sum(f"e{i}") / F.sqrt(F.max("n"))).alias(f"s{i}") for i in range(len(domains)))))
+    known = (split.select("doc_id", F.explode(F.array_distinct("words")).alias("word")).join(F.broadcast(evidence), "word")
+             .groupBy("doc_id").agg(*(F.sum(f"e{i}").alias(f"s{i}") for i in range(k))))
     both = split.select("doc_id", F.size("words").cast("bigint").alias("n_tokens")).join(known, "doc_id", "left")
-    odds = [F.coalesce(F.col(f"s{i}"), F.lit(0.0)) + prior[i] for i in range(len(domains))]
+    odds = [(F.coalesce(F.col(f"s{i}"), F.lit(0.0)) + start[i]) / 2 for i in range(k)]
     return both.select("doc_id", "n_tokens", *(
         (1 / sum((F.exp(F.least(other - own, F.lit(500.0))) for other in odds), F.lit(0.0))).alias(f"p{i}") for i, own in enumerate(odds)))
 
@@ -93,7 +102,7 @@ def fit_rates(members: DataFrame, targets: list[float]) -> DataFrame:
         if np.abs(error).max() < TOLERANCE:
             break
         overlap = np.array(sums[k + 1:]).reshape(k, k) / sums[0]
-        steps.append(np.linalg.solve(overlap + 1e-6 * np.eye(k), error).tolist())
+        steps.append(np.linalg.solve(overlap + 1e-4 * np.eye(k), error).tolist())
     return members.withColumn("rate", rate(steps, k))
 
 
@@ -109,7 +118,7 @@ def rated(spark: SparkSession, docs: DataFrame, labels: DataFrame, targets: dict
     domains, scratch = sorted(targets), Scratch(spark, "mixing")
     sample = labels.where(F.col("domain").isin(domains)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
     labelled = scratch.write(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "domain"), "labelled")
-    members = scratch.write(memberships(docs, labelled, domains), "members")
+    members = scratch.write(memberships(docs, *learned_evidence(labelled, domains)), "members")
     return fit_rates(members, [targets[d] for d in domains])
 
 

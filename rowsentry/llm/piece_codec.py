@@ -24,7 +24,7 @@ MARK = "▁"
 MODEL = "piece_bpe_32k.model"
 UNKNOWN_PENALTY = 10.0  # below the lowest score of any piece
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-_KNOWN = 1_500_000  # distinct words a task remembers before it starts anew
+_KNOWN = 500_000  # distinct words a task remembers before it starts anew
 
 
 def _flat(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -415,7 +415,7 @@ def removable_spans(spark: SparkSession, docs: DataFrame, length: int = LENGTH,
     scratch = Scratch(spark, "repeated-strings")
     docs = docs.select("doc_id", "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(32, size // (12 << 20))
+    buckets = max(32, size // (4 << 20))
     hot = max(HOT, size // MOST_HOT)
     flat = F.flatten(F.collect_list("at")).alias("at")
     shared = scratch.write(shared_anchors(docs, length, buckets, chunk, hot), "anchors")
