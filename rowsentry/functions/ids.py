@@ -5,33 +5,48 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
+from rowsentry.functions.materialize import Scratch
+
+_SAMPLES_PER_RANGE = 50
+
+
+def range_of(df: DataFrame, order_cols: list[str], ranges: int) -> Column:
+    """The number of a row's range in ``order_cols`` order, for about ``ranges`` ranges of similar size.
+
+    The bounds come from a fixed sample of the keys (those with the smallest hashes), so a row's range
+    follows from its values alone, however often and in whatever partitions the rows are computed.
+    """
+    keys = df.select(*order_cols)
+    sample = keys.orderBy(F.xxhash64(*order_cols), *order_cols).limit(ranges * _SAMPLES_PER_RANGE).orderBy(*order_cols).collect()
+    bounds = [sample[i] for i in range(_SAMPLES_PER_RANGE, len(sample), _SAMPLES_PER_RANGE)]
+    if not bounds:
+        return F.lit(0)
+    types = {f.name: f.dataType for f in keys.schema.fields}
+    known = F.array(*(F.struct(*(F.lit(row[c]).cast(types[c]).alias(c) for c in order_cols)) for row in bounds))
+    own = F.struct(*(F.col(c).alias(c) for c in order_cols))
+    # binary search for how many bounds are not above the row
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))))
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        at + step > len(bounds), at).when(F.get(known, at + step - 1) <= own, at + step).otherwise(at))
 
 
 def number_rows(df: DataFrame, order_cols: list[str], id_col: str,
                 offset: int | Column = 0, partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` = offset + 1..n following ``order_cols`` (which must be unique).
 
-    A plain ``row_number()`` over an unpartitioned window moves every row into a
-    single task. Instead the rows are range-partitioned on the order columns and
-    sorted within each partition; each row's position inside its partition comes
-    from ``monotonically_increasing_id``, and the per-partition counts (one row
-    per partition, so a bounded broadcast) give each partition its starting id.
+    The rows are written to the shared folder once. Each is numbered inside its range of the order, and
+    the sizes of the ranges before it (one row for each, so a bounded broadcast) are added.
     """
+    spark = df.sparkSession
     cols = df.columns
-    # Without a fixed count AQE may merge small neighbouring ranges; merged ranges
-    # stay contiguous and in order, so the numbering is unaffected.
-    ranged = (df.repartitionByRange(*([partitions] if partitions else []), *order_cols)
-              .sortWithinPartitions(*order_cols)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_pid", F.shiftright(F.col("_mid"), _POS_BITS))
-              .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))))
-    starts = (ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-              .withColumn("_start", F.coalesce(
-                  F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                  F.lit(0)))
-              .select("_pid", "_start"))
+    rows = Scratch(spark, "numbered").write(df, "rows")
+    ranges = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = rows.withColumn("_range", range_of(rows, order_cols, ranges))
+    starts = (placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_start", F.coalesce(F.sum("_n").over(
+                  Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+              .select("_range", "_start"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order_cols))
     off = offset if isinstance(offset, Column) else F.lit(offset)
-    return (ranged.join(F.broadcast(starts), "_pid")
-            .select(*cols, (off.cast("bigint") + F.col("_start") + F.col("_pos") + 1)
-                    .cast("bigint").alias(id_col)))
+    return (placed.withColumn("_place", place).join(F.broadcast(starts), "_range")
+            .select(*cols, (off.cast("bigint") + F.col("_start") + F.col("_place")).cast("bigint").alias(id_col)))

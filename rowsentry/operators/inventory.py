@@ -9,6 +9,7 @@ so the smallest location quantity (the product's *floor*) decides every check.
 from __future__ import annotations
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,8 +74,7 @@ def low_stock(inventory: DataFrame, product: DataFrame) -> DataFrame:
 
 
 def replay_stock(demand: DataFrame, floor: DataFrame, order_cols: list[str] | None = None,
-                 max_rounds: int = 500, chunks: int = 4096,
-                 single_task_rows: int = 2_000_000) -> DataFrame:
+                 chunks: int = 4096, single_task_rows: int = 2_000_000) -> DataFrame:
     """Judge statements in order against a running stock; returns stmt_id, accepted.
 
     Sequential semantics: statement ``s`` is accepted when for every product ``p`` it
@@ -111,7 +111,7 @@ def replay_stock(demand: DataFrame, floor: DataFrame, order_cols: list[str] | No
     chunk = None
     status = F.col("status")
     decided_parts: list[str] = []
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         current = lines.where(F.col("_kind") == "L")
         counts = current.agg(F.count(F.lit(1)).alias("n"),
                              F.count(F.when(status == UNDECIDED, 1)).alias("open")).first()
@@ -159,8 +159,6 @@ def replay_stock(demand: DataFrame, floor: DataFrame, order_cols: list[str] | No
             allowMissingColumns=True)
         lines = scratch.write(out, f"round-{round_no}")
         decided_parts.append(f"round-{round_no}")
-    else:
-        raise RuntimeError(f"stock replay did not settle within {max_rounds} rounds")
     if not decided_parts:
         return statements.select("stmt_id", F.lit(True).alias("accepted"))
     decided = spark.read.parquet(*[f"{scratch.root}/{p}" for p in decided_parts]).where(F.col("_kind") == "V")

@@ -45,11 +45,11 @@ def _base(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_declared(spark, table_path(tables_dir, name), schemas.TABLES[name], name)
 
 
-def _unjudged(store: LogStore, feed: DataFrame, batch_id: int) -> DataFrame:
+def _unjudged(store: LogStore, feed: DataFrame, batch_id: int, verdicts: str = "statement_verdicts") -> DataFrame:
     """Feed rows of statements no earlier batch has judged (redelivered statements drop out)."""
-    if not store.commits("statement_verdicts"):
+    if not store.commits(verdicts):
         return feed
-    seen = store.keys_in_range("statement_verdicts", feed, ["stmt_id"], batch_id)
+    seen = store.keys_in_range(verdicts, feed, ["stmt_id"], batch_id)
     return feed.join(seen, "stmt_id", "left_anti")
 
 
@@ -195,7 +195,7 @@ def apply_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 def run_sales_inserts(store: LogStore, lines: DataFrame, header: DataFrame, employee: DataFrame,
                       inventory_base: DataFrame, product: DataFrame, stored_base: DataFrame, batch_id: int,
-                      order_cols: list[str] | None = None) -> DataFrame:
+                      order_cols: list[str] | None = None, log_violations: bool = True) -> DataFrame:
     """One batch of sales line inserts against the stock and lines left by earlier batches.
 
     Statements are judged in ``order_cols`` order (stmt_id for a batch job; arrival
@@ -211,7 +211,8 @@ def run_sales_inserts(store: LogStore, lines: DataFrame, header: DataFrame, empl
         _verdicts_with_time(replay_inserts(lines, header, employee, inventory, order_cols), lines),
         f"verdicts-{batch_id}")
     as_of = lines.agg(F.max("stmt_ts").alias("as_of"))
-    store.append("discount_violation_log", _violation_rows(lines, header, employee), batch_id)
+    if log_violations:
+        store.append("discount_violation_log", _violation_rows(lines, header, employee), batch_id)
     accepted, _ = split_by_verdict(lines, verdicts)
     deducted = inv.deduct(inventory, accepted)
     new_inventory = (inventory.drop("quantity").join(deducted, ["product_id", "location_id"])
@@ -260,7 +261,7 @@ def sales_line_insert_job(spark: SparkSession, tables_dir: str, store_root: str
 
 
 def run_sales_updates(store: LogStore, updates: DataFrame, header: DataFrame, employee: DataFrame,
-                      batch_id: int) -> DataFrame:
+                      batch_id: int, log_violations: bool = True) -> DataFrame:
     """One batch of sales line update statements: the discount rule on every after-image.
 
     Violations go to the violation log, verdicts to ``update_verdicts`` and the
@@ -268,14 +269,12 @@ def run_sales_updates(store: LogStore, updates: DataFrame, header: DataFrame, em
     stored lines; ``apply_updates`` merges it, the latest image per line winning).
     Updates never touch stock.
     """
-    seen = store.read("update_verdicts", before=batch_id).select("stmt_id") if store.commits(
-        "update_verdicts") else None
-    if seen is not None:
-        updates = updates.join(seen, "stmt_id", "left_anti")
+    updates = _unjudged(store, updates, batch_id, "update_verdicts")
     scratch = Scratch(updates.sparkSession, "sales-update")
     verdicts = scratch.write(_verdicts_with_time(disc.discount_gate(updates, header, employee), updates),
                              f"verdicts-{batch_id}")
-    store.append("discount_violation_log", _violation_rows(updates, header, employee), batch_id)
+    if log_violations:
+        store.append("discount_violation_log", _violation_rows(updates, header, employee), batch_id)
     accepted, _ = split_by_verdict(updates, verdicts)
     # an after-image without a line id names no stored line, so it changes nothing
     store.append("sales_line_update_log", accepted.where(F.col("sales_order_detail_id").isNotNull()), batch_id)
@@ -283,6 +282,17 @@ def run_sales_updates(store: LogStore, updates: DataFrame, header: DataFrame, em
     return verdicts
 
 
+def run_sales_lines(store: LogStore, lines: DataFrame, header: DataFrame, employee: DataFrame,
+                    inventory_base: DataFrame, product: DataFrame, stored_base: DataFrame, batch_id: int) -> None:
+    """One batch with inserts and updates in arrival order; the violations of both are logged together."""
+    inserts, updates = lines.where(F.col("op") == "I"), lines.where(F.col("op") == "U")
+    new = _unjudged(store, inserts, batch_id).unionByName(_unjudged(store, updates, batch_id, "update_verdicts"))
+    store.append("discount_violation_log", _violation_rows(new, header, employee), batch_id)
+    run_sales_inserts(store, inserts, header, employee, inventory_base, product, stored_base, batch_id,
+                      order_cols=["received_at", "stmt_id"], log_violations=False)
+    run_sales_updates(store, updates, header, employee, batch_id, log_violations=False)
+
+
 def sales_line_update_job(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                           batch_id: int = 1) -> DataFrame:
     """Discount rule on update after-images, then apply accepted updates to the stored lines."""

@@ -8,7 +8,7 @@ from collections import defaultdict
 import duckdb
 import pytest
 
-from conftest import sf_dir
+from table_helpers import sf_dir
 from rowsentry.functions.xml_events import read_event
 from rowsentry.plans import discount, inventory, prices, schema_events
 from seq_model import replay

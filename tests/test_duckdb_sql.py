@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_as_sql, sf_dir
+from table_helpers import assert_same_as_sql, sf_dir
 from rowsentry.plans import discount, employees, feeds, inventory, jobs, prices, purchase_orders
 
 CASES = [

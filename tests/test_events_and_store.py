@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowsentry import schemas
+from rowsentry.functions.ids import number_rows
 from rowsentry.functions.xml_events import read_event
 from rowsentry.operators import schema_events
 from rowsentry.operators.schema_change import ColumnExists, add_nullable_column, alter_table_add_column
@@ -123,3 +124,27 @@ def test_uncommitted_attempts_are_invisible(spark):
     assert store.append("product_price_audit", rows, 1)
     got = [(r.audit_id, r.stmt_id) for r in store.read("product_price_audit").collect()]
     assert got == [(1, 1)]
+
+
+def test_numbers_follow_the_order_over_many_partitions(spark, tmp_path):
+    """Two million wide rows under adaptive execution: ids are 1..n in order and no row is lost."""
+    n = 2_000_000
+    rows = (spark.range(0, n, 1, 60).select((F.col("id") * 1_000_003 % n).alias("a"), F.lit("x").alias("b"))
+            .withColumn("wide", F.repeat(F.sha2(F.col("a").cast("string"), 256), 2))
+            .select(F.when(F.col("a") > 10, (F.col("a") / 7).cast("int")).alias("first"), F.col("a").alias("second"), "wide"))
+    got = number_rows(rows, ["first", "second"], "n", 5)
+    stats = got.agg(F.count(F.lit(1)), F.count_distinct("n"), F.min("n"), F.max("n"),
+                    F.count_if(F.col("n") != F.col("second") + 6)).first()
+    assert tuple(stats) == (n, n, 6, n + 5, 0)
+
+
+def test_log_ids_continue_over_batches(spark, tmp_path):
+    store = LogStore(spark, f"{tmp_path}/store")
+    for batch in (1, 2):
+        rows = spark.range(0, 50_000, 1, 30).select(
+            F.col("id").alias("stmt_id"), F.lit(1).alias("row_no"), F.lit(7).cast("bigint").alias("sales_order_id"),
+            F.lit(8).cast("bigint").alias("sales_person_id"), F.lit("made up").alias("violation_message"),
+            F.lit(0.5).cast("decimal(5,2)").alias("attempted_discount"), F.current_timestamp().cast("timestamp_ntz").alias("created_date"))
+        store.append("discount_violation_log", rows, batch)
+    log = store.read("discount_violation_log")
+    assert tuple(log.agg(F.count(F.lit(1)), F.count_distinct("log_id"), F.max("log_id")).first()) == (100_000,) * 3

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of, sf_dir
+from table_helpers import rows_of, sf_dir
 from rowsentry import schemas
 from rowsentry.plans import employees, inventory, jobs, prices, purchase_orders, schema_events
 from rowsentry.plans.common import Tables

@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from conftest import sf_dir
+from table_helpers import sf_dir
 from rowsentry.plans import discount, employees, inventory
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from table_helpers import sf_dir
 from rowsentry.operators import review_model
 from rowsentry.plans.common import Tables
 

@@ -7,7 +7,7 @@ from collections import defaultdict
 import duckdb
 import pytest
 
-from conftest import sf_dir
+from table_helpers import sf_dir
 from rowsentry.operators import inventory as inv
 from rowsentry.plans import employees, inventory
 from rowsentry.plans.common import Tables
