@@ -19,6 +19,8 @@ CHAIN = 3
 SIMILARITY = 0.8
 NEIGHBOURS = 500  # documents of neighbouring ids that are looked at together
 
+MOST_VISITS = 1_000_000
+
 
 def signatures(text: Column, chain: int = CHAIN) -> Column:
     """The sorted distinct signature hashes of a text.
@@ -79,6 +81,8 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     last = heads.agg(F.max("r").alias("last"))
     visits = heads.select("doc_id", F.lag("r").over(order).alias("before")).crossJoin(F.broadcast(last)).select(
         "doc_id", F.coalesce("before", "last").alias("_visit"))
+    # one row for each range; a broadcast below MOST_VISITS spares the texts a shuffle, beyond it Spark decides
+    visits = F.broadcast(visits) if ((high or 0) - (low or 0)) // width < MOST_VISITS else visits
     placed = ranged.join(visits, "doc_id", "left").withColumn("_at", F.explode(F.when(
         F.col("_visit").isNull(), F.array(F.struct(F.col("_range").alias("r"), F.lit(False).alias("guest")))).otherwise(
         F.array(F.struct(F.col("_range").alias("r"), F.lit(False).alias("guest")), F.struct(F.col("_visit").alias("r"), F.lit(True).alias("guest"))))))

@@ -32,7 +32,7 @@ from rowsentry.llm.common import read_corpus
 
 LENGTH = 50
 CHUNK = 1 << 20  # bytes hashed at a time, which bounds the memory of a task whatever a document's length
-HOT = 1000  # places of an anchor above which its strings are dealt out one by one
+HOT = 5000  # places of an anchor above which its strings are dealt out one by one
 MOST_HOT = 1_000_000  # such anchors at most; with more, the places needed rise
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F)  # odd multipliers of the polynomial hash
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
@@ -178,7 +178,32 @@ def _binary(texts: pa.ChunkedArray | pa.Array) -> pa.Array:
     return out.cast(pa.binary()).fill_null(b"")
 
 
-def _by_doc(ids: np.ndarray, *values: np.ndarray) -> Iterator[pa.RecordBatch]:
+_PACKED = "part int, doc array<bigint>, at array<bigint>"
+
+
+def _packed(parts: int, ids: np.ndarray, *values: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row for each part of the documents: their ids, and the values that belong to each, interleaved."""
+    part = ids % parts
+    order = np.argsort(part, kind="stable")
+    full, count = np.unique(part, return_counts=True)
+    ends = np.r_[0, np.cumsum(count)].astype(np.int32)
+    flat = np.stack([v[order] for v in values], 1).astype(np.int64).ravel()
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(full.astype(np.int32)), pa.ListArray.from_arrays(ends, pa.array(ids[order], pa.int64())),
+         pa.ListArray.from_arrays(ends * len(values), pa.array(flat))], names=["part", "doc", "at"])
+
+
+def _by_document(packed: DataFrame, values: int) -> DataFrame:
+    """(doc_id, at): all values of each document, from rows of ``_packed``."""
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(list(batches))
+        ids, at = (table.column(c).combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("doc", "at"))
+        yield from _rows(ids, *at.reshape(-1, values).T)
+
+    return packed.where("part is not null").groupBy("part").applyInArrow(gather, "doc_id bigint, at array<bigint>")
+
+
+def _rows(ids: np.ndarray, *values: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Rows (doc_id, array of values) of values interleaved as they belong together."""
     order = np.argsort(ids, kind="stable")
     ids = ids[order]
@@ -203,9 +228,9 @@ def _deal(buckets: int, bucket: np.ndarray, h: np.ndarray, doc: np.ndarray, at:
 
 
 def shared_anchors(docs: DataFrame, length: int, buckets: int, chunk: int, hot: int) -> DataFrame:
-    """(doc_id, at): where documents have anchored runs whose hash another document has as well.
+    """Where documents have anchored runs whose hash another document has as well, packed.
 
-    A row without doc_id lists hashes that occur in ``hot`` or more places.
+    A row without a part lists hashes that occur in ``hot`` or more places.
 
     A hash that several documents of one batch have is settled there: all its places pass through
     marked, and one row tells the other batches.
@@ -240,14 +265,14 @@ def shared_anchors(docs: DataFrame, length: int, buckets: int, chunk: int, hot:
         new = np.flatnonzero(np.r_[True, h[1:] != h[:-1]])
         many = (np.minimum.reduceat(doc, new) != np.maximum.reduceat(doc, new)) | (np.minimum.reduceat(at, new) < 0)
         keep = (np.repeat(many, np.diff(np.r_[new, len(h)])) | (h == 0)) & (at >= 0)
-        yield from _by_doc(doc[keep], at[keep])
+        yield from _packed(buckets, doc[keep], at[keep])
         often = np.add.reduceat(np.where(at < 0, -at, 1), new) >= hot
         frequent = h[new[often & (h[new] != 0)]]
-        yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([frequent], pa.list_(pa.int64()))],
-                                         names=["doc_id", "at"])
+        yield pa.RecordBatch.from_arrays([pa.array([None], pa.int32()), *(pa.array([x], pa.list_(pa.int64())) for x in ([], frequent))],
+                                         names=["part", "doc", "at"])
 
     sent = docs.select("doc_id", "text").mapInArrow(send, _SENT)
-    return sent.groupBy("bucket").applyInArrow(meet, "doc_id bigint, at array<bigint>")
+    return sent.groupBy("bucket").applyInArrow(meet, _PACKED)
 
 
 _BLOCKS = "bucket int, doc array<bigint>, at array<bigint>, size array<int>, anchor array<bigint>, bytes binary"
@@ -260,7 +285,7 @@ def _flat(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def earlier_spans(marked: DataFrame, length: int, buckets: int, chunk: int, frequent: np.ndarray) -> DataFrame:
-    """(doc_id, at): begin and end, in turn, of bytes that an earlier document holds.
+    """Begin and end, in turn, of bytes that an earlier document holds, packed.
 
     ``marked`` has doc_id, text and the places from ``shared_anchors``; ``frequent`` its hot hashes, sorted.
     """
@@ -326,10 +351,10 @@ def earlier_spans(marked: DataFrame, length: int, buckets: int, chunk: int, freq
         if blocks:
             found = _earlier(*(np.concatenate(x) for x in zip(*blocks)), length)
             ids.append(found[0]), begin.append(found[1]), end.append(found[2])
-        yield from _by_doc(*(np.concatenate(x) for x in (ids, begin, end)))
+        yield from _packed(buckets, *(np.concatenate(x) for x in (ids, begin, end)))
 
     sent = marked.select("doc_id", "text", "at").mapInArrow(send, _BLOCKS)
-    return sent.groupBy("bucket").applyInArrow(meet, "doc_id bigint, at array<bigint>")
+    return sent.groupBy("bucket").applyInArrow(meet, _PACKED)
 
 
 def _block_row(bucket: int, doc, at, size, h, data) -> pa.RecordBatch:
@@ -417,12 +442,11 @@ def removable_spans(spark: SparkSession, docs: DataFrame, length: int = LENGTH,
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(32, size // (4 << 20))
     hot = max(HOT, size // MOST_HOT)
-    flat = F.flatten(F.collect_list("at")).alias("at")
     shared = scratch.write(shared_anchors(docs, length, buckets, chunk, hot), "anchors")
-    frequent = shared.where("doc_id is null").select(F.explode("at").alias("h")).toPandas()["h"].to_numpy(np.int64)
+    frequent = shared.where("part is null").select(F.explode("at").alias("h")).toPandas()["h"].to_numpy(np.int64)
     frequent = np.sort(frequent.view(np.uint64))
-    marked = docs.join(shared.groupBy("doc_id").agg(flat), "doc_id")
-    return scratch.write(earlier_spans(marked, length, buckets, chunk, frequent), "spans").groupBy("doc_id").agg(flat)
+    marked = docs.join(_by_document(shared, 1), "doc_id")
+    return _by_document(scratch.write(earlier_spans(marked, length, buckets, chunk, frequent), "spans"), 2)
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH, chunk: int = CHUNK) -> DataFrame:
