@@ -32,7 +32,7 @@ from rowsentry.llm.common import read_corpus
 
 LENGTH = 50
 CHUNK = 1 << 20  # bytes hashed at a time, which bounds the memory of a task whatever a document's length
-HOT = 5000  # places of an anchor above which its strings are dealt out one by one
+HOT = 10_000  # places of an anchor above which its strings are dealt out one by one
 MOST_HOT = 1_000_000  # such anchors at most; with more, the places needed rise
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F)  # odd multipliers of the polynomial hash
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
@@ -275,7 +275,7 @@ def shared_anchors(docs: DataFrame, length: int, buckets: int, chunk: int, hot:
     return sent.groupBy("bucket").applyInArrow(meet, _PACKED)
 
 
-_BLOCKS = "bucket int, doc array<bigint>, at array<bigint>, size array<int>, anchor array<bigint>, bytes binary"
+_BLOCKS = "bucket int, doc array<bigint>, at array<int>, size array<smallint>, anchor array<bigint>, bytes binary"
 
 
 def _flat(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -344,10 +344,10 @@ def earlier_spans(marked: DataFrame, length: int, buckets: int, chunk: int, freq
             for row in range(batch.num_rows):
                 doc, at, size, h = (batch.column(c)[row].values.to_numpy(zero_copy_only=False) for c in (1, 2, 3, 4))
                 if len(h):
-                    blocks.append((doc, at, size.astype(np.int64), h,
+                    blocks.append((doc, at.astype(np.int64), size.astype(np.int64), h,
                                    np.frombuffer(batch.column(5)[row].as_buffer(), np.uint8)))
                 else:
-                    ids.append(doc), begin.append(at), end.append(at + size)
+                    ids.append(doc), begin.append(at.astype(np.int64)), end.append(at.astype(np.int64) + size)
         if blocks:
             found = _earlier(*(np.concatenate(x) for x in zip(*blocks)), length)
             ids.append(found[0]), begin.append(found[1]), end.append(found[2])
@@ -358,7 +358,7 @@ def earlier_spans(marked: DataFrame, length: int, buckets: int, chunk: int, freq
 
 
 def _block_row(bucket: int, doc, at, size, h, data) -> pa.RecordBatch:
-    lists = [pa.array([x], pa.list_(t)) for x, t in ((doc, pa.int64()), (at, pa.int64()), (size, pa.int32()),
+    lists = [pa.array([x], pa.list_(t)) for x, t in ((doc, pa.int64()), (at.astype(np.int32), pa.int32()), (size.astype(np.int16), pa.int16()),
                                                      (h.view(np.int64), pa.int64()))]
     return pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), *lists,
                                        pa.array([data.tobytes()], pa.binary())],
