@@ -7,6 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsentry.functions.ids import number_rows
+from rowsentry.functions.materialize import Scratch
+from rowsentry.functions.rules import STOCK_ERROR, STOCK_SHORTAGE_MESSAGE
 from rowsentry.operators import discount as disc
 from rowsentry.operators import inventory as ops
 from rowsentry.operators.gate import first_rejection, split_by_verdict
@@ -169,3 +172,36 @@ def sales_line_replay_by_arrival(spark: SparkSession, base_dir: str) -> DataFram
     t = Tables(spark, base_dir)
     return replay_inserts(insert_lines(t, RULE_COLUMNS), t.sales_order_header, t.employee, t.inventory(),
                           order_cols=["received_at", "stmt_id"])
+
+
+def stock_replay_by_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stock rule alone in arrival order beside its verdict in statement order, per
+    statement and product: what late delivery changes in who gets the stock."""
+    t = Tables(spark, base_dir)
+    lines, floor = insert_lines(t, RULE_COLUMNS), ops.stock_floor(t.inventory())
+    order = ["received_at", "stmt_id"]
+    by_arrival = ops.replay_stock(ops.statement_demand(lines, order), floor, order)
+    by_statement = ops.replay_stock(ops.statement_demand(lines), floor)
+    return (ops.statement_demand(lines).join(by_arrival, "stmt_id")
+            .join(by_statement.withColumnRenamed("accepted", "accepted_in_stmt_order"), "stmt_id")
+            .select("stmt_id", "product_id", "demand", "accepted", "accepted_in_stmt_order"))
+
+
+def inventory_alert_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stock alert of the insert statements: lines turned away for lack of stock, then
+    the locations that end below their reorder point, numbered in this order."""
+    t = Tables(spark, base_dir)
+    verdicts = Scratch(spark, "alert-log").write(sales_replay(t), "verdicts")
+    lines = insert_lines(t, RULE_COLUMNS)
+    accepted, _ = split_by_verdict(lines, verdicts)
+    short = verdicts.where(F.col("error_code") == STOCK_ERROR[0]).select("stmt_id")
+    shortages = lines.join(short, "stmt_id", "left_semi").select(
+        F.lit(0).alias("kind"), "stmt_id", "row_no", "product_id", F.lit(STOCK_SHORTAGE_MESSAGE).alias("alert_message"),
+        F.col("stmt_ts").alias("logged_date"))
+    # one row: when the statement ran that left this stock; none if no statement was accepted
+    last = accepted.agg(F.max_by("stmt_ts", "stmt_id").alias("logged_date")).where(F.col("logged_date").isNotNull())
+    low = ops.low_stock(ops.deduct(t.inventory(), accepted), t.product).crossJoin(F.broadcast(last)).withColumn("kind", F.lit(1))
+    rows = shortages.unionByName(low, allowMissingColumns=True)
+    return number_rows(rows, ["kind", "stmt_id", "row_no", "product_id", "location_id"], "alert_id").select(
+        "alert_id", "stmt_id", "row_no", "product_id", F.col("location_id").cast("bigint"),
+        F.col("current_quantity").cast("int"), F.col("reorder_point").cast("int"), "alert_message", "logged_date")

@@ -85,3 +85,21 @@ def test_employee_deletions_match_sequential_model(spark, sf):
     assert got_v == want_v
     got_removed = {r.employee_id: r.stmt_id for r in employees.employee_archive(spark, base).collect()}
     assert got_removed == want_removed
+
+
+def test_alert_log_and_verdicts_by_arrival(spark):
+    base = sf_dir("sf0.001")
+    stmts, floor, bad = _load(base)
+    codes = replay(stmts, floor, bad)
+    log = sorted(inventory.inventory_alert_log(spark, base).collect(), key=lambda r: r.alert_id)
+    assert [r.alert_id for r in log] == list(range(1, len(log) + 1))
+    short = [r for r in log if r.stmt_id is not None]
+    assert log[:len(short)] == short and [(r.stmt_id, r.row_no) for r in short] == sorted((r.stmt_id, r.row_no) for r in short)
+    assert len(short) == sum(len(stmts[s]) for s, code in codes.items() if code == 53000)
+    low = [(r.product_id, r.location_id, r.current_quantity, r.reorder_point) for r in log[len(short):]]
+    want = inventory.low_stock_alerts(spark, base).select("product_id", "location_id", "current_quantity", "reorder_point")
+    assert low == sorted(map(tuple, want.collect()))
+    alone = replay(stmts, floor)
+    rows = inventory.stock_replay_by_arrival(spark, base).collect()
+    assert {(r.stmt_id, r.product_id) for r in rows} == {(s, p) for s, lines in stmts.items() for p, _ in lines}
+    assert all(r.accepted_in_stmt_order == (alone[r.stmt_id] is None) for r in rows)
