@@ -11,8 +11,9 @@ from __future__ import annotations
 import logging
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowsentry.functions.ids import number_rows
 from rowsentry.functions.rules import LOW_STOCK_MESSAGE, STOCK_ERROR, STOCK_SHORTAGE_MESSAGE
@@ -20,9 +21,8 @@ from rowsentry.functions.scan import order_chunks, running_sums_before
 from rowsentry.functions.rules import reject_with, verdict_columns
 from rowsentry.operators.gate import statement_verdicts
 from rowsentry.functions.materialize import Scratch
-from rowsentry.functions.sequential import settle_in_order
+from rowsentry.functions.narrowing import ACCEPTED, REJECTED, UNDECIDED, narrow_in_order
 
-UNDECIDED, ACCEPTED, REJECTED = 0, 1, 2
 log = logging.getLogger(__name__)
 
 
@@ -74,7 +74,7 @@ def low_stock(inventory: DataFrame, product: DataFrame) -> DataFrame:
 
 
 def replay_stock(demand: DataFrame, floor: DataFrame, order_cols: list[str] | None = None,
-                 chunks: int = 4096, single_task_rows: int = 2_000_000) -> DataFrame:
+                 chunks: int = 4096, run_lines: int = 100_000) -> DataFrame:
     """Judge statements in order against a running stock; returns stmt_id, accepted.
 
     Sequential semantics: statement ``s`` is accepted when for every product ``p`` it
@@ -83,9 +83,11 @@ def replay_stock(demand: DataFrame, floor: DataFrame, order_cols: list[str] | No
     wrong (rejected ones consume nothing) and a per-product fold is wrong (one
     statement spans products), so the decisions are narrowed in rounds:
 
-    * for each undecided line, the demand consumed before it lies between the sum
-      over earlier accepted lines plus the negative demands of undecided ones, and
-      that sum plus the positive demands of undecided ones;
+    * running sums bound what was consumed before each line: the earlier accepted
+      lines plus the negative (or positive) demands of undecided ones;
+    * each product's lines, in runs of ``run_lines``, are passed in order from these
+      bounds, which narrows them further: a statement whose other lines all fit is
+      decided by the line at hand, so a chain of such statements settles in one pass;
     * a statement with a line short even in the best case is rejected; one whose
       lines all fit even in the worst case is accepted;
     * lines before the first undecided line of their product are folded into that
@@ -103,7 +105,8 @@ def replay_stock(demand: DataFrame, floor: DataFrame, order_cols: list[str] | No
     extra = [c for c in order_cols if c != "stmt_id"]
     work = demand.join(floor, "product_id").select(
         "stmt_id", "product_id", F.col("demand").alias("d"), F.col("stock").alias("s"), *extra,
-        F.lit(UNDECIDED).alias("status"), F.lit("L").alias("_kind"))
+        F.lit(UNDECIDED).alias("status"), F.lit(False).alias("fits"), F.lit(False).alias("alone"),
+        F.lit("L").alias("_kind"))
     # Round 0 holds the constrained lines ("L") and the id of every statement ("S").
     lines = scratch.write(work.unionByName(demand.select("stmt_id").distinct().withColumn("_kind", F.lit("S")),
                                            allowMissingColumns=True), "round-0")
@@ -113,49 +116,28 @@ def replay_stock(demand: DataFrame, floor: DataFrame, order_cols: list[str] | No
     decided_parts: list[str] = []
     for round_no in count(1):
         current = lines.where(F.col("_kind") == "L")
-        counts = current.agg(F.count(F.lit(1)).alias("n"),
-                             F.count(F.when(status == UNDECIDED, 1)).alias("open")).first()
-        remaining = counts["n"]
-        if counts["open"] == 0:
+        open_lines = current.where(status == UNDECIDED).count()
+        if open_lines == 0:
             log.info("stock replay settled after %d rounds", round_no - 1)
             break
-        if remaining <= single_task_rows:
-            # Small enough (measured) for one task: settle the rest exactly, in order.
-            log.info("stock replay: %d lines left after %d rounds, settling in order", remaining, round_no - 1)
-            settled = (current.select("stmt_id", "product_id", "d", "s", "status", *extra)
-                       .repartition(1).sortWithinPartitions(*order_cols)
-                       .mapInPandas(settle_in_order, "stmt_id long, status int"))
-            scratch.write(settled.withColumn("_kind", F.lit("V")), "settled")
-            decided_parts.append("settled")
-            break
-        log.info("stock replay round %d (%d lines)", round_no, remaining)
+        log.info("stock replay round %d (%d undecided lines)", round_no, open_lines)
         if chunk is None:
             chunk = order_chunks(current, order_cols[0], chunks)
-        current = current.withColumn("_chunk", chunk)
-        sums = {
-            "cmin": F.when(status == ACCEPTED, F.col("d"))
-                     .when(status == UNDECIDED, F.least(F.col("d"), F.lit(0))).otherwise(F.lit(0)),
-            "cmax": F.when(status == ACCEPTED, F.col("d"))
-                     .when(status == UNDECIDED, F.greatest(F.col("d"), F.lit(0))).otherwise(F.lit(0)),
-        }
-        bounded = running_sums_before(current, ["product_id"], "_chunk", order_cols, sums)
-        verdict = (bounded.where(status == UNDECIDED).groupBy("stmt_id")
-                   .agg(F.max(F.col("d") > F.col("s") - F.col("cmin")).alias("_short"),
-                        F.min(F.col("d") <= F.col("s") - F.col("cmax")).alias("_fits"))
-                   .select("stmt_id", F.when(F.col("_short"), F.lit(REJECTED))
-                           .when(F.col("_fits"), F.lit(ACCEPTED)).otherwise(F.lit(UNDECIDED)).alias("_new"))
-                   .where(F.col("_new") != UNDECIDED))
-        # A line that fits even if every undecided line before it is accepted can never
-        # bind; decided lines never bind either.
-        never_binds = (status != UNDECIDED) | (F.col("d") <= F.col("s") - F.col("cmax"))
-        flagged = bounded.select(*current.columns, never_binds.alias("_free"))
-        updated = (flagged.join(verdict, "stmt_id", "left")
-                   .withColumn("status", F.coalesce(F.col("_new"), status)).drop("_new"))
-        kept = _drop_free_suffix(_fold_settled(updated, order_cols), order_cols).drop("_chunk", "_free")
+        flagged = scratch.write(_narrowed(current.withColumn("_chunk", chunk), order_cols, run_lines),
+                                f"narrowed-{round_no}")
+        verdict = (flagged.where(status == UNDECIDED).groupBy("stmt_id")
+                   .agg(F.max("short").alias("_short"), F.count_if(~F.col("fits")).alias("_open"))
+                   .select("stmt_id", "_open", F.when(F.col("_short"), F.lit(REJECTED))
+                           .when(F.col("_open") == 0, F.lit(ACCEPTED)).otherwise(F.lit(UNDECIDED)).alias("_new")))
+        kept = (_still_binding(flagged, order_cols).join(verdict, "stmt_id", "left")
+                .withColumn("status", F.coalesce(F.col("_new"), status))
+                .withColumn("alone", ~F.col("fits") & F.coalesce(F.col("_open") == 1, F.lit(False)))
+                .drop("_new", "_open"))
         # One write per round carries both the remaining lines ("L") and the
         # statements decided in this round ("V").
         out = kept.unionByName(
-            verdict.select("stmt_id", F.col("_new").alias("status"), F.lit("V").alias("_kind")),
+            verdict.where(F.col("_new") != UNDECIDED)
+            .select("stmt_id", F.col("_new").alias("status"), F.lit("V").alias("_kind")),
             allowMissingColumns=True)
         lines = scratch.write(out, f"round-{round_no}")
         decided_parts.append(f"round-{round_no}")
@@ -166,32 +148,34 @@ def replay_stock(demand: DataFrame, floor: DataFrame, order_cols: list[str] | No
             .select("stmt_id", (F.coalesce(F.col("status"), F.lit(ACCEPTED)) == ACCEPTED).alias("accepted")))
 
 
-def _fold_settled(lines: DataFrame, order_cols: list[str]) -> DataFrame:
-    """Drop each product's lines before its first undecided one, taking the accepted
-    demand among them off the product's floor."""
-    status = F.col("status")
-    ord_key = F.struct(*order_cols)
-    first_open = lines.groupBy("product_id").agg(F.min(F.when(status == UNDECIDED, ord_key)).alias("_open"))
-    marked = lines.join(first_open, "product_id").withColumn(
-        "_settled", F.col("_open").isNull() | (ord_key < F.col("_open")))
-    folded = (marked.where(F.col("_settled") & (status == ACCEPTED)).groupBy("product_id")
-              .agg(F.sum("d").alias("_used")))
-    return (marked.where(~F.col("_settled")).join(folded, "product_id", "left")
-            .withColumn("s", F.col("s") - F.coalesce(F.col("_used"), F.lit(0)))
-            .drop("_open", "_settled", "_used"))
-
-
-def _drop_free_suffix(lines: DataFrame, order_cols: list[str]) -> DataFrame:
-    """Drop each product's trailing run of lines that can never bind.
-
-    Such a line's consumption only matters to later lines of the same product, which
-    are in the same run, so no decision depends on the run any more.
+def _narrowed(lines: DataFrame, order_cols: list[str], run_lines: int) -> DataFrame:
+    """The lines with ``short`` (cannot fit) and an updated ``fits`` (fits whatever is decided before it)."""
+    status, d = F.col("status"), F.col("d")
+    sums = {
+        "cmin": F.when(status == ACCEPTED, d).when(status == UNDECIDED, F.least(d, F.lit(0))).otherwise(F.lit(0)),
+        "cmax": F.when(status == ACCEPTED, d).when(status == UNDECIDED, F.greatest(d, F.lit(0))).otherwise(F.lit(0)),
+        "_place": F.lit(1),
+    }
+    bounded = (running_sums_before(lines, ["product_id"], "_chunk", order_cols, sums)
+               .withColumn("_run", F.floor(F.col("_place") / run_lines)).drop("_place", "_chunk"))
+    kept = [f for f in bounded.schema.fields if f.name != "fits"]
+    schema = T.StructType([*kept, T.StructField("short", T.BooleanType()), T.StructField("fits", T.BooleanType())])
+    return (bounded.repartition("product_id", "_run").sortWithinPartitions("product_id", "_run", *order_cols)
+            .mapInArrow(narrow_in_order, schema).drop("_run", "cmax"))
+
+
+def _still_binding(lines: DataFrame, order_cols: list[str]) -> DataFrame:
+    """Each product's lines from its first undecided one to its last one that may not fit.
+
+    The accepted demand before the first comes off the product's floor. The lines after the last fit
+    whatever is decided, and only matter to later lines of the product, which fit as well.
     """
-    ord_key = F.struct(*order_cols)
-    last_binding = lines.groupBy("product_id").agg(F.max(F.when(~F.col("_free"), ord_key)).alias("_last"))
-    return (lines.join(last_binding, "product_id")
-            .where(F.col("_last").isNotNull() & (ord_key <= F.col("_last")))
-            .drop("_last"))
+    place, undecided = F.struct(*order_cols), F.col("status") == UNDECIDED
+    span = lines.groupBy("product_id").agg(
+        F.min(F.when(undecided, F.struct(place.alias("at"), F.col("cmin").alias("used")))).alias("_first"),
+        F.max(F.when(undecided & ~F.col("fits"), place)).alias("_last"))
+    return (lines.join(span, "product_id").where((place >= F.col("_first.at")) & (place <= F.col("_last")))
+            .withColumn("s", F.col("s") - F.col("_first.used")).drop("_first", "_last", "cmin", "short"))
 
 
 def stock_verdicts(replayed: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def test_replay_rounds_match_sequential_model(spark, sf):
     stmts, floor, _ = _load(base)
     t = Tables(spark, base)
     lines = inventory.insert_lines(t)
-    replayed = inv.replay_stock(inv.statement_demand(lines), inv.stock_floor(t.inventory()), single_task_rows=0)
+    replayed = inv.replay_stock(inv.statement_demand(lines), inv.stock_floor(t.inventory()), run_lines=7)
     got = {r.stmt_id: r.error_code for r in inv.stock_verdicts(replayed).collect()}
     assert got == replay(stmts, floor)
 
