@@ -33,3 +33,15 @@ class Scratch:
         finally:
             self.spark.conf.set(_CLEANUP, before)
         return self.spark.read.parquet(path)
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a folder below the shared one that no other run uses."""
+    return f"{shared_dir(spark)}/rowsentry-tables/{purpose}-{uuid.uuid4().hex}"
+
+
+def write_snapshot(df: DataFrame, table: str, folder: str | None = None) -> DataFrame:
+    """Write a whole new version of a table to a new folder; returns it as read back."""
+    path = folder or new_folder(df.sparkSession, table)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -65,6 +65,16 @@ def deduct(inventory: DataFrame, accepted_lines: DataFrame) -> DataFrame:
                     (F.col("quantity") - F.coalesce(F.col("_total"), F.lit(0))).cast("int").alias("quantity")))
 
 
+def missing_stock(inventory: DataFrame, demand: DataFrame, chunks: int = 1024) -> DataFrame:
+    """Locations that cannot cover the largest running demand of their product, and what they lack."""
+    keyed = demand.withColumn("_chunk", order_chunks(demand, "stmt_id", chunks))
+    running = running_sums_before(keyed, ["product_id"], "_chunk", ["stmt_id"], {"_before": F.col("demand")})
+    needed = running.groupBy("product_id").agg(F.max(F.col("_before") + F.col("demand")).alias("needed"))
+    return (inventory.join(needed, "product_id").where(F.col("quantity") < F.col("needed"))
+            .select("product_id", "location_id", "quantity", "needed",
+                    (F.col("needed") - F.col("quantity")).alias("missing")))
+
+
 def low_stock(inventory: DataFrame, product: DataFrame) -> DataFrame:
     """Locations below their product's reorder point (equal is not low), over the whole inventory."""
     rp = product.where(F.col("reorder_point").isNotNull()).select("product_id", "reorder_point")

@@ -39,3 +39,8 @@ def alter_table_add_column(spark: SparkSession, table_dir: str, table_name: str,
     event = spark.createDataFrame(
         [(event_id, alter_table_event(table_name, command), actor, as_of, as_of)], schemas.DDL_EVENT)
     return table, event
+
+
+def deliver_event(event: DataFrame, feed_dir: str) -> None:
+    """Add a schema-change event to the folder of the ``ddl_event`` feed."""
+    event.coalesce(1).write.mode("append").parquet(feed_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsentry.functions.materialize import write_snapshot
 from rowsentry.operators import employees as ops
 from rowsentry.operators.reports import latest
 from rowsentry.plans.common import Tables
@@ -105,10 +106,13 @@ def termination_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.termination_log(_outcome(Tables(spark, base_dir)))
 
 
-def employee_delete_apply(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The employee table after every accepted deletion statement."""
+def employee_delete_apply(spark: SparkSession, base_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """The employee table after every accepted deletion statement.
+
+    It is written to ``snapshot_dir``, or to a new folder below the shared one.
+    """
     t = Tables(spark, base_dir)
-    return ops.remaining_employees(_outcome(t), t.employee)
+    return write_snapshot(ops.remaining_employees(_outcome(t), t.employee), "employee", snapshot_dir)
 
 
 def active_assignments(spark: SparkSession, base_dir: str) -> DataFrame:

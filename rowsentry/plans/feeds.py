@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsentry import schemas
+from rowsentry.functions.materialize import new_folder, write_snapshot
 from rowsentry.functions.scan import min_after
 from rowsentry.operators import discount as disc
 from rowsentry.operators import employees as emp
 from rowsentry.operators import purchase_orders as po
+from rowsentry.operators.gate import split_by_verdict
+from rowsentry.plans.discount import DISCOUNT_UPDATE_GATE_SQL
 from rowsentry.plans.common import Tables
 from rowsentry.plans.inventory import insert_lines, sales_replay
-from rowsentry.sources.tables import feed_intake
+from rowsentry.sources.tables import feed_intake, read_declared, table_path, write_intake
 
 FEED_NAMES = ["sales_line_change", "product_change", "purchase_order_change", "employee_delete_request",
               "ddl_event"]
@@ -71,19 +74,25 @@ def daily_rule_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rejected_statements")))
 
 
-def sales_line_feed_intake(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The sales line feed with copies dropped and inconsistent statements set aside."""
-    raw = Tables(spark, base_dir).raw("sales_line_change")
-    keys, statement_cols = schemas.FEEDS["sales_line_change"]
+def sales_line_feed_intake(spark: SparkSession, base_dir: str, intake_dir: str | None = None) -> DataFrame:
+    """The sales line feed with copies dropped and inconsistent statements set aside.
+
+    Rows, quarantine and the number of copies are written to ``intake_dir`` (default: a new folder).
+    """
+    name = "sales_line_change"
+    raw = read_declared(spark, table_path(base_dir, name), schemas.TABLES[name], name)
+    keys, statement_cols = schemas.FEEDS[name]
     intake = feed_intake(raw, keys, statement_cols,
                          required_when=[(F.col("op") == "U", "sales_order_detail_id")])
-    return intake.rows
+    return write_intake(intake, intake_dir or new_folder(spark, f"intake-{name}"))
+
 
+def sales_line_upsert(spark: SparkSession, base_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """Stored lines after accepted updates and accepted inserts, with the lines' origin.
 
-def sales_line_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored lines after accepted updates and accepted inserts, with the lines' origin."""
+    They are written to ``snapshot_dir``, or to a new folder below the shared one.
+    """
     from rowsentry.plans.jobs import apply_updates, new_stored_lines
-    from rowsentry.operators.gate import split_by_verdict
     t = Tables(spark, base_dir)
     stored = t.sales_order_detail
     updates = t.feed("sales_line_change", where=F.col("op") == "U")
@@ -98,7 +107,16 @@ def sales_line_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     added = new_stored_lines(stored, accepted_inserts).select(
         F.lit(None).cast("bigint").alias("stored_detail_id"), F.col("stmt_id").alias("origin_stmt_id"),
         F.col("row_no").alias("origin_row_no"), *schemas.SALES_ORDER_DETAIL.fieldNames())
-    return current.unionByName(added)
+    return write_snapshot(current.unionByName(added), "sales_order_detail", snapshot_dir)
+
+
+def sales_line_update_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored lines after the accepted updates alone, with the statement that last changed each."""
+    from rowsentry.plans.jobs import apply_updates
+    t = Tables(spark, base_dir)
+    updates = t.feed("sales_line_change", where=F.col("op") == "U")
+    accepted, _ = split_by_verdict(updates, disc.discount_gate(updates, t.sales_order_header, t.employee))
+    return apply_updates(t.sales_order_detail, accepted, "last_stmt_id")
 
 
 def _feed_statements_sql() -> str:
@@ -131,3 +149,15 @@ bad AS (SELECT stmt_id FROM d GROUP BY stmt_id
             OR max(CASE WHEN op = 'U' AND sales_order_detail_id IS NULL THEN 1 ELSE 0 END) = 1)
 SELECT * FROM d WHERE stmt_id NOT IN (SELECT stmt_id FROM bad)
 """
+
+SALES_LINE_UPDATE_REPLAY_SQL = f"""
+WITH gate AS ({DISCOUNT_UPDATE_GATE_SQL}),
+u AS (SELECT DISTINCT ON (sales_order_detail_id) f.* FROM sales_line_change f JOIN gate g USING (stmt_id)
+      WHERE f.op = 'U' AND g.accepted ORDER BY sales_order_detail_id, stmt_id DESC, row_no DESC)
+SELECT d.sales_order_detail_id, d.sales_order_id, coalesce(u.order_qty, d.order_qty) AS order_qty, d.product_id,
+       coalesce(u.special_offer_id, d.special_offer_id) AS special_offer_id,
+       coalesce(u.unit_price, d.unit_price) AS unit_price,
+       coalesce(u.unit_price_discount, d.unit_price_discount) AS unit_price_discount, d.rowguid,
+       coalesce(u.modified_date, d.modified_date) AS modified_date, u.stmt_id AS last_stmt_id
+FROM sales_order_detail d LEFT JOIN u USING (sales_order_detail_id)
+"""

@@ -14,6 +14,7 @@ from rowsentry.operators import discount as disc
 from rowsentry.operators import inventory as ops
 from rowsentry.operators.gate import first_rejection, split_by_verdict
 from rowsentry.plans.common import Tables
+from rowsentry.plans.discount import DISCOUNT_INSERT_GATE_SQL
 
 
 HOURLY_DEMAND_SQL = """
@@ -28,6 +29,18 @@ GROUP BY product_id ORDER BY est_qty DESC, product_id LIMIT 20
 """
 
 
+RESTOCK_PLAN_SQL = f"""
+WITH gate AS ({DISCOUNT_INSERT_GATE_SQL}),
+lines AS (SELECT DISTINCT f.* FROM sales_line_change f JOIN gate g USING (stmt_id) WHERE f.op = 'I' AND g.accepted),
+inv AS (SELECT DISTINCT ON (product_id, location_id) * FROM product_inventory),
+demand AS (SELECT stmt_id, product_id, sum(order_qty) AS d FROM lines GROUP BY stmt_id, product_id),
+running AS (SELECT product_id, sum(d) OVER (PARTITION BY product_id ORDER BY stmt_id) AS total FROM demand),
+need AS (SELECT product_id, CAST(max(total) AS BIGINT) AS needed FROM running GROUP BY product_id)
+SELECT product_id, location_id, quantity, needed, needed - quantity AS missing
+FROM inv JOIN need USING (product_id) WHERE quantity < needed
+"""
+
+
 # Columns the discount and stock rules read from an insert row.
 RULE_COLUMNS = ["stmt_id", "row_no", "sales_order_id", "product_id", "order_qty", "unit_price_discount",
                 "stmt_ts", "received_at"]
@@ -102,10 +115,22 @@ def stock_shortage_log(spark: SparkSession, base_dir: str) -> DataFrame:
 def inventory_deduct(spark: SparkSession, base_dir: str, day: dt.date = dt.date(2026, 3, 2)) -> DataFrame:
     """One day's inserts taken as accepted and deducted from every location, unchecked."""
     t = Tables(spark, base_dir)
-    day_lines = insert_lines(t).where(F.to_date("stmt_ts") == F.lit(day))
+    start = dt.datetime.combine(day, dt.time())
+    of_day = (F.col("stmt_ts") >= F.lit(start).cast("timestamp_ntz")) & (
+        F.col("stmt_ts") < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz"))
+    day_lines = t.feed("sales_line_change", where=(F.col("op") == "I") & of_day, columns=RULE_COLUMNS)
     return ops.deduct(t.inventory(), day_lines)
 
 
+def restock_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock each location lacked to serve every insert statement that the discount rule accepts."""
+    t = Tables(spark, base_dir)
+    lines = insert_lines(t, RULE_COLUMNS)
+    passing, _ = split_by_verdict(lines, disc.discount_gate(lines, t.sales_order_header, t.employee))
+    demand = Scratch(spark, "restock-plan").write(ops.statement_demand(passing), "demand")
+    return ops.missing_stock(t.inventory(), demand)
+
+
 def stock_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     """Insert statements replayed in stmt_id order under the stock rule alone."""
     t = Tables(spark, base_dir)

@@ -179,18 +179,20 @@ def new_stored_lines(stored: DataFrame, inserts: DataFrame) -> DataFrame:
             .withColumn("sales_order_detail_id", F.col("_top") + F.col("_n")))
 
 
-def apply_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
+def apply_updates(stored: DataFrame, updates: DataFrame, last_stmt_col: str | None = None) -> DataFrame:
     """Stored lines with the latest accepted after-image of each updated line.
 
     The latest image per line is chosen by one aggregation (max over a struct led by
-    stmt_id, row_no) and merged with a left join; ids not stored are ignored.
+    stmt_id, row_no) and merged with a left join; ids not stored are ignored. ``last_stmt_col`` names a column for the
+    statement of that image.
     """
     cols = ["order_qty", "unit_price", "unit_price_discount", "special_offer_id", "modified_date"]
     latest = (updates.groupBy("sales_order_detail_id")
               .agg(F.max(F.struct("stmt_id", "row_no", *cols)).alias("u")))
     merged = stored.join(latest, "sales_order_detail_id", "left")
     return merged.select(*[F.when(F.col("u").isNotNull(), F.col(f"u.{c}")).otherwise(F.col(c)).alias(c)
-                           if c in cols else F.col(c) for c in stored.columns])
+                           if c in cols else F.col(c) for c in stored.columns],
+                         *([F.col("u.stmt_id").alias(last_stmt_col)] if last_stmt_col else []))
 
 
 def run_sales_inserts(store: LogStore, lines: DataFrame, header: DataFrame, employee: DataFrame,

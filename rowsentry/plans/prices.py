@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsentry.functions.materialize import write_snapshot
 from rowsentry.operators import prices as ops
 from rowsentry.plans.common import Tables
 from rowsentry.operators.reports import quantile_rows
@@ -104,11 +105,15 @@ def price_review_queue(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.review_queue(Tables(spark, base_dir).product_change)
 
 
-def product_price_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Product list price, reorder point and modified date after every statement."""
+def product_price_upsert(spark: SparkSession, base_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """Product list price, reorder point and modified date after every statement.
+
+    The whole new product table is written to ``snapshot_dir``, or to a new folder below the shared one.
+    """
     t = Tables(spark, base_dir)
     merged = ops.apply_merge_state(t.product, ops.merge_state(t.product_change))
-    return merged.select("product_id", "list_price", "reorder_point", "modified_date")
+    return write_snapshot(merged, "product", snapshot_dir).select(
+        "product_id", "list_price", "reorder_point", "modified_date")
 
 
 def price_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -121,7 +126,7 @@ def price_as_of_sale(spark: SparkSession, base_dir: str) -> DataFrame:
     """The list price in force when each sales line statement ran."""
     t = Tables(spark, base_dir)
     versions = ops.price_versions(t.product, t.product_change)
-    lines = t.sales_line_change.select("stmt_id", "row_no", "product_id", "unit_price", "stmt_ts")
+    lines = t.feed("sales_line_change", columns=["stmt_id", "row_no", "product_id", "unit_price", "stmt_ts"])
     return ops.price_at(lines, versions).select("stmt_id", "row_no", "product_id", "unit_price",
                                                 "list_price_at_sale")
 

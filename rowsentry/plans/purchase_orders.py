@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsentry import schemas
+from rowsentry.functions.materialize import new_folder
 from rowsentry.operators import purchase_orders as ops
 from rowsentry.plans.common import Tables
-from rowsentry.sources.tables import feed_intake, read_table
+from rowsentry.sources.tables import feed_intake, read_declared, table_path, write_intake
 
 # Bad rows of the purchase order feed with the first message that applies.
 BAD_ROWS_SQL = """
@@ -112,7 +114,11 @@ def accepted_purchase_totals_by_vendor_month(spark: SparkSession, base_dir: str)
                  F.sum("tax_amt").cast("decimal(29,4)").alias("tax_amt")))
 
 
-def purchase_order_feed_intake(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The feed read with its declared schema, one row per (stmt_id, row_no)."""
-    raw = read_table(spark, base_dir, "purchase_order_change")
-    return feed_intake(raw, ["stmt_id", "row_no"], []).rows
+def purchase_order_feed_intake(spark: SparkSession, base_dir: str, intake_dir: str | None = None) -> DataFrame:
+    """The feed read with its declared schema, one row per (stmt_id, row_no).
+
+    Rows and the number of copies of each repeated row are written to ``intake_dir`` (default: a new folder).
+    """
+    name = "purchase_order_change"
+    raw = read_declared(spark, table_path(base_dir, name), schemas.TABLES[name], name)
+    return write_intake(feed_intake(raw, ["stmt_id", "row_no"], []), intake_dir or new_folder(spark, f"intake-{name}"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,8 @@ from pyspark.sql import types as T
 
 from rowsentry import schemas
 
+_FOOTERS_AT_ONCE = 16
+
 
 class SchemaMismatch(ValueError):
     """A stored file does not carry the declared columns and types."""
@@ -31,19 +35,28 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
 
 
 def read_declared(spark: SparkSession, path: str, declared: T.StructType, what: str) -> DataFrame:
-    """Read parquet at ``path`` after checking every file's footer schema against ``declared``.
+    """Read arriving parquet files, refusing them all if one differs from ``declared``.
 
-    ``mergeSchema`` makes Spark read all footers (in a distributed job), so a
-    file with an extra column or a conflicting type is caught before any row is used.
+    Every file's own footer is compared: a merged schema would hide a missing column or a narrower decimal.
     """
-    found = spark.read.option("mergeSchema", "true").parquet(path).schema
-    check_schema(found, declared, what)
-    return spark.read.schema(declared).parquet(path)
+    rows = spark.read.schema(declared).parquet(path)
+
+    def check(file: str) -> None:
+        check_schema(spark.read.parquet(unquote(file)).schema, declared, f"{what} ({file})")
+
+    with ThreadPool(_FOOTERS_AT_ONCE) as pool:
+        pool.map(check, rows.inputFiles())
+    return rows
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one of the engine's tables from ``base_dir/<name>.parquet`` with its declared schema."""
-    return read_declared(spark, table_path(base_dir, name), schemas.TABLES[name], name)
+    """Read one of the engine's tables from ``base_dir/<name>.parquet`` with its declared schema.
+
+    The files passed the intake, so one footer is compared here rather than all of them.
+    """
+    path, declared = table_path(base_dir, name), schemas.TABLES[name]
+    check_schema(spark.read.parquet(path).schema, declared, name)
+    return spark.read.schema(declared).parquet(path)
 
 
 def drop_copies(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -71,14 +84,14 @@ def feed_intake(df: DataFrame, keys: list[str], statement_cols: list[str],
     distinct_rows = drop_copies(df, keys)
     if "stmt_id" not in keys or not (statement_cols or required_when):
         return Intake(distinct_rows, distinct_rows.limit(0), copies)
-    checks = [F.count_distinct(F.col(c)) > 1 for c in statement_cols]
-    # count_distinct skips NULLs: a NULL next to a value is also a disagreement.
+    checks = [F.min(c) != F.max(c) for c in statement_cols]
+    # min and max skip NULLs: a NULL next to a value is also a disagreement.
     checks += [(F.count(F.col(c)) > 0) & (F.count(F.col(c)) < F.count(F.lit(1))) for c in statement_cols]
     for cond, col in required_when or []:
         checks.append(F.max(F.when(cond & F.col(col).isNull(), F.lit(1)).otherwise(F.lit(0))) == 1)
     bad_flag = checks[0]
     for c in checks[1:]:
-        bad_flag = bad_flag | c
+        bad_flag = bad_flag | c  # NULL only where all values are NULL, which agree
     bad = (distinct_rows.groupBy("stmt_id").agg(bad_flag.alias("bad"))
            .where(F.col("bad")).select("stmt_id"))
     rows = distinct_rows.join(bad, "stmt_id", "left_anti").select(*df.columns)
@@ -86,6 +99,13 @@ def feed_intake(df: DataFrame, keys: list[str], statement_cols: list[str],
     return Intake(rows, quarantine, copies)
 
 
+def write_intake(intake: Intake, folder: str) -> DataFrame:
+    """Write an intake's ``rows``, ``quarantine`` and ``copies`` tables to a new folder; returns the rows."""
+    for name in ("quarantine", "copies", "rows"):
+        getattr(intake, name).write.parquet(f"{folder}/{name}")
+    return intake.rows.sparkSession.read.parquet(f"{folder}/rows")
+
+
 def read_feed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read a change feed with its declared schema and drop redelivered copies."""
     keys, _ = schemas.FEEDS[name]

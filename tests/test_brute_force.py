@@ -170,7 +170,7 @@ def test_chunked_price_versions_equal_per_product_windows(spark, sf):
     from rowsentry.plans.common import Tables
     t = Tables(spark, sf_dir(sf))
     cols = ["product_id", "version", "list_price", "valid_from", "valid_to"]
-    plain = price_ops.price_versions(t.product, t.product_change)
-    chunked = price_ops.price_versions(t.product, t.product_change, chunks=64, single_task_rows=0)
+    plain = price_ops.price_versions(t.product, t.product_change, chunks=1)
+    chunked = price_ops.price_versions(t.product, t.product_change, chunks=64)
     assert sorted(map(tuple, plain.select(*cols).collect()), key=repr) == \
         sorted(map(tuple, chunked.select(*cols).collect()), key=repr)

@@ -51,6 +51,8 @@ CASES = [
     (inventory.stock_check, inventory.STOCK_CHECK_SQL),
     (inventory.stock_shortage_log, inventory.STOCK_SHORTAGE_LOG_SQL),
     (inventory.inventory_deduct, inventory.INVENTORY_DEDUCT_SQL),
+    (inventory.restock_plan, inventory.RESTOCK_PLAN_SQL),
+    (feeds.sales_line_update_replay, feeds.SALES_LINE_UPDATE_REPLAY_SQL),
     (inventory.approx_top_products_by_demand, inventory.TOP_PRODUCTS_BY_DEMAND_SQL),
 ]
 

@@ -139,9 +139,9 @@ def test_price_history_versions(spark):
         (4, 1, 1, ["list_price"], None, None, 1, 1, "a", t[3], t[3]),          # NULL equals NULL
     ], schemas.PRODUCT_CHANGE)
     want = [(1, D("100.0000"), None, t[1]), (2, D("90.0000"), t[1], t[2]), (3, None, t[2], None)]
-    for single_task_rows in (2_000_000, 0):  # one window per product, and per (product, chunk)
+    for chunks in (1, 3):  # one window per product, and several
         got = [(r.version, r.list_price, r.valid_from, r.valid_to) for r in prices.price_versions(
-            product, changes, chunks=3, single_task_rows=single_task_rows).orderBy("version").collect()]
+            product, changes, chunks=chunks).orderBy("version").collect()]
         assert got == want
     lines = spark.createDataFrame([(1, 1, 1, D("1"), dt.datetime(2026, 3, 2)), (2, 1, 1, D("1"), t[0])],
                                   "stmt_id bigint, row_no int, product_id bigint, unit_price decimal(19,4), "
