@@ -1,10 +1,12 @@
 """Near-duplicate embeddings by neighbour descent.
 
-A first neighbour graph comes from several random orders in which similar vectors stand close. It is
-refined by looking at neighbours of neighbours, with longer lists for vectors whose list is full of
-links, until the groups stop changing. An audit compares a sample with all vectors; if it finds that
-groups were missed, more random orders follow. Links are then counted exactly inside each group, block
-against block, so that a large group neither meets in one task nor is written out as pairs.
+Similar vectors stand close in several random orders. All links seen there join groups, and each vector
+lists its most similar neighbours, those of its own group apart from those of others, so that a crowd of
+near copies does not hide looser links. Neighbours of neighbours in different groups are compared until
+no link joins two groups. New random orders follow, with large groups thinned out, until they join
+nothing either and an audit, which compares a sample with all vectors, finds hardly any vector that
+misses a link. Links are then counted exactly inside each group, block against block, so that a large
+group neither meets in one task nor is written out as pairs.
 """
 
 from __future__ import annotations
@@ -21,11 +23,12 @@ from rowsentry.functions.materialize import Scratch
 from rowsentry.llm.common import components, read_corpus
 
 THRESHOLD = 0.9
-NEIGHBOURS = 10   # length of a neighbour list at first
+NEIGHBOURS = 10   # length of a vector's neighbour lists, one inside its group and one outside
 BLOCK = 256       # vectors of a random order that are compared with each other
+CROWD = 32        # about so many vectors of a known group take part in a random order
 GROUP_BLOCK = 1024  # vectors of a group that are compared with another such block at a time
 AUDIT = 500       # vectors that the audit compares with all
-RECALL = 0.99     # share of the audited links that the groups must hold
+RECALL = 0.99     # share of the audited vectors whose links the groups must all hold
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -48,69 +51,98 @@ def unit_vectors(rows: DataFrame) -> DataFrame:
             .select("vec_id", F.transform("v", lambda x: x / F.col("norm") + 0.0).alias("vector")))
 
 
-def first_graph(vectors: DataFrame, orders: range, least: float) -> DataFrame:
+def first_graph(vectors: DataFrame, orders: range, least: float, threshold: float) -> DataFrame:
     """(a, b, likeness): for each vector the most similar ones that stand near it in random orders.
 
-    An order sorts by the signs of random projections. Pairs less alike than ``least`` are left out:
-    they cannot lead to a link over a common neighbour.
+    An order sorts by the signs of random projections. ``vectors`` has id, vector, group and the group's
+    size. Pairs less alike than ``least`` are left out: they cannot lead to a link over a common neighbour.
+    Rows without likeness say that links lead from a to b, which were in different groups.
     """
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = _matrix(batch.column(1))
+            x, ids, sizes = _matrix(batch.column("vector")), batch.column("id").to_numpy(), batch.column("size").to_numpy()
             for order in orders:
                 planes = np.random.default_rng(order).normal(size=(x.shape[1], 62))
                 key = ((x @ planes > 0) * (1 << np.arange(62, dtype=np.int64))).sum(1)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(x), order, np.int32)), pa.array(key), *batch.columns],
-                                                 names=["turn", "key", "id", "vector"])
+                mixed = (ids.astype(np.uint64) + np.uint64(order * 0x9E3779B97F4A7C15 % 2**64)) * np.uint64(0xBF58476D1CE4E5B9)
+                here = (mixed >> np.uint64(32)).astype(np.int64) % sizes < CROWD
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(here.sum(), order, np.int32)), pa.array(key[here]),
+                     *(batch.column(c).filter(pa.array(here)) for c in ("id", "group", "vector"))],
+                    names=["turn", "key", "id", "group", "vector"])
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, x = np.zeros(0, np.int64), None
+        ids, x = np.zeros((0, 2), np.int64), None
         for batch in batches:
-            own = _matrix(batch.column(1))
-            ids, x = np.r_[ids, batch.column(0).to_numpy()], own if x is None else np.concatenate([x, own])
-            at = 0
+            own = _matrix(batch.column(2))
+            ids = np.r_[ids, np.c_[batch.column(0).to_numpy(), batch.column(1).to_numpy()]]
+            x, at = own if x is None else np.concatenate([x, own]), 0
             while len(ids) - at >= 2 * BLOCK:
-                yield _best(ids[at:at + 2 * BLOCK], x[at:at + 2 * BLOCK], least)
+                yield _best(*ids[at:at + 2 * BLOCK].T, x[at:at + 2 * BLOCK], least, threshold)
                 at += BLOCK
             ids, x = ids[at:], x[at:]
         if len(ids) > 1:
-            yield _best(ids, x, least)
+            yield _best(*ids.T, x, least, threshold)
 
-    return (vectors.select("id", "vector").mapInArrow(keys, "turn int, key bigint, id bigint, vector array<double>")
-            .repartitionByRange("turn", "key", "id").sortWithinPartitions("turn", "key", "id").select("id", "vector")
+    return (vectors.select("id", "group", "size", "vector")
+            .mapInArrow(keys, "turn int, key bigint, id bigint, group bigint, vector array<double>")
+            .repartitionByRange("turn", "key", "id").sortWithinPartitions("turn", "key", "id").select("id", "group", "vector")
             .mapInArrow(near, "a bigint, b bigint, likeness double").distinct())
 
 
-def _best(ids: np.ndarray, x: np.ndarray, least: float) -> pa.RecordBatch:
+def _joined(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric table of links, the first row that links lead to."""
+    first = np.arange(len(linked))
+    while True:
+        new = np.minimum(first, np.where(linked, first, len(first)).min(1))
+        new = new[new]
+        if (new == first).all():
+            return first
+        first = new
+
+
+def _best(ids: np.ndarray, groups: np.ndarray, x: np.ndarray, least: float, threshold: float) -> pa.RecordBatch:
     alike = x @ x.T
-    alike[ids[:, None] == ids] = -1
+    alike[ids[:, None] == ids] = -2
+    first = _joined((alike >= threshold) | (groups[:, None] == groups))
+    new = groups != groups[first]
+    a, b, score = [ids[new]], [ids[first[new]]], [np.full(new.sum(), np.nan)]
     k = min(NEIGHBOURS, len(ids) - 1)
-    to = np.argpartition(-alike, k - 1, 1)[:, :k] if k else np.zeros((len(ids), 0), np.int64)
-    score = np.take_along_axis(alike, to, 1).ravel()
-    a, b = np.repeat(ids, k), ids[to].ravel()
-    keep = score >= least
-    return pa.RecordBatch.from_arrays([pa.array(a[keep]), pa.array(b[keep]), pa.array(np.round(score[keep], 12))],
+    for seen in (alike, np.where(first[:, None] == first, -2, alike)):
+        to = np.argpartition(-seen, k - 1, 1)[:, :k]
+        likeness = np.take_along_axis(seen, to, 1).ravel()
+        keep = likeness >= least
+        a.append(np.repeat(ids, k)[keep]), b.append(ids[to].ravel()[keep]), score.append(np.round(likeness[keep], 12))
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b)), pa.array(np.concatenate(score), from_pandas=True)],
                                       names=["a", "b", "likeness"])
 
 
-def nearest(graph: DataFrame, length: int) -> DataFrame:
-    """The ``length`` most similar neighbours of every vector."""
-    order = Window.partitionBy("a").orderBy(F.desc("likeness"), "b")
-    return graph.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= length).drop("_n")
+def grouped(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``pairs`` with the groups ``ga`` and ``gb`` of a and b; a vector without links is its own group."""
+    for end in "ab":
+        own = groups.select(F.col("id").alias(end), F.col("component_id").alias(f"g{end}"))
+        pairs = pairs.join(own, end, "left").withColumn(f"g{end}", F.coalesce(f"g{end}", end))
+    return pairs
+
 
+def nearest(graph: DataFrame) -> DataFrame:
+    """The most similar neighbours of every vector, as many of its own group as of others."""
+    order = Window.partitionBy("a", F.col("ga") == F.col("gb")).orderBy(F.desc("likeness"), "b")
+    return graph.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= NEIGHBOURS).drop("_n")
 
-def refined(graph: DataFrame, vectors: DataFrame, length: int, least: float) -> DataFrame:
-    """``graph`` with the neighbours of each vector's neighbours, cut to the best ``length`` of each."""
-    both = graph.select("a", "b").unionByName(graph.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    hops = nearest(both.withColumn("likeness", -F.abs(F.xxhash64("a", "b") % 1_000_003)), 2 * length).select("a", "b")
-    pairs = (hops.alias("x").join(hops.alias("y"), F.col("x.a") == F.col("y.a")).where("x.b < y.b")
+
+def next_pairs(graph: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
+    """(a, b, likeness): new pairs of different groups that have a common neighbour in ``graph``."""
+    both = graph.select("a", "b", "ga", "gb").unionByName(graph.select(
+        F.col("b").alias("a"), F.col("a").alias("b"), F.col("gb").alias("ga"), F.col("ga").alias("gb"))).distinct()
+    hops = nearest(both.withColumn("likeness", -F.abs(F.xxhash64("a", "b") % 1_000_003)))
+    pairs = (hops.alias("x").join(hops.alias("y"), F.col("x.a") == F.col("y.a")).where("x.b < y.b and x.gb != y.gb")
              .select(F.col("x.b").alias("a"), F.col("y.b").alias("b")).distinct()
-             .join(graph.select("a", "b"), ["a", "b"], "left_anti"))
+             .join(both.select("a", "b"), ["a", "b"], "left_anti"))
     dot = F.aggregate(F.zip_with("va", "vb", lambda p, q: p * q), F.lit(0.0), lambda s, x: s + x)
-    found = (pairs.join(vectors.select(F.col("id").alias("a"), F.col("vector").alias("va")), "a")
-             .join(vectors.select(F.col("id").alias("b"), F.col("vector").alias("vb")), "b")
-             .select("a", "b", dot.alias("likeness")).where(F.col("likeness") >= least))
-    return nearest(graph.unionByName(found).unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b"), "likeness")), length)
+    return (pairs.join(vectors.select(F.col("id").alias("a"), F.col("vector").alias("va")), "a")
+            .join(vectors.select(F.col("id").alias("b"), F.col("vector").alias("vb")), "b")
+            .select("a", "b", dot.alias("likeness")).where(F.col("likeness") >= least))
 
 
 def audited_links(vectors: DataFrame, threshold: float) -> DataFrame:
@@ -161,29 +193,33 @@ def near_duplicates(spark: SparkSession, rows: DataFrame, threshold: float = THR
     # chance that two linked vectors get the same signs down to a block, and the orders needed for RECALL
     together = (1 - np.arccos(threshold) / np.pi) ** max(0.0, log2(n / BLOCK))
     orders = ceil(log(1 - RECALL) / log(1 - min(together, 0.99)))
-    begin, graph, audit = 0, None, scratch.write(audited_links(vectors, threshold), "audit")
+    audit = scratch.write(audited_links(vectors, threshold), "audit")
+    groups = spark.createDataFrame([], "id bigint, component_id bigint")
+    begin, graph = 0, spark.createDataFrame([], "a bigint, b bigint, likeness double")
+
+    def joined(links: DataFrame) -> DataFrame:
+        return components(spark, links.select("a", "b").unionByName(groups.select(F.col("id").alias("a"), F.col("component_id").alias("b"))))
+
     while True:
-        new = first_graph(vectors, range(begin, begin + orders), least)
-        length, before, turn = NEIGHBOURS, None, 0
-        graph = scratch.write(nearest(new if graph is None else graph.unionByName(new).distinct(), length), f"graph-{begin}")
-        while True:
-            links = graph.where(F.col("likeness") >= threshold).select("a", "b")
-            groups = scratch.write(components(spark, links), f"groups-{begin}-{turn}")
-            now = groups.select("component_id").distinct().count(), groups.count()
-            if now == before:
-                break
-            full = not graph.where(F.col("likeness") >= threshold).groupBy("a").count().where(F.col("count") >= length).isEmpty()
-            length = length * 2 if full else length
-            before, turn = now, turn + 1
-            graph = scratch.write(refined(graph, vectors, length, least), f"graph-{begin}-{turn}")
-        held = (audit.join(groups.select(F.col("id").alias("a"), F.col("component_id").alias("ga")), "a", "left")
-                .join(groups.select(F.col("id").alias("b"), F.col("component_id").alias("gb")), "b", "left")
-                .agg(F.count(F.lit(1)), F.count_if(F.col("ga") == F.col("gb"))).first())
-        if held[1] >= RECALL * held[0]:
+        placed = vectors.join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id"))
+        sizes = groups.groupBy(F.col("component_id").alias("group")).agg(F.count(F.lit(1)).alias("size"))
+        placed = placed.join(sizes, "group", "left").withColumn("size", F.coalesce("size", F.lit(1)))
+        seen = scratch.write(first_graph(placed, range(begin, begin + orders), least, threshold), f"seen-{begin}")
+        links, found, turn = seen.where("likeness is null"), seen.where("likeness is not null"), 0
+        settled = links.isEmpty()
+        while turn == 0 or not links.isEmpty():
+            groups = groups if turn == 0 and settled else scratch.write(joined(links), f"groups-{begin}-{turn}")
+            known = graph.select("a", "b", "likeness").unionByName(found).groupBy("a", "b").agg(F.max("likeness").alias("likeness"))
+            graph = scratch.write(nearest(grouped(known, groups)), f"graph-{begin}-{turn}")
+            new = scratch.write(next_pairs(graph, vectors, least), f"new-{begin}-{turn}")
+            links, turn = new.where(F.col("likeness") >= threshold), turn + 1
+            found = new.unionByName(new.select(F.col("b").alias("a"), F.col("a").alias("b"), "likeness"))
+        whole = grouped(audit, groups).groupBy("a").agg(F.bool_and(F.col("ga") == F.col("gb")).alias("whole"))
+        audited, held = whole.agg(F.count(F.lit(1)), F.count_if("whole")).first()
+        if settled and turn == 1 and held >= RECALL * audited:
             break
-        begin, orders = begin + orders, 2 * orders
-    # links that only the audit has seen count as well
-    groups = components(spark, graph.where(F.col("likeness") >= threshold).select("a", "b").unionByName(audit))
+        begin, orders = begin + orders, orders if held >= RECALL * audited else 2 * orders
+    groups = scratch.write(joined(audit), "groups")  # links that only the audit has seen count as well
     members = vectors.join(groups, "id").select(F.col("component_id").alias("group"), "id", "vector", "copies")
     found = vectors.join(groups, "id", "left").join(counted(members, threshold), "id", "left").select(
         "vector", (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))

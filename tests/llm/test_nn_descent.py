@@ -37,5 +37,19 @@ def test_same_as_all_pairs(spark, monkeypatch):
     assert got == brute_force(rows)
 
 
+def test_loose_links_between_tight_groups(spark, monkeypatch):
+    monkeypatch.setattr(N, "AUDIT", 1)  # so that the search itself has to find them
+    monkeypatch.setattr(N, "BLOCK", 32)
+    r = np.random.default_rng(7)
+    q = np.linalg.qr(r.normal(size=(48, 48)))[0]
+    rows = list(r.normal(size=(300, 48)))
+    for k, size in enumerate((11, 11, 90)):  # cosine 0.92 between the two groups of a pair, about 0.999 inside
+        for centre in (q[2 * k], 0.92 * q[2 * k] + (1 - 0.92 ** 2) ** 0.5 * q[2 * k + 1]):
+            rows += list(centre + 0.003 * r.normal(size=(size, 48)))
+    rows = list(zip(r.permutation(5000)[:len(rows)].tolist(), (v.tolist() for v in rows)))
+    got = {x.vec_id: (x.n_links, x.component_id) for x in N.near_duplicates(spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert got == brute_force(rows)
+
+
 def test_empty_table(spark):
     assert N.near_duplicates(spark, spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
