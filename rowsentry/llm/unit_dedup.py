@@ -14,7 +14,6 @@ from rowsentry.functions.materialize import Scratch
 from rowsentry.llm.common import read_corpus
 
 BREAKS = {"line": r"\n", "paragraph": r"\n[^\S\n]*\n\s*"}
-MIN_WORDS = 5
 
 
 def unit_spans(text: str, unit: str = "line") -> Iterator[tuple[int, int]]:
@@ -27,12 +26,12 @@ def unit_spans(text: str, unit: str = "line") -> Iterator[tuple[int, int]]:
         yield begin, len(text)
 
 
-def repeated_units(spark: SparkSession, docs: DataFrame, unit: str = "line", min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_units(spark: SparkSession, docs: DataFrame, unit: str = "line", min_words: int = 1) -> DataFrame:
     """(doc_id, spans): begin and end characters, in turn, of units that stand earlier in the corpus.
 
     Units are equal if they agree after lower-casing and joining white space. The first one by
-    (doc_id, position) stays, also among repeats in one document. Units of fewer than ``min_words``
-    words always stay: they repeat by chance, and removing them would harm texts without saving any.
+    (doc_id, position) stays, also among repeats in one document. Blank units always stay, and so do
+    units of fewer than ``min_words`` words; a text without blanks between words has one word a line.
     """
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -56,7 +55,7 @@ def repeated_units(spark: SparkSession, docs: DataFrame, unit: str = "line", min
             .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans")))
 
 
-def keep_first_units(spark: SparkSession, docs: DataFrame, unit: str = "line", min_words: int = MIN_WORDS) -> DataFrame:
+def keep_first_units(spark: SparkSession, docs: DataFrame, unit: str = "line", min_words: int = 1) -> DataFrame:
     """(doc_id, text, removed): each text without its repeated units, and where those stood in the original.
 
     ``docs`` needs doc_id (unique, not null) and text. A null text stays null; a text that consists

@@ -2,10 +2,13 @@
 
 import random
 
+import pytest
+
 from rowsentry.llm import unit_dedup as U
 
 
-def test_same_as_a_loop(spark):
+@pytest.mark.parametrize("given, least", [({}, 1), ({"min_words": 5}, 5)])
+def test_same_as_a_loop(spark, given, least):
     r = random.Random(3)
     lines = [" ".join(r.choice("abcdefgh") for _ in range(r.randint(0, 9))) for _ in range(40)]
     docs = {d: None if d % 9 == 0 else "\n".join(r.choice([str.upper, str])(r.choice(lines)) + " " * r.randint(0, 2)
@@ -17,12 +20,12 @@ def test_same_as_a_loop(spark):
             kept = []
             for line in text.splitlines(keepends=True):
                 key = " ".join(line.lower().split())
-                if len(key.split()) < 5 or key not in seen:
+                if len(key.split()) < least or key not in seen:
                     kept.append(line)
                 seen.add(key)
             text = "".join(kept)
         want[d] = text
-    rows = U.keep_first_units(spark, spark.createDataFrame([(d, t, 0) for d, t in docs.items()], "doc_id long, text string, begin int")).collect()
+    rows = U.keep_first_units(spark, spark.createDataFrame([(d, t, 0) for d, t in docs.items()], "doc_id long, text string, begin int"), **given).collect()
     assert {x.doc_id: x.text for x in rows} == want
     for x in rows:
         gone = "".join(docs[x.doc_id][s.begin:s.end] for s in x.removed or [])
@@ -35,3 +38,10 @@ def test_paragraphs_and_empty_table(spark):
     got = {x.doc_id: x.text for x in U.keep_first_units(spark, docs, "paragraph").collect()}
     assert got == {1: twice + "\n\nown words stay here too", 2: "first own words, then more\n\n"}
     assert U.keep_first_units(spark, docs.limit(0)).collect() == []
+
+
+def test_short_lines_and_lines_without_blanks(spark):
+    docs = spark.createDataFrame([(1, "all rights reserved.\n\n今天天气很好我们去公园散步\nown"), (2, "new\n\nAll rights  reserved.\n今天天气很好我们去公园散步\n")],
+                                 "doc_id long, text string")
+    got = {x.doc_id: x.text for x in U.keep_first_units(spark, docs).collect()}
+    assert got == {1: "all rights reserved.\n\n今天天气很好我们去公园散步\nown", 2: "new\n\n"}
