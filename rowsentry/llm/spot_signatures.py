@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rowsentry.functions.ids import range_of
 from rowsentry.llm.common import read_corpus
 
 # Common words of English, French, German and Spanish.
@@ -17,9 +18,6 @@ ANCHORS = ("the of and to in is that for et le la les un une des du que der die
            "el los las en por para una con").split()
 CHAIN = 3
 SIMILARITY = 0.8
-NEIGHBOURS = 500  # documents of neighbouring ids that are looked at together
-
-MOST_VISITS = 1_000_000
 
 
 def signatures(text: Column, chain: int = CHAIN) -> Column:
@@ -70,20 +68,18 @@ def similar_texts(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """``docs`` with ``next_<column>`` of the document with the next larger doc_id; the last has the first's.
 
-    Documents are cut into ranges of ids. The first one of each range also visits the range before, so
-    every neighbour is found inside a range and no task holds more than one range at a time.
+    Documents are cut into ranges of ids with about as many documents each, however uneven the ids. The
+    first one of each range also visits the range before, so every neighbour is found inside a range.
     """
-    low, high, count = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).first()
-    width = max(1, ((high or 0) - (low or 0) + 1) * NEIGHBOURS // max(count, 1))
-    ranged = docs.withColumn("_range", F.floor((F.col("doc_id") - F.lit(low or 0)) / width))
-    heads = docs.select("doc_id", F.floor((F.col("doc_id") - F.lit(low or 0)) / width).alias("r")).groupBy("r").agg(F.min("doc_id").alias("doc_id"))
+    own_range = range_of(docs, ["doc_id"], int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranged = docs.withColumn("_range", own_range)
+    heads = docs.select("doc_id", own_range.alias("r")).groupBy("r").agg(F.min("doc_id").alias("doc_id"))
     order = Window.orderBy("r")
     last = heads.agg(F.max("r").alias("last"))
     visits = heads.select("doc_id", F.lag("r").over(order).alias("before")).crossJoin(F.broadcast(last)).select(
         "doc_id", F.coalesce("before", "last").alias("_visit"))
-    # one row for each range; a broadcast below MOST_VISITS spares the texts a shuffle, beyond it Spark decides
-    visits = F.broadcast(visits) if ((high or 0) - (low or 0)) // width < MOST_VISITS else visits
-    placed = ranged.join(visits, "doc_id", "left").withColumn("_at", F.explode(F.when(
+    # one row for each range, so the broadcast is small and spares the texts a shuffle
+    placed = ranged.join(F.broadcast(visits), "doc_id", "left").withColumn("_at", F.explode(F.when(
         F.col("_visit").isNull(), F.array(F.struct(F.col("_range").alias("r"), F.lit(False).alias("guest")))).otherwise(
         F.array(F.struct(F.col("_range").alias("r"), F.lit(False).alias("guest")), F.struct(F.col("_visit").alias("r"), F.lit(True).alias("guest"))))))
     order = Window.partitionBy("_at.r").orderBy("_at.guest", "doc_id")

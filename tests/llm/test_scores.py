@@ -2,9 +2,11 @@
 
 import hashlib
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rowsentry.llm import language_id as L
 from rowsentry.llm import mixing as M
@@ -75,6 +77,20 @@ def test_fingerprints(spark, tmp_path):
     assert got[3].fingerprint == got[40].fingerprint != got[41].fingerprint
 
 
+def test_next_document_of_uneven_ids_in_several_tasks(spark):
+    ids = [*range(2000), 10 ** 15]
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        docs = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string")
+        rows = S.with_next(docs, ["text"]).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    assert {r.doc_id: r.next_text for r in rows} == {i: str(j) for i, j in zip(ids, ids[1:] + ids[:1])}
+    assert max(Counter(r.task for r in rows).values()) < len(ids) * 0.7
+
+
 def test_similar_texts(spark):
     words = [f"word{chr(97 + i)}{chr(97 + j)}" for i in range(20) for j in range(5)]
     text = lambda skip: " ".join(f"the {w}" for i, w in enumerate(words) if i not in skip)
