@@ -29,8 +29,8 @@ MIN_COUNT = 30
 MAX_WORDS = 4
 TOP = 2000
 COVERED = 80          # a phrase goes if a longer one covers this percentage of it
-SHARD_WORDS = 1_000_000
-_BUCKET_KEYS = 1_000_000
+SHARD_WORDS = 300_000
+_BUCKET_KEYS = 500_000
 _BREAKS = bytes.maketrans(b".,;:!?\v\f\r", b"\n" * 9)
 _BREAK = b"."         # stands for all breaks: no word has this character
 _SHARD = "shard string, lang string, words bigint, vocabulary array<string>, starts binary, following binary"
