@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from rowsentry.functions.materialize import Scratch
@@ -13,14 +13,13 @@ _SAMPLES_PER_RANGE = 50
 def range_of(df: DataFrame, order_cols: list[str], ranges: int) -> Column:
     """The number of a row's range in ``order_cols`` order, for about ``ranges`` ranges of similar size.
 
-    The bounds come from a fixed sample of the keys (those with the smallest hashes), so a row's range
-    follows from its values alone, however often and in whatever partitions the rows are computed.
+    The bounds come from a fixed sample of the keys, so a row's range follows from its values alone,
+    however often and in whatever partitions the rows are computed.
     """
-    keys = df.select(*order_cols)
-    sample = keys.orderBy(F.xxhash64(*order_cols), *order_cols).limit(ranges * _SAMPLES_PER_RANGE).orderBy(*order_cols).collect()
-    bounds = [sample[i] for i in range(_SAMPLES_PER_RANGE, len(sample), _SAMPLES_PER_RANGE)]
+    bounds = sample_keys(df, order_cols, ranges * _SAMPLES_PER_RANGE)[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
     if not bounds:
         return F.lit(0)
+    keys = df.select(*order_cols)
     types = {f.name: f.dataType for f in keys.schema.fields}
     known = F.array(*(F.struct(*(F.lit(row[c]).cast(types[c]).alias(c) for c in order_cols)) for row in bounds))
     own = F.struct(*(F.col(c).alias(c) for c in order_cols))
@@ -30,6 +29,18 @@ def range_of(df: DataFrame, order_cols: list[str], ranges: int) -> Column:
         at + step > len(bounds), at).when(F.get(known, at + step - 1) <= own, at + step).otherwise(at))
 
 
+def sample_keys(df: DataFrame, key_cols: list[str], size: int) -> list[Row]:
+    """About ``size`` keys of ``df`` in order: those whose hash lies below a bound that follows from the row count.
+
+    Every partition keeps only its share, so what reaches the driver doesn't grow with the table.
+    """
+    share = size / max(df.count(), 1)
+    keys = df.select(F.struct(*key_cols).alias("key"))
+    if share < 1:
+        keys = keys.where(F.xxhash64("key") < F.lit(int((share - 0.5) * 2 ** 64)))
+    return keys.agg(F.sort_array(F.collect_list("key"))).first()[0]
+
+
 def number_rows(df: DataFrame, order_cols: list[str], id_col: str,
                 offset: int | Column = 0, partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` = offset + 1..n following ``order_cols`` (which must be unique).

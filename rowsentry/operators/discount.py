@@ -20,8 +20,9 @@ def order_sellers(header: DataFrame) -> DataFrame:
 
 def unauthorised_sellers(employee: DataFrame, exempt_title: str = EXEMPT_TITLE) -> DataFrame:
     """Employees with a title that is not the exempt one (NULL titles are never checked)."""
+    until = [c for c in employee.columns if c == "present_until"]
     return (employee.where(F.col("job_title").isNotNull() & ~title_is_exempt(F.col("job_title"), exempt_title))
-            .select(F.col("business_entity_id").alias("sales_person_id")))
+            .select(F.col("business_entity_id").alias("sales_person_id"), *until))
 
 
 def find_violations(lines: DataFrame, header: DataFrame, employee: DataFrame,
@@ -31,11 +32,15 @@ def find_violations(lines: DataFrame, header: DataFrame, employee: DataFrame,
     The discount filter runs first (it reaches the parquet scan), so only the few
     high-discount rows are shuffled into the joins. Unknown orders, orders without
     a seller, unknown sellers and NULL titles drop out of the inner joins and pass.
-    Adds ``sales_person_id``.
+    Adds ``sales_person_id``. If ``employee`` has a column ``present_until``, a seller
+    is unknown to statements from that time on.
     """
     high = lines.where(exceeds(F.col("unit_price_discount"), limit))
-    return (high.join(order_sellers(header), "sales_order_id")
-            .join(unauthorised_sellers(employee, exempt_title), "sales_person_id"))
+    found = (high.join(order_sellers(header), "sales_order_id")
+             .join(unauthorised_sellers(employee, exempt_title), "sales_person_id"))
+    if "present_until" not in found.columns:
+        return found
+    return found.where(F.col("present_until").isNull() | (F.col("stmt_ts") < F.col("present_until"))).drop("present_until")
 
 
 def violation_log(violations: DataFrame) -> DataFrame:

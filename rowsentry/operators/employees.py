@@ -72,6 +72,12 @@ def archive_rows(outcome: DeletionOutcome, employee: DataFrame) -> DataFrame:
                     F.col("stmt_ts").alias("modified_date")))
 
 
+def with_leaving_time(employee: DataFrame, archive: DataFrame) -> DataFrame:
+    """``employee`` with ``present_until``, the time of the statement that removed each of them (NULL: present)."""
+    left = archive.select(F.col("employee_id").alias("business_entity_id"), F.col("modified_date").alias("present_until"))
+    return employee.join(left, "business_entity_id", "left")
+
+
 def completed_audit(outcome: DeletionOutcome) -> DataFrame:
     return outcome.removed.select(
         "stmt_id", F.col("business_entity_id").alias("employee_id"),

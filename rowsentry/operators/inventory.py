@@ -83,6 +83,23 @@ def low_stock(inventory: DataFrame, product: DataFrame) -> DataFrame:
                     "reorder_point", F.lit(LOW_STOCK_MESSAGE).alias("alert_message")))
 
 
+def alert_rows(lines: DataFrame, verdicts: DataFrame, stock: DataFrame, product: DataFrame) -> DataFrame:
+    """All stock alerts: ``kind`` 0 for the lines of statements without enough stock, 1 for low ``stock`` left.
+
+    Low stock is dated by the accepted statement with the largest stmt_id, which left it; without one there is none.
+    """
+    shortages = lines.join(verdicts.where(F.col("error_code") == STOCK_ERROR[0]).select("stmt_id"), "stmt_id", "left_semi").select(
+        F.lit(0).alias("kind"), "stmt_id", "row_no", "product_id", F.lit(STOCK_SHORTAGE_MESSAGE).alias("alert_message"),
+        F.col("stmt_ts").alias("logged_date"))
+    last = (lines.join(verdicts.where("accepted").select("stmt_id"), "stmt_id", "left_semi")
+            .agg(F.max_by("stmt_ts", "stmt_id").alias("logged_date")).where(F.col("logged_date").isNotNull()))
+    low = low_stock(stock, product).crossJoin(F.broadcast(last)).withColumn("kind", F.lit(1))  # one-row side
+    return shortages.unionByName(low, allowMissingColumns=True)
+
+
+ALERT_ORDER = ["kind", "stmt_id", "row_no", "product_id", "location_id"]
+
+
 def replay_stock(demand: DataFrame, floor: DataFrame, order_cols: list[str] | None = None,
                  chunks: int = 4096, run_lines: int = 100_000) -> DataFrame:
     """Judge statements in order against a running stock; returns stmt_id, accepted.

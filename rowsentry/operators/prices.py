@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -132,6 +133,24 @@ def price_at(lines: DataFrame, versions: DataFrame) -> DataFrame:
             .select(keyed["*"], spans.list_price.alias("list_price_at_sale")).drop("month"))
 
 
+def undo_changes(changes: DataFrame, actor: str, since: dt.datetime) -> DataFrame:
+    """Each product's latest list-price rows, as far back as all are by ``actor`` and not before ``since``.
+
+    One row per product with such rows: current_price, restored_price (before the first of them) and
+    undone_changes. Two aggregations find them: the last row that ends the series, and what follows it.
+    """
+    place = F.struct("stmt_id", "row_no")
+    rows = assigning(changes, "list_price").select("product_id", place.alias("at"), "old_list_price", "new_list_price", (
+        (F.col("actor") == actor) & (F.col("stmt_ts") >= F.lit(since).cast("timestamp_ntz"))).alias("mine"))
+    ended = rows.where(~F.col("mine")).groupBy("product_id").agg(F.max("at").alias("ended"))
+    series = (rows.where("mine").join(ended, "product_id", "left").where(F.col("ended").isNull() | (F.col("at") > F.col("ended")))
+              .groupBy("product_id").agg(F.max(F.struct("at", F.col("new_list_price").alias("price"))).alias("last"),
+                                         F.min(F.struct("at", F.col("old_list_price").alias("price"))).alias("first"),
+                                         F.count(F.lit(1)).alias("undone_changes")))
+    return series.select("product_id", F.col("last.price").alias("current_price"), F.col("first.price").alias("restored_price"),
+                         "undone_changes").where(~F.col("current_price").eqNullSafe(F.col("restored_price")))
+
+
 # Merge state: per product, the last assignment of each column as (stmt_id, row_no, value).
 MERGE_STATE = T.StructType([
     T.StructField("product_id", T.LongType()),

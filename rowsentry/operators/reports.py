@@ -20,6 +20,13 @@ def newest_first(log: DataFrame, ts_col: str, id_col: str, position_col: str = "
             .drop("_neg_ts", "_neg_id").orderBy(position_col))
 
 
+def newest_of_all(entries: DataFrame) -> DataFrame:
+    """Entries of several logs with ``position`` 1..n: newest first, then by name of the log, then larger ids first."""
+    keyed = (entries.withColumn("_neg_ts", -F.unix_micros(F.col("logged_at").cast("timestamp")))
+             .withColumn("_neg_id", -F.col("entry_id")))
+    return number_rows(keyed, ["_neg_ts", "log", "_neg_id"], "position").drop("_neg_ts", "_neg_id")
+
+
 def latest(log: DataFrame, ts_col: str, id_col: str, n: int) -> DataFrame:
     """The n newest rows of a log (ties by larger id): a top-k, planned as TakeOrderedAndProject."""
     return log.orderBy(F.desc(ts_col), F.desc(id_col)).limit(n)

@@ -20,6 +20,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowsentry.functions.ids import range_of
+from rowsentry.functions.materialize import Scratch
+from rowsentry.functions.scan import running_sums_before
+
 FEATURES = ["kept_share", "actor_rate"]
 SMOOTHING = 10.0  # pseudo-count pulling a rare actor's or product's rate to the overall rate
 
@@ -66,10 +70,33 @@ def train(decisions: DataFrame) -> OutcomeModel:
     return OutcomeModel(pipeline, actor_rates, product_rates, prior)
 
 
+def approval_chance(model: OutcomeModel, drops: DataFrame) -> DataFrame:
+    """``drops`` with ``p_approved``."""
+    rows = _featurize(drops, model.actor_rates, model.product_rates, model.prior)
+    scored = model.pipeline.transform(rows)
+    return scored.select(*drops.columns, vector_to_array(F.col("probability")).getItem(1).alias("p_approved"))
+
+
 def score(model: OutcomeModel, queue: DataFrame) -> DataFrame:
     """p_approved and predicted for each queued drop (stmt_id, product_id)."""
-    rows = _featurize(queue, model.actor_rates, model.product_rates, model.prior)
-    scored = model.pipeline.transform(rows)
-    p = vector_to_array(F.col("probability")).getItem(1)
-    return scored.select("stmt_id", "product_id", p.alias("p_approved"),
-                         F.when(p >= 0.5, F.lit("Approved")).otherwise(F.lit("Rejected")).alias("predicted"))
+    return approval_chance(model, queue).select(
+        "stmt_id", "product_id", "p_approved",
+        F.when(F.col("p_approved") >= 0.5, F.lit("Approved")).otherwise(F.lit("Rejected")).alias("predicted"))
+
+
+def roc_area(scored: DataFrame, score_col: str, positive_col: str) -> DataFrame:
+    """One row (rows, positives, auc): the share of pairs of a positive and a negative row in which the positive scores higher.
+
+    Equal scores count one half, exactly. Rows are counted by score first, and the negatives below each score
+    come from running sums over ranges of scores, so no task sees all rows. ``auc`` is NULL without a pair.
+    """
+    counted = Scratch(scored.sparkSession, "roc").write(scored.groupBy(F.col(score_col).alias("score")).agg(
+        F.count_if(F.col(positive_col)).alias("pos"), F.count_if(~F.col(positive_col)).alias("neg")), "by-score")
+    ranges = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = counted.withColumn("_range", range_of(counted, ["score"], ranges))
+    below = running_sums_before(placed, [], "_range", ["score"], {"below": F.col("neg")})
+    wide = "decimal(38,0)"
+    won = F.sum(F.col("pos").cast(wide) * (2 * F.col("below") + F.col("neg")))  # twice the pairs won
+    pairs = 2 * F.sum("pos").cast("double") * F.sum("neg")
+    return below.agg(F.coalesce(F.sum(F.col("pos") + F.col("neg")), F.lit(0)).alias("rows"), F.coalesce(F.sum("pos"), F.lit(0)).alias("positives"),
+                     F.when(pairs > 0, won.cast("double") / pairs).alias("auc"))

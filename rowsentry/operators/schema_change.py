@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from rowsentry import schemas
 from rowsentry.functions.xml_events import alter_table_event
+from rowsentry.sources.tables import record_added_column
 
 
 class ColumnExists(ValueError):
@@ -27,13 +28,14 @@ def alter_table_add_column(spark: SparkSession, table_dir: str, table_name: str,
                            actor: str, as_of: dt.datetime, event_id: int) -> tuple[DataFrame, DataFrame]:
     """Add a nullable column to a parquet table folder without rewriting its data.
 
-    One empty parquet file carrying the extended schema is added to the folder;
-    readers merge the file schemas, so existing rows read NULL in the new column.
+    One empty parquet file carrying the extended schema is added to the folder, and the column is
+    recorded beside it; existing rows read NULL in the new column.
     Returns the table as now read, and the ALTER_TABLE event (a ``ddl_event`` row).
     """
     current = spark.read.option("mergeSchema", "true").parquet(table_dir)
     extended = add_nullable_column(current, name, type_name)
     extended.limit(0).coalesce(1).write.mode("append").parquet(table_dir)
+    record_added_column(spark, table_dir, name, type_name)
     table = spark.read.option("mergeSchema", "true").parquet(table_dir)
     command = f"ALTER TABLE {table_name} ADD {name} {type_name.upper()} NULL"
     event = spark.createDataFrame(

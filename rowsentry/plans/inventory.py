@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from rowsentry.functions.ids import number_rows
 from rowsentry.functions.materialize import Scratch
-from rowsentry.functions.rules import STOCK_ERROR, STOCK_SHORTAGE_MESSAGE
 from rowsentry.operators import discount as disc
 from rowsentry.operators import inventory as ops
 from rowsentry.operators.gate import first_rejection, split_by_verdict
@@ -219,14 +218,7 @@ def inventory_alert_log(spark: SparkSession, base_dir: str) -> DataFrame:
     verdicts = Scratch(spark, "alert-log").write(sales_replay(t), "verdicts")
     lines = insert_lines(t, RULE_COLUMNS)
     accepted, _ = split_by_verdict(lines, verdicts)
-    short = verdicts.where(F.col("error_code") == STOCK_ERROR[0]).select("stmt_id")
-    shortages = lines.join(short, "stmt_id", "left_semi").select(
-        F.lit(0).alias("kind"), "stmt_id", "row_no", "product_id", F.lit(STOCK_SHORTAGE_MESSAGE).alias("alert_message"),
-        F.col("stmt_ts").alias("logged_date"))
-    # one row: when the statement ran that left this stock; none if no statement was accepted
-    last = accepted.agg(F.max_by("stmt_ts", "stmt_id").alias("logged_date")).where(F.col("logged_date").isNotNull())
-    low = ops.low_stock(ops.deduct(t.inventory(), accepted), t.product).crossJoin(F.broadcast(last)).withColumn("kind", F.lit(1))
-    rows = shortages.unionByName(low, allowMissingColumns=True)
-    return number_rows(rows, ["kind", "stmt_id", "row_no", "product_id", "location_id"], "alert_id").select(
+    rows = ops.alert_rows(lines, verdicts, ops.deduct(t.inventory(), accepted), t.product)
+    return number_rows(rows, ops.ALERT_ORDER, "alert_id").select(
         "alert_id", "stmt_id", "row_no", "product_id", F.col("location_id").cast("bigint"),
         F.col("current_quantity").cast("int"), F.col("reorder_point").cast("int"), "alert_message", "logged_date")

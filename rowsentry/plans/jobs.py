@@ -41,7 +41,7 @@ def read_feed_strict(spark: SparkSession, tables_dir: str, name: str) -> DataFra
     return drop_copies(df, keys)
 
 
-def _base(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def base_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_declared(spark, table_path(tables_dir, name), schemas.TABLES[name], name)
 
 
@@ -81,16 +81,16 @@ def price_audit_job(spark: SparkSession, tables_dir: str, store_root: str | None
     """Audit log, review queue and product table from the product change feed."""
     store = open_store(spark, store_root, "price-audit")
     changes = read_feed_strict(spark, tables_dir, "product_change")
-    run_price_audit(store, changes, _base(spark, tables_dir, "product"), batch_id)
+    run_price_audit(store, changes, base_table(spark, tables_dir, "product"), batch_id)
     return store.read("product_price_audit")
 
 
 # ---- employees ------------------------------------------------------------------------------
 def run_employee_delete(store: LogStore, requests: DataFrame, employee_base: DataFrame, history: DataFrame,
-                        batch_id: int) -> DataFrame:
+                        batch_id: int, verdict_log: str = "statement_verdicts") -> DataFrame:
     """One batch of deletion requests against the employee table left by earlier batches."""
     spark = requests.sparkSession
-    requests = _unjudged(store, requests, batch_id)
+    requests = _unjudged(store, requests, batch_id, verdict_log)
     employee = store.latest_snapshot("employee", schemas.EMPLOYEE, before=batch_id) or employee_base
     resolved = emp.resolve_deletions(requests, employee, history)
     scratch = Scratch(spark, "employee-delete")
@@ -101,7 +101,7 @@ def run_employee_delete(store: LogStore, requests: DataFrame, employee_base: Dat
     store.append("termination_audit", emp.prevented_audit(out).unionByName(emp.completed_audit(out)), batch_id)
     store.append("employee_archive", emp.archive_rows(out, employee), batch_id)
     store.write_snapshot("employee", emp.remaining_employees(out, employee), batch_id)
-    store.append("statement_verdicts", verdicts, batch_id)
+    store.append(verdict_log, verdicts, batch_id)
     return verdicts
 
 
@@ -110,15 +110,16 @@ def employee_delete_job(spark: SparkSession, tables_dir: str, store_root: str |
     """Judge deletion statements, archive and audit, and write the new employee table."""
     store = open_store(spark, store_root, "employee-delete")
     run_employee_delete(store, read_feed_strict(spark, tables_dir, "employee_delete_request"),
-                        _base(spark, tables_dir, "employee"),
-                        _base(spark, tables_dir, "employee_department_history"), batch_id)
+                        base_table(spark, tables_dir, "employee"),
+                        base_table(spark, tables_dir, "employee_department_history"), batch_id)
     return store.read("statement_verdicts").select(*VERDICT_COLUMNS)
 
 
 # ---- purchase orders ----------------------------------------------------------------------
-def run_purchase_orders(store: LogStore, orders: DataFrame, batch_id: int) -> DataFrame:
+def run_purchase_orders(store: LogStore, orders: DataFrame, batch_id: int,
+                        verdict_log: str = "statement_verdicts") -> DataFrame:
     """One batch of purchase order statements: verdicts, error log and stored orders."""
-    orders = _unjudged(store, orders, batch_id)
+    orders = _unjudged(store, orders, batch_id, verdict_log)
     scratch = Scratch(orders.sparkSession, "purchase-orders")
     verdicts = scratch.write(_verdicts_with_time(po.order_gate(orders), orders), f"verdicts-{batch_id}")
     errors = po.bad_rows(orders).select("stmt_id", "row_no", "purchase_order_id", "error_message",
@@ -127,7 +128,7 @@ def run_purchase_orders(store: LogStore, orders: DataFrame, batch_id: int) -> Da
     accepted, _ = split_by_verdict(orders, verdicts)
     stored = accepted.select("stmt_id", "row_no", *po.STORED_COLUMNS, F.col("stmt_ts").alias("modified_date"))
     store.append("purchase_order_header", stored, batch_id)
-    store.append("statement_verdicts", verdicts, batch_id)
+    store.append(verdict_log, verdicts, batch_id)
     return verdicts
 
 
@@ -212,26 +213,14 @@ def run_sales_inserts(store: LogStore, lines: DataFrame, header: DataFrame, empl
     verdicts = scratch.write(
         _verdicts_with_time(replay_inserts(lines, header, employee, inventory, order_cols), lines),
         f"verdicts-{batch_id}")
-    as_of = lines.agg(F.max("stmt_ts").alias("as_of"))
     if log_violations:
         store.append("discount_violation_log", _violation_rows(lines, header, employee), batch_id)
     accepted, _ = split_by_verdict(lines, verdicts)
     deducted = inv.deduct(inventory, accepted)
     new_inventory = (inventory.drop("quantity").join(deducted, ["product_id", "location_id"])
                      .select(*schemas.PRODUCT_INVENTORY.fieldNames()))
-    shortages = (lines.join(verdicts.where(F.col("error_code") == inv.STOCK_ERROR[0]).select("stmt_id"),
-                            "stmt_id", "left_semi")
-                 .select("stmt_id", "row_no", "product_id", F.lit(None).cast("bigint").alias("location_id"),
-                         F.lit(None).cast("int").alias("current_quantity"),
-                         F.lit(None).cast("int").alias("reorder_point"),
-                         F.lit(inv.STOCK_SHORTAGE_MESSAGE).alias("alert_message"),
-                         F.col("stmt_ts").alias("logged_date"), F.lit(0).alias("_kind")))
-    low = (inv.low_stock(deducted, product).crossJoin(F.broadcast(as_of))  # one-row side
-           .select(F.lit(None).cast("bigint").alias("stmt_id"), F.lit(None).cast("int").alias("row_no"),
-                   "product_id", "location_id", "current_quantity", "reorder_point", "alert_message",
-                   F.col("as_of").alias("logged_date"), F.lit(1).alias("_kind")))
-    store.append("inventory_alert_log", shortages.unionByName(low), batch_id,
-                 order_cols=["_kind", "stmt_id", "row_no", "product_id", "location_id"])
+    store.append("inventory_alert_log", inv.alert_rows(lines, verdicts, deducted, product), batch_id,
+                 order_cols=inv.ALERT_ORDER)
     # Accepted lines are appended (ids after the stored table's largest id); the
     # stored table itself is never rewritten: current lines = stored_lines(store, base).
     top = stored_base.agg(F.max("sales_order_detail_id")).first()[0] or 0
@@ -254,10 +243,10 @@ def sales_line_insert_job(spark: SparkSession, tables_dir: str, store_root: str
     """Discount and stock rules per insert statement, then store lines, deduct stock and log."""
     store = open_store(spark, store_root, "sales-insert")
     feed = read_feed_strict(spark, tables_dir, "sales_line_change")
-    run_sales_inserts(store, feed.where(F.col("op") == "I"), _base(spark, tables_dir, "sales_order_header"),
-                      _base(spark, tables_dir, "employee"),
-                      _base(spark, tables_dir, "product_inventory").dropDuplicates(["product_id", "location_id"]),
-                      _base(spark, tables_dir, "product"), _base(spark, tables_dir, "sales_order_detail"),
+    run_sales_inserts(store, feed.where(F.col("op") == "I"), base_table(spark, tables_dir, "sales_order_header"),
+                      base_table(spark, tables_dir, "employee"),
+                      base_table(spark, tables_dir, "product_inventory").dropDuplicates(["product_id", "location_id"]),
+                      base_table(spark, tables_dir, "product"), base_table(spark, tables_dir, "sales_order_detail"),
                       batch_id)
     return store.read("statement_verdicts").select(*VERDICT_COLUMNS)
 
@@ -285,27 +274,32 @@ def run_sales_updates(store: LogStore, updates: DataFrame, header: DataFrame, em
 
 
 def run_sales_lines(store: LogStore, lines: DataFrame, header: DataFrame, employee: DataFrame,
-                    inventory_base: DataFrame, product: DataFrame, stored_base: DataFrame, batch_id: int) -> None:
-    """One batch with inserts and updates in arrival order; the violations of both are logged together."""
+                    inventory_base: DataFrame, product: DataFrame, stored_base: DataFrame, batch_id: int,
+                    order_cols: list[str] | None = None) -> None:
+    """One batch with inserts and updates, in arrival order by default; the violations of both are logged together."""
     inserts, updates = lines.where(F.col("op") == "I"), lines.where(F.col("op") == "U")
     new = _unjudged(store, inserts, batch_id).unionByName(_unjudged(store, updates, batch_id, "update_verdicts"))
     store.append("discount_violation_log", _violation_rows(new, header, employee), batch_id)
     run_sales_inserts(store, inserts, header, employee, inventory_base, product, stored_base, batch_id,
-                      order_cols=["received_at", "stmt_id"], log_violations=False)
+                      order_cols=order_cols or ["received_at", "stmt_id"], log_violations=False)
     run_sales_updates(store, updates, header, employee, batch_id, log_violations=False)
 
 
+def write_current_lines(store: LogStore, base: DataFrame, batch_id: int) -> None:
+    """The stored lines after all batches: lines added, and accepted after-images applied."""
+    current = apply_updates(stored_lines(store, base), store.read("sales_line_update_log"))
+    store.write_snapshot("sales_order_detail_current", current, batch_id)
+
+
 def sales_line_update_job(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                           batch_id: int = 1) -> DataFrame:
     """Discount rule on update after-images, then apply accepted updates to the stored lines."""
     store = open_store(spark, store_root, "sales-update")
     feed = read_feed_strict(spark, tables_dir, "sales_line_change")
-    header = _base(spark, tables_dir, "sales_order_header")
-    employee = _base(spark, tables_dir, "employee")
+    header = base_table(spark, tables_dir, "sales_order_header")
+    employee = base_table(spark, tables_dir, "employee")
     run_sales_updates(store, feed.where(F.col("op") == "U"), header, employee, batch_id)
-    base = stored_lines(store, _base(spark, tables_dir, "sales_order_detail"))
-    current = apply_updates(base, store.read("sales_line_update_log"))
-    store.write_snapshot("sales_order_detail_current", current, batch_id)
+    write_current_lines(store, base_table(spark, tables_dir, "sales_order_detail"), batch_id)
     return store.read("update_verdicts").select(*VERDICT_COLUMNS)
 
 

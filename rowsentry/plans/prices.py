@@ -150,6 +150,19 @@ def price_change_quantiles(spark: SparkSession, base_dir: str,
     return quantile_rows(rel, "r", qs)
 
 
+def price_review_outcome_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well the review outcome model ranks a fifth of the decisions after learning from the others."""
+    from rowsentry.operators import review_model
+    decisions = Tables(spark, base_dir).price_review_decision
+    held_out = F.col("queue_ref") % 5 == 0
+    training, rest = decisions.where(~held_out), decisions.where(held_out).withColumn("approved", F.coalesce(F.col("decision") == "Approved", F.lit(False)))
+    rows = training.count()
+    scored = review_model.approval_chance(review_model.train(training), rest) if rows else rest.withColumn("p_approved", F.lit(0.0))
+    return review_model.roc_area(scored, "p_approved", "approved").select(
+        F.lit(rows).cast("bigint").alias("training_rows"), F.col("rows").alias("held_out_rows"), F.col("positives").alias("held_out_approved"),
+        F.when(F.lit(rows > 0), F.col("auc")).alias("auc"))
+
+
 def price_review_outcome_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approval probability for every queued price drop, learnt from past review decisions."""
     from rowsentry.operators import review_model

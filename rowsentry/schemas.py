@@ -198,3 +198,5 @@ LOGS: dict[str, dict] = {
                           "stmt_ts timestamp_ntz"),
         "id": None, "not_null": ["stmt_id"], "lengths": {}, "defaults": {}, "order": ["stmt_id"]},
 }
+# A store that takes in several feeds keeps the verdicts of each apart: their statement ids are their own.
+LOGS["purchase_order_verdicts"] = LOGS["employee_delete_verdicts"] = LOGS["statement_verdicts"]

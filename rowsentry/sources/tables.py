@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from rowsentry import schemas
 
 _FOOTERS_AT_ONCE = 16
+ADDED = "_added_columns"  # beside a table's files; Spark skips names with an underscore
 
 
 class SchemaMismatch(ValueError):
@@ -27,22 +28,42 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
-def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None:
-    """Refuse, rather than coerce, data whose columns or types differ from the declaration."""
-    if _shape(found) != _shape(declared):
-        raise SchemaMismatch(
-            f"{what}: columns/types {_shape(found)} differ from the declared {_shape(declared)}")
+def added_columns(spark: SparkSession, path: str) -> list[T.StructField]:
+    """The nullable columns that a table gained after its schema was declared, oldest first."""
+    record = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{ADDED}")
+    if not record.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(record):
+        return []
+    rows = spark.read.schema("place int, name string, type string").json(f"{path}/{ADDED}").orderBy("place").collect()
+    return [field for r in rows for field in T.StructType.fromDDL(f"`{r['name']}` {r['type']}").fields]
+
+
+def record_added_column(spark: SparkSession, path: str, name: str, type_name: str) -> None:
+    """Note that a table has a new column, so that files with and without it are accepted from now on."""
+    place = len(added_columns(spark, path))
+    spark.createDataFrame([(place, name, type_name)], "place int, name string, type string").coalesce(1).write.mode("append").json(f"{path}/{ADDED}")
+
+
+def check_schema(found: T.StructType, declared: T.StructType, what: str, added: list[T.StructField] = ()) -> None:
+    """Refuse, rather than coerce, data whose columns or types differ from the declaration.
+
+    A file may lack the newest of the ``added`` columns: it was written before they were.
+    """
+    known = _shape(T.StructType([*declared.fields, *added]))
+    if not len(declared) <= len(found) <= len(known) or _shape(found) != known[:len(found)]:
+        raise SchemaMismatch(f"{what}: columns/types {_shape(found)} differ from the declared {known}")
 
 
 def read_declared(spark: SparkSession, path: str, declared: T.StructType, what: str) -> DataFrame:
     """Read arriving parquet files, refusing them all if one differs from ``declared``.
 
     Every file's own footer is compared: a merged schema would hide a missing column or a narrower decimal.
+    Columns that the table gained later are read as well, and are NULL in files from before.
     """
-    rows = spark.read.schema(declared).parquet(path)
+    added = added_columns(spark, path)
+    rows = spark.read.schema(T.StructType([*declared.fields, *added])).parquet(path)
 
     def check(file: str) -> None:
-        check_schema(spark.read.parquet(unquote(file)).schema, declared, f"{what} ({file})")
+        check_schema(spark.read.parquet(unquote(file)).schema, declared, f"{what} ({file})", added)
 
     with ThreadPool(_FOOTERS_AT_ONCE) as pool:
         pool.map(check, rows.inputFiles())
@@ -55,8 +76,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     The files passed the intake, so one footer is compared here rather than all of them.
     """
     path, declared = table_path(base_dir, name), schemas.TABLES[name]
-    check_schema(spark.read.parquet(path).schema, declared, name)
-    return spark.read.schema(declared).parquet(path)
+    added = added_columns(spark, path)
+    check_schema(spark.read.parquet(path).schema, declared, name, added)
+    return spark.read.schema(T.StructType([*declared.fields, *added])).parquet(path)
 
 
 def drop_copies(df: DataFrame, keys: list[str]) -> DataFrame:
