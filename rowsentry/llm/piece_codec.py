@@ -23,8 +23,10 @@ from rowsentry.llm.common import read_corpus
 MARK = "▁"
 MODEL = "piece_bpe_32k.model"
 UNKNOWN_PENALTY = 10.0  # below the lowest score of any piece
+_TEXTS = 250  # texts encoded at a time
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-_KNOWN = 500_000  # distinct words a task remembers before it starts anew
+_KNOWN_MB = 48  # what a task's remembered words may take before it starts anew
+_WORD_BYTES = 250  # for a word of a few characters with its entries
 
 
 def _flat(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -123,6 +125,7 @@ class Codec:
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.remembered = 0
         self.tokens, self.first, self.count = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def segment(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -195,12 +198,13 @@ class Codec:
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all texts, one text after another, and how many each has."""
         split = [_WORD.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        if len(self.known) > _KNOWN:
+        if self.remembered > _KNOWN_MB << 20:
             self.forget()
         new = list({w for words in split for w in words if w not in self.known})
         if new:
             tokens, count = self.segment(new)
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            self.remembered += sum(map(len, new)) * 4 + _WORD_BYTES * len(new)
             self.first = np.r_[self.first, len(self.tokens) + np.cumsum(count) - count]
             self.tokens, self.count = np.r_[self.tokens, tokens], np.r_[self.count, count]
         known = self.known
@@ -254,7 +258,27 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
 
 
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """(doc_id, tokens, n_tokens, exact) of ``docs``; ``exact`` tells whether decoding gives the text back."""
-    codec = Codec(Pieces.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL)))
-    return decode(encode(docs, codec), codec).select(
-        "doc_id", "tokens", F.size("tokens").alias("n_tokens"), F.col("text").eqNullSafe(F.col("decoded")).alias("exact"))
+    """(doc_id, tokens, n_tokens, exact) of ``docs``; ``exact`` tells whether decoding gives the text back.
+
+    A task encodes and decodes a text in one go, so it needs one codec and hands no text on. A null text has
+    null tokens and is exact.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(
+        Codec(Pieces.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL))))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = shared.value
+        for batch in batches:
+            for row in range(0, batch.num_rows, _TEXTS):
+                part = batch.slice(row, _TEXTS)
+                texts = part.column(1).to_pylist()
+                tokens, count = codec.encode(texts)
+                ends = np.r_[0, np.cumsum(count)].astype(np.int32)
+                null = np.array([t is None for t in texts])
+                exact = [t is None or codec.decode(tokens[a:b]) == t for t, a, b in zip(texts, ends, ends[1:])]
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens, pa.int32()), mask=pa.array(null))
+                yield pa.RecordBatch.from_arrays([part.column(0), lists, pa.array(count.astype(np.int32), mask=null), pa.array(exact)],
+                                                 names=["doc_id", "tokens", "n_tokens", "exact"])
+
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        run, "doc_id bigint, tokens array<int>, n_tokens int, exact boolean")

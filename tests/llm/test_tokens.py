@@ -1,7 +1,9 @@
 """Tokens: segmentation against the sentencepiece library, and token counts by section."""
 
+import math
 import os
 import random
+import struct
 
 import numpy as np
 
@@ -14,8 +16,15 @@ TEXTS = ["Hello world", "", " leading and  double   blanks ", "tab\there\nnew li
          "the internationalization of unbelievable things", "         nine", " ", "\n\n", "x▁y"]
 
 
+def log_score(rank):
+    return -math.log(2 - rank)
+
+
 def as_unigram(path):
-    """The model file with its type set to unigram: the library then segments by the best score."""
+    """The model file as a unigram model with scores like log probabilities, which the library adds up safely.
+
+    The scores given are ranks of merges. They reach -32,000, where single precision loses small differences.
+    """
     data, at, out = open(path, "rb").read(), 0, b""
 
     def number(at):
@@ -32,6 +41,10 @@ def as_unigram(path):
         part = data[at:at + size]
         if tag >> 3 == 2:
             part = part.replace(b"\x18\x02", b"\x18\x01", 1)
+        if tag >> 3 == 1:  # a piece: a byte, the length of its text, the text, a byte, its score
+            at_score = 3 + part[1]
+            rank, = struct.unpack("<f", part[at_score:at_score + 4])
+            part = part[:at_score] + struct.pack("<f", log_score(rank)) + part[at_score + 4:]
         out += data[begin:at] + part
         at += size
     return out
@@ -42,17 +55,17 @@ def test_same_as_the_library(spark):
     path = os.path.join(TOKENIZERS, P.MODEL)
     library = sentencepiece.SentencePieceProcessor(model_proto=as_unigram(path))
     vocabulary = P.Pieces.read(path)
+    vocabulary.scores = np.array([log_score(float(s)) for s in vocabulary.scores], np.float32)
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet")).select("text")
     texts = [t for t in TEXTS[:-1] if t] + [r.text[:600] for r in docs.collect()]
     tokens, count = P.Codec(vocabulary).encode(texts)
     got = np.split(tokens, np.cumsum(count)[:-1])
-    equal, score = 0, lambda ids: sum(float(vocabulary.scores[i]) for i in ids)
+    def score(ids):
+        return sum(float(vocabulary.scores[i]) for i in ids)
     for text, ids in zip(texts, got):
-        want = library.nbest_encode_as_ids(text, 1)[0]
-        equal += score(ids) == score(want)
-        # the library adds up in single precision, so it may end a little below the best
-        assert list(ids) == want or score(ids) >= score(want), text[:80]
-    assert equal > 0.9 * len(texts)
+        want = library.encode_as_ids(text)
+        # ties may be settled in other ways
+        assert list(ids) == want or abs(score(ids) - score(want)) < 1e-3, text[:80]
 
 
 def test_best_of_all_segmentations():
