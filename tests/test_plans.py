@@ -6,7 +6,9 @@ import contextlib
 import io
 
 from table_helpers import sf_dir
+from rowsentry.operators.discount import find_violations
 from rowsentry.plans import discount, employees, inventory
+from rowsentry.plans.common import Tables
 
 
 def plan_text(df) -> str:
@@ -17,7 +19,8 @@ def plan_text(df) -> str:
 
 
 def test_discount_filter_reaches_the_scan_and_columns_are_pruned(spark):
-    text = plan_text(discount.discount_violation_log(spark, sf_dir("sf0.01")))
+    t = Tables(spark, sf_dir("sf0.01"))
+    text = plan_text(find_violations(discount._high_lines(t), t.sales_order_header, t.employee))
     assert "GreaterThan(unit_price_discount,0.3000)" in text
     scans = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert scans and all("rowguid" not in s for s in scans)
