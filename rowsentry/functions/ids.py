@@ -29,16 +29,18 @@ def range_of(df: DataFrame, order_cols: list[str], ranges: int) -> Column:
         at + step > len(bounds), at).when(F.get(known, at + step - 1) <= own, at + step).otherwise(at))
 
 
-def sample_keys(df: DataFrame, key_cols: list[str], size: int) -> list[Row]:
-    """About ``size`` keys of ``df`` in order: those whose hash lies below a bound that follows from the row count.
+def hash_sample(df: DataFrame, key_cols: list[str], size: int) -> DataFrame:
+    """About ``size`` rows of ``df``: those whose key has a hash below a bound that follows from the row count.
 
-    Every partition keeps only its share, so what reaches the driver doesn't grow with the table.
+    Every partition keeps only its share, so the sample doesn't grow with the table or its partitions.
     """
     share = size / max(df.count(), 1)
-    keys = df.select(F.struct(*key_cols).alias("key"))
-    if share < 1:
-        keys = keys.where(F.xxhash64("key") < F.lit(int((share - 0.5) * 2 ** 64)))
-    return keys.agg(F.sort_array(F.collect_list("key"))).first()[0]
+    return df if share >= 1 else df.where(F.xxhash64(*key_cols) < F.lit(int((share - 0.5) * 2 ** 64)))
+
+
+def sample_keys(df: DataFrame, key_cols: list[str], size: int) -> list[Row]:
+    """The keys of a ``hash_sample``, in order."""
+    return hash_sample(df, key_cols, size).agg(F.sort_array(F.collect_list(F.struct(*key_cols)))).first()[0]
 
 
 def number_rows(df: DataFrame, order_cols: list[str], id_col: str,

@@ -75,6 +75,20 @@ def missing_stock(inventory: DataFrame, demand: DataFrame, chunks: int = 1024) -
                     (F.col("needed") - F.col("quantity")).alias("missing")))
 
 
+def ledger(inventory: DataFrame, accepted: DataFrame, product: DataFrame, chunks: int = 1024) -> DataFrame:
+    """Every movement of accepted statements at each location of their products, with the stock before and after it."""
+    moves = accepted.groupBy("stmt_id", "product_id").agg(F.sum(F.col("order_qty").cast("long")).alias("moved"), F.min("stmt_ts").alias("moved_at"))
+    keyed = Scratch(moves.sparkSession, "ledger").write(moves, "moves")
+    running = running_sums_before(keyed.withColumn("_chunk", order_chunks(keyed, "stmt_id", chunks)), ["product_id"], "_chunk", ["stmt_id"],
+                                  {"used": F.col("moved")})
+    before = F.col("quantity") - F.col("used")
+    after = before - F.col("moved")
+    return (running.join(inventory.select("product_id", "location_id", "quantity"), "product_id")
+            .join(product.select("product_id", "reorder_point"), "product_id", "left")
+            .select("stmt_id", "product_id", "location_id", "moved_at", before.cast("int").alias("quantity_before"),
+                    after.cast("int").alias("quantity_after"), F.coalesce(after < F.col("reorder_point"), F.lit(False)).alias("below_reorder_point")))
+
+
 def low_stock(inventory: DataFrame, product: DataFrame) -> DataFrame:
     """Locations below their product's reorder point (equal is not low), over the whole inventory."""
     rp = product.where(F.col("reorder_point").isNotNull()).select("product_id", "reorder_point")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
@@ -54,24 +54,21 @@ def review_queue(changes: DataFrame, ratio: Decimal = PRICE_DROP_RATIO, id_offse
         "review_status")
 
 
-def price_versions(product: DataFrame, changes: DataFrame, chunks: int = 1024) -> DataFrame:
-    """Intervals during which each list price was in force.
-
-    Version 1 is the stored price (valid_from NULL); a list-price row whose new image
-    differs NULL-safely from the price before it opens the next version.
+def with_price_before(product: DataFrame, changes: DataFrame, chunks: int = 1024) -> DataFrame:
+    """Stored prices and list-price rows (``price``, ``old_price``) with ``_prev``, the price before each in a struct.
 
     A product may hold a large share of all changes, so no window runs over a whole
     product: rows are cut into chunks of the stmt_id order, windows run per
-    (product, chunk), and each chunk learns the last price and the next opening time
-    of its neighbours from a table with one row per (product, chunk).
+    (product, chunk), and each chunk learns the last price of its neighbour from a
+    table with one row per (product, chunk).
     """
     start = product.select("product_id", F.lit(None).cast("bigint").alias("stmt_id"),
                            F.lit(None).cast("int").alias("row_no"),
                            F.lit(None).cast("timestamp_ntz").alias("stmt_ts"),
-                           F.col("list_price").alias("price"))
+                           F.col("list_price").alias("price"), F.lit(None).cast("decimal(19,4)").alias("old_price"))
     rows = (assigning(changes, "list_price")
             .join(product.select("product_id"), "product_id", "left_semi")
-            .select("product_id", "stmt_id", "row_no", "stmt_ts", F.col("new_list_price").alias("price")))
+            .select("product_id", "stmt_id", "row_no", "stmt_ts", F.col("new_list_price").alias("price"), F.col("old_list_price").alias("old_price")))
     chunk = F.when(F.col("stmt_id").isNull(), F.lit(-1)).otherwise(order_chunks(rows, "stmt_id", chunks))
     order = [F.col("stmt_id").asc_nulls_first(), F.col("row_no").asc_nulls_first()]
     seq = start.unionByName(rows).withColumn("_chunk", chunk).withColumn(
@@ -79,20 +76,48 @@ def price_versions(product: DataFrame, changes: DataFrame, chunks: int = 1024) -
     in_chunk = Window.partitionBy("product_id", "_chunk").orderBy(*order)
     per_product = Window.partitionBy("product_id").orderBy("_chunk")
 
-    # 1. the price before each row: inside its chunk, else the last price of the previous chunk
+    # inside its chunk, else the last price of the previous chunk
     last_of_chunk = (seq.groupBy("product_id", "_chunk")
                      .agg(F.max(F.struct("_ord", F.struct("price").alias("p"))).alias("_last"))
                      .select("product_id", "_chunk", F.lag("_last.p").over(per_product).alias("_before")))
-    marked = (seq.withColumn("_prev", F.lag(F.struct("price")).over(in_chunk))
-              .join(last_of_chunk, ["product_id", "_chunk"])
-              .withColumn("_prev", F.coalesce(F.col("_prev"), F.col("_before"))))
+    return (seq.withColumn("_prev", F.lag(F.struct("price")).over(in_chunk))
+            .join(last_of_chunk, ["product_id", "_chunk"])
+            .withColumn("_prev", F.coalesce(F.col("_prev"), F.col("_before"))))
+
+
+def price_gaps(product: DataFrame, changes: DataFrame) -> DataFrame:
+    """List-price changes that the audit log can't show.
+
+    'Outside': a row's old price isn't what the row before it left, so something else changed it.
+    'Unlogged': the row changed the price to or from NULL. A row may be both.
+    """
+    rows = with_price_before(product, changes).where("stmt_id IS NOT NULL")
+    expected, old, new = F.col("_prev.price"), F.col("old_price"), F.col("price")
+
+    def gap(name: str, applies: Column, before: Column, after: Column) -> Column:
+        return F.when(applies, F.struct(F.lit(name).alias("gap"), before.alias("price_before"), after.alias("price_after")))
+
+    gaps = F.array(gap("Outside", ~old.eqNullSafe(expected), expected, old), gap("Unlogged", old.isNull() != new.isNull(), old, new))
+    return (rows.select("stmt_id", "row_no", "product_id", F.explode(F.array_compact(gaps)).alias("g"))
+            .select("stmt_id", "row_no", "product_id", "g.gap", "g.price_before", "g.price_after"))
+
+
+def price_versions(product: DataFrame, changes: DataFrame, chunks: int = 1024) -> DataFrame:
+    """Intervals during which each list price was in force.
+
+    Version 1 is the stored price (valid_from NULL); a list-price row whose new image
+    differs NULL-safely from the price before it opens the next version.
+    """
+    marked = with_price_before(product, changes, chunks)
+    in_chunk = Window.partitionBy("product_id", "_chunk").orderBy(F.col("stmt_id").asc_nulls_first(), F.col("row_no").asc_nulls_first())
+    per_product = Window.partitionBy("product_id").orderBy("_chunk")
     opens = marked.where(F.col("_prev").isNull() | ~F.col("_prev.price").eqNullSafe(F.col("price"))).select(
         "product_id", "stmt_id", "row_no", "stmt_ts", "price", "_chunk", "_ord")
 
-    # 2. version number: opening rows before this one, plus one
+    # 1. version number: opening rows before this one, plus one
     numbered = running_sums_before(opens, ["product_id"], "_chunk", ["_ord"], {"_n": F.lit(1)})
 
-    # 3. valid_to: the next opening row's time, inside the chunk or in a later chunk
+    # 2. valid_to: the next opening row's time, inside the chunk or in a later chunk
     first_of_chunk = (opens.groupBy("product_id", "_chunk")
                       .agg(F.min(F.struct("_ord", F.struct("stmt_ts").alias("t"))).alias("_first"))
                       .select("product_id", "_chunk", F.lead("_first.t").over(per_product).alias("_after")))

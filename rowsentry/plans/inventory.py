@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsentry.functions.ids import number_rows
@@ -211,6 +212,52 @@ def stock_replay_by_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("stmt_id", "product_id", "demand", "accepted", "accepted_in_stmt_order"))
 
 
+def stock_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stock movement by accepted insert statements, per location, with the stock before and after."""
+    t = Tables(spark, base_dir)
+    verdicts = Scratch(spark, "ledger-verdicts").write(sales_replay(t), "verdicts")
+    return ops.ledger(t.inventory(), _accepted_insert_lines(t, verdicts), t.product)
+
+
+LIMITS = tuple(map(Decimal, ("0.10", "0.20", "0.30", "0.40", "1.00")))
+
+
+def discount_limit_backtest(spark: SparkSession, base_dir: str, limits: tuple[Decimal, ...] = LIMITS) -> DataFrame:
+    """What other discount limits would have meant for the insert statements, stock effects included.
+
+    All limits are replayed together: under each, statements and products get ids of their own, so one
+    replay decides them all. A statement fails the discount rule under every limit below its highest
+    discount by a seller who may not grant it.
+    """
+    t, n = Tables(spark, base_dir), len(limits)
+    scratch = Scratch(spark, "limits")
+    lines = scratch.write(insert_lines(t, [*RULE_COLUMNS, "unit_price"]), "lines")
+    highest = (disc.find_violations(lines, t.sales_order_header, t.employee, min(limits))
+               .groupBy("stmt_id").agg(F.max("unit_price_discount").alias("highest")))
+    cases = F.explode(F.array(*(F.struct(F.lit(i).alias("case"), F.lit(limit).cast("decimal(5,2)").alias("discount_limit"))
+                                for i, limit in enumerate(limits))))
+    judged = scratch.write(lines.select("stmt_id").distinct().join(highest, "stmt_id", "left").select("stmt_id", "highest", cases.alias("c")).select(
+        "stmt_id", "c.*", F.coalesce(F.col("highest") > F.col("c.discount_limit"), F.lit(False)).alias("refused")), "judged")
+
+    def own(column: str) -> Column:
+        return (F.col(column) * n + F.col("case")).alias(column)
+
+    demand = ops.statement_demand(lines).join(judged.where("NOT refused"), "stmt_id").select(own("stmt_id"), own("product_id"), "demand")
+    floor = ops.stock_floor(t.inventory()).withColumn("case", F.explode(F.sequence(F.lit(0), F.lit(n - 1)))).select(own("product_id"), "stock")
+    replayed = ops.replay_stock(demand, floor).select(F.expr(f"stmt_id DIV {n}").alias("stmt_id"),
+                                                      F.pmod("stmt_id", F.lit(n)).cast("int").alias("case"), "accepted")
+    # money in hundred-millionths, so sums are exact whole numbers
+    units = (F.col("order_qty").cast("decimal(10,0)") * (F.col("unit_price") * 10000).cast("decimal(19,0)")
+             * ((1 - F.col("unit_price_discount")) * 10000).cast("decimal(9,0)"))
+    sold = lines.groupBy("stmt_id").agg(F.sum(F.col("order_qty").cast("long")).alias("qty"), F.sum(units).alias("units"))
+    verdicts = judged.join(replayed, ["stmt_id", "case"], "left").join(sold, "stmt_id")
+    totals = verdicts.groupBy("discount_limit").agg(
+        F.count_if("accepted").alias("accepted_statements"), F.count_if("refused").alias("rejected_for_discount"),
+        F.count_if(~F.col("accepted")).alias("rejected_for_stock"), F.coalesce(F.sum(F.when(F.col("accepted"), F.col("qty"))), F.lit(0)).alias("sold_qty"),
+        F.coalesce(F.sum(F.when(F.col("accepted"), F.col("units"))), F.lit(0)).cast("decimal(38,0)").alias("units"))
+    return totals.withColumn("revenue", (F.round("units", -4) * F.lit(Decimal("0.00000001"))).cast("decimal(38,4)")).drop("units")
+
+
 def inventory_alert_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every stock alert of the insert statements: lines turned away for lack of stock, then
     the locations that end below their reorder point, numbered in this order."""

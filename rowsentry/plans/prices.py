@@ -82,6 +82,25 @@ FROM lines l LEFT JOIN h ON h.product_id = l.product_id
 """
 
 
+PRICE_LOG_GAPS_SQL = """
+WITH rows AS (SELECT DISTINCT ON (stmt_id, row_no) * FROM product_change WHERE list_contains(assigned_columns, 'list_price')),
+known AS (
+  SELECT r.*, CASE WHEN row_number() OVER w = 1 THEN p.list_price ELSE lag(new_list_price) OVER w END AS expected
+  FROM rows r JOIN product p USING (product_id) WINDOW w AS (PARTITION BY product_id ORDER BY stmt_id, row_no))
+SELECT stmt_id, row_no, product_id, 'Outside' AS gap, expected AS price_before, old_list_price AS price_after
+FROM known WHERE old_list_price IS DISTINCT FROM expected
+UNION ALL
+SELECT stmt_id, row_no, product_id, 'Unlogged', old_list_price, new_list_price
+FROM known WHERE (old_list_price IS NULL) <> (new_list_price IS NULL)
+"""
+
+
+def price_log_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """List-price changes missing from the audit log: to or from NULL, or made outside the logged statements."""
+    t = Tables(spark, base_dir)
+    return ops.price_gaps(t.product, t.product_change)
+
+
 def price_update_apply(spark: SparkSession, base_dir: str, factor: Decimal = Decimal("0.7"),
                        prefix: str = "BK") -> DataFrame:
     """One bulk update: multiply the price of products whose number starts with ``prefix``.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsentry.functions.ids import number_rows
+from rowsentry.functions.materialize import Scratch
 from rowsentry.operators import employees as emp
 from rowsentry.operators import prices as price_ops
 from rowsentry.operators.reports import newest_of_all
@@ -77,6 +78,49 @@ def price_rollback_job(spark: SparkSession, tables_dir: str, store_root: str | N
     return undone
 
 
+def rejected_sales_resubmit_job(spark: SparkSession, tables_dir: str, store_root: str | None = None, batch_id: int = 1) -> DataFrame:
+    """Enter each line of the rejected sales line inserts again, as a statement of its own.
+
+    Batch ``batch_id`` holds the feed itself (run here if it has not been); the lines follow as the next
+    batch, numbered after all statements of the feed, against the stock that the first batch left.
+    """
+    store = jobs.open_store(spark, store_root, "resubmit")
+    jobs.sales_line_insert_job(spark, tables_dir, store.root, batch_id)
+    feed = jobs.read_feed_strict(spark, tables_dir, "sales_line_change")
+    last = feed.agg(F.coalesce(F.max("stmt_id"), F.lit(0))).first()[0]
+    rejected = store.read("statement_verdicts").where((F.col("stmt_id") <= last) & ~F.col("accepted"))
+    lines = number_rows(feed.where("op = 'I'").join(rejected.select("stmt_id", F.col("error_code").alias("first_error_code")), "stmt_id"),
+                        ["stmt_id", "row_no"], "new_id", offset=last)
+    lines = Scratch(spark, "resubmit").write(lines, "lines")
+    again = lines.withColumns({"stmt_id": F.col("new_id"), "row_no": F.lit(1)}).drop("new_id", "first_error_code")
+    jobs.run_sales_inserts(store, again, *(jobs.base_table(spark, tables_dir, t) for t in ("sales_order_header", "employee", "product_inventory",
+                                                                                        "product", "sales_order_detail")), batch_id + 1)
+    verdicts = store.read("statement_verdicts").select(F.col("stmt_id").alias("new_id"), *jobs.VERDICT_COLUMNS[1:])
+    return lines.join(verdicts, "new_id").select("stmt_id", "row_no", "first_error_code", *jobs.VERDICT_COLUMNS[1:])
+
+
+def price_audit_across_alter_job(spark: SparkSession, tables_dir: str, store_root: str | None = None, batch_id: int = 1,
+                                 column: str = "temp_col", type_name: str = "int") -> DataFrame:
+    """Audit price changes while the stored product table gains a column halfway; returns the table at the end.
+
+    The first half of the statements is one batch, the others run on the altered table as the next one. A
+    rerun goes on where the last one ended: the column is added once, and complete batches stay as they are.
+    """
+    store = jobs.open_store(spark, store_root, "price-audit-alter")
+    changes = jobs.read_feed_strict(spark, tables_dir, "product_change")
+    numbered = number_rows(changes.select("stmt_id").distinct(), ["stmt_id"], "place")
+    half = numbered.count() // 2
+    cut = numbered.where(F.col("place") == half).select("stmt_id").first()
+    early = F.col("stmt_id") <= F.lit(cut[0]) if cut else F.lit(False)
+    if not store.is_committed("product", batch_id):
+        jobs.run_price_audit(store, changes.where(early), jobs.base_table(spark, tables_dir, "product"), batch_id)
+    if column not in jobs.base_table(spark, tables_dir, "product").columns:
+        schema_events.alter_product_table(spark, tables_dir, column, type_name)
+    product = jobs.base_table(spark, tables_dir, "product")
+    jobs.run_price_audit(store, changes.where(~early), product, batch_id + 1)
+    return store.latest_snapshot("product", product.schema)
+
+
 # Each log's query, and its id, time, actor, subject and message.
 LOG_ENTRIES = {
     "price_change_audit": (prices.price_change_audit, "audit_id", "modified_date", "modified_by", "product_id", None),
@@ -104,6 +148,28 @@ def log_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return every
 
 
+# The store's name for each log.
+STORED_LOGS = {"price_change_audit": "product_price_audit", "purchase_order_error_log": "order_error_log", "ddl_event_log": "database_event_log"}
+
+
+def audit_log_archive_job(spark: SparkSession, tables_dir: str, store_root: str | None = None, batch_id: int = 1,
+                          keep_from: dt.datetime = dt.datetime(2026, 7, 1)) -> DataFrame:
+    """Move the rows of all seven logs from before ``keep_from`` into archives by month.
+
+    The logs are appended first, unless the store has them. One row per log and month with archived rows.
+    """
+    store, moved = jobs.open_store(spark, store_root, "archive"), None
+    for name, (query, entry, time, *_) in LOG_ENTRIES.items():
+        log = STORED_LOGS.get(name, name)
+        if not store.is_committed(log, batch_id):
+            store.append(log, query(spark, tables_dir).withColumnRenamed(entry, "_entry"), batch_id, order_cols=["_entry"])
+        store.archive(log, time, keep_from)
+        rows = (store.archived(log).groupBy(F.lit(name).alias("log"), "month")
+                .agg(F.count(F.lit(1)).alias("archived_rows"), F.min(entry).alias("first_id"), F.max(entry).alias("last_id")))
+        moved = rows if moved is None else moved.unionByName(rows)
+    return moved
+
+
 def audit_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Everything the rules logged as one list, newest first."""
     return newest_of_all(log_entries(spark, tables_dir)).select("position", "log", "entry_id", "logged_at", "actor", "subject_id", "message")

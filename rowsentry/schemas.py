@@ -198,5 +198,11 @@ LOGS: dict[str, dict] = {
                           "stmt_ts timestamp_ntz"),
         "id": None, "not_null": ["stmt_id"], "lengths": {}, "defaults": {}, "order": ["stmt_id"]},
 }
+# What each micro-batch adds to a count, and the rows that came too late for the stream's own memory of copies.
+LOGS |= {name: {"schema": _schema(columns), "id": None, "not_null": [], "lengths": {}, "defaults": {}, "order": []} for name, columns in {
+    "daily_violations": "day date, sales_person_id bigint, violations bigint",
+    "hourly_demand": "window_start timestamp_ntz, product_id bigint, lines bigint, qty bigint",
+    "late_sales_lines": "stmt_id bigint, row_no int",
+}.items()}
 # A store that takes in several feeds keeps the verdicts of each apart: their statement ids are their own.
 LOGS["purchase_order_verdicts"] = LOGS["employee_delete_verdicts"] = LOGS["statement_verdicts"]

@@ -18,6 +18,7 @@ of another while a batch is being written.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import uuid
 
@@ -65,7 +66,10 @@ class LogStore:
                 if before is None or b < before}
 
     def _commit_files(self, table: str) -> dict[int, dict]:
-        fs, hpath = self._fs(self._commits_path(table))
+        return {int(meta["batch_id"]): meta for meta in self._json_files(self._commits_path(table)).values()}
+
+    def _json_files(self, folder: str) -> dict[str, dict]:
+        fs, hpath = self._fs(folder)
         if not fs.exists(hpath):
             return {}
         out = {}
@@ -80,7 +84,7 @@ class LogStore:
                 meta = json.loads(reader.readLine())
             finally:
                 stream.close()
-            out[int(meta["batch_id"])] = meta
+            out[name] = meta
         return out
 
     def is_committed(self, table: str, batch_id: int) -> bool:
@@ -92,11 +96,14 @@ class LogStore:
         return max(ids + [floor])
 
     def _commit(self, table: str, batch_id: int, attempt: str, rows: int, max_id: int | None) -> None:
-        fs, hpath = self._fs(f"{self._commits_path(table)}/{batch_id}.json")
+        self._write_json(f"{self._commits_path(table)}/{batch_id}.json",
+                         {"batch_id": batch_id, "attempt": attempt, "rows": rows, "max_id": max_id})
+
+    def _write_json(self, path: str, content: dict) -> None:
+        fs, hpath = self._fs(path)
         out = fs.create(hpath, False)  # a second commit of the same batch fails instead of replacing it
         try:
-            out.write(json.dumps({"batch_id": batch_id, "attempt": attempt, "rows": rows,
-                                  "max_id": max_id}).encode("utf-8"))
+            out.write(json.dumps(content).encode("utf-8"))
         finally:
             out.close()
 
@@ -104,10 +111,48 @@ class LogStore:
     def read(self, table: str, schema: T.StructType | None = None, before: int | None = None) -> DataFrame:
         """All committed rows of a log (uncommitted batch folders are ignored)."""
         schema = schema or schemas.LOGS[table]["schema"]
-        paths = [p for _, p in sorted(self._committed_paths(table, before).items())]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        paths, archives = self._committed_paths(table, before), self._archives(table)
+        moved = {b: p for b, p in paths.items() if archives and b in archives[-1]["batches"]}
+        whole = [p for b, p in sorted(paths.items()) if b not in moved]
+        rows = self.spark.read.schema(schema).parquet(*whole) if whole else self.spark.createDataFrame([], schema)
+        if not moved:
+            return rows
+        time = F.col(archives[-1]["column"])  # rows before the archive's end live there
+        left = self.spark.read.schema(schema).parquet(*moved.values()).where(
+            time.isNull() | (time >= F.lit(archives[-1]["keep_from"]).cast("timestamp_ntz")))
+        return left.unionByName(rows) if whole else left
+
+    # ---- archives ----------------------------------------------------------------------
+    def _archives(self, table: str) -> list[dict]:
+        """What has been archived so far, oldest first: {"column", "keep_from", "batches", "attempt"}."""
+        found = self._json_files(f"{self.root}/{table}/_archives")
+        return [found[name] for name in sorted(found)]
+
+    def archive(self, table: str, time_col: str, keep_from: dt.datetime) -> bool:
+        """Move the rows with ``time_col`` before ``keep_from`` into the table's archive, by month.
+
+        They become invisible in the log at the moment at which the archive is complete. Ids don't change,
+        and new rows go on after the largest one ever given. False if there was nothing more to move, as in a
+        rerun. Batches appended later stay whole, whatever their times, until the next archive.
+        """
+        known, text, batches = self._archives(table), keep_from.isoformat(), sorted(self._commit_files(table))
+        if known:
+            text = max(text, known[-1]["keep_from"])
+            if text == known[-1]["keep_from"] and batches == known[-1]["batches"]:
+                return False
+        attempt = uuid.uuid4().hex
+        old = self.read(table).where(F.col(time_col) < F.lit(text).cast("timestamp_ntz"))
+        old.withColumn("month", F.trunc(F.to_date(time_col), "month")).write.partitionBy("month").parquet(f"{self.root}/{table}/archive/{attempt}")
+        self._write_json(f"{self.root}/{table}/_archives/{len(known):06d}.json", {"column": time_col, "keep_from": text, "batches": batches, "attempt": attempt})
+        return True
+
+    def archived(self, table: str) -> DataFrame:
+        """The archived rows of a log, with their ``month``."""
+        schema = T.StructType([*schemas.LOGS[table]["schema"].fields, T.StructField("month", T.DateType())])
+        rows = self.spark.createDataFrame([], schema)
+        for made in self._archives(table):
+            rows = rows.unionByName(self.spark.read.schema(schema).parquet(f"{self.root}/{table}/archive/{made['attempt']}"))
+        return rows
 
     def latest_snapshot(self, table: str, schema: T.StructType, before: int | None = None) -> DataFrame | None:
         """The most recent committed snapshot of a table (older than ``before``), or None."""

@@ -38,6 +38,7 @@ CASES = [
     (prices.price_review_queue, prices.PRICE_REVIEW_QUEUE_SQL),
     (prices.product_price_upsert, prices.PRODUCT_PRICE_UPSERT_SQL),
     (prices.price_history, prices.PRICE_HISTORY_SQL),
+    (prices.price_log_gaps, prices.PRICE_LOG_GAPS_SQL),
     (prices.price_as_of_sale, prices.PRICE_AS_OF_SALE_SQL),
     (prices.review_queue_backlog, prices.REVIEW_QUEUE_BACKLOG_SQL),
     (feeds.late_statements, feeds.LATE_STATEMENTS_SQL),

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections import defaultdict
+from collections import Counter, defaultdict
+from decimal import Decimal
 
 import duckdb
 import pytest
@@ -13,8 +14,9 @@ from rowsentry import schemas
 from rowsentry.functions.materialize import new_folder
 from rowsentry.operators import prices as price_ops
 from rowsentry.operators import review_model
-from rowsentry.plans import employees, prices, purchase_orders, shared_state
+from rowsentry.plans import employees, inventory, prices, purchase_orders, schema_events, shared_state
 from rowsentry.sinks.logstore import LogStore
+from rowsentry.sources.tables import SchemaMismatch, read_table, table_path
 from seq_model import deletions, replay, violates
 from table_helpers import assert_same_as_sql, rows_of, sf_dir
 
@@ -149,3 +151,112 @@ def test_area_under_the_curve(spark):
     assert quality.held_out_rows < 150 or quality.auc >= 0.65
     pairs = quality.auc * quality.held_out_approved * (quality.held_out_rows - quality.held_out_approved)
     assert abs(2 * pairs - round(2 * pairs)) < 1e-6
+
+
+def sales(base):
+    """Insert statements, opening stock by location, sellers and titles of a folder of tables."""
+    lines = defaultdict(list)
+    for row in table("sales_line_change", base, "op = 'I'", "stmt_id, row_no, product_id, order_qty, sales_order_id, unit_price_discount, unit_price"):
+        lines[row[0]].append(row[1:])
+    stock = {r[:2]: r[2] for r in table("product_inventory", base, distinct="product_id, location_id, quantity")}
+    sellers = dict(table("sales_order_header", base, "sales_person_id IS NOT NULL", "sales_order_id, sales_person_id"))
+    return lines, stock, sellers, dict(table("employee", base, distinct="business_entity_id, job_title"))
+
+
+def floor_of(stock):
+    least = {}
+    for (product, _), quantity in stock.items():
+        least[product] = min(quantity, least.get(product, quantity))
+    return least
+
+
+@pytest.mark.parametrize("size", ["odd"])
+def test_stock_ledger_and_resubmitted_lines(spark, size):
+    base = sf_dir(size)
+    lines, stock, sellers, titles = sales(base)
+    bad = {(s, row[0]) for s, rows in lines.items() for row in rows if violates(row[4], sellers.get(row[3]), titles)}
+    codes = replay({s: [row[1:3] for row in rows] for s, rows in lines.items()}, floor_of(stock), {s for s, _ in bad})
+    reorder = dict(table("product", base, distinct="product_id, reorder_point"))
+    want = set()
+    for s in sorted(lines):
+        if codes[s] is None:
+            moved = Counter()
+            for row in lines[s]:
+                moved[row[1]] += row[2]
+            for (product, location), quantity in list(stock.items()):
+                if product in moved:
+                    after = stock[product, location] = quantity - moved[product]
+                    want.add((s, product, location, quantity, after, reorder.get(product) is not None and after < reorder[product]))
+    got = inventory.stock_ledger(spark, base).drop("moved_at").collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+    again, least = {}, floor_of(stock)
+    for s in sorted(s for s in lines if codes[s]):
+        for row_no, product, qty, *_ in sorted(lines[s]):
+            code = 51000 if (s, row_no) in bad else 53000 if product in least and qty > least[product] else None
+            if code is None and product in least:
+                least[product] -= qty
+            again[s, row_no] = (codes[s], code)
+    root = new_folder(spark, "test-resubmit")
+    rows = shared_state.rejected_sales_resubmit_job(spark, base, root).collect()
+    assert {(r.stmt_id, r.row_no): (r.first_error_code, r.error_code) for r in rows} == again and len(rows) == len(again)
+    store = LogStore(spark, root)
+    counts = [store.read(log).count() for log in ("discount_violation_log", "inventory_alert_log", "sales_order_detail")]
+    assert len(shared_state.rejected_sales_resubmit_job(spark, base, root).collect()) == len(rows)
+    assert [store.read(log).count() for log in ("discount_violation_log", "inventory_alert_log", "sales_order_detail")] == counts
+
+
+def test_discount_limits(spark):
+    base = sf_dir("odd")
+    lines, stock, sellers, titles = sales(base)
+    for r in inventory.discount_limit_backtest(spark, base).collect():
+        bad = {s for s, rows in lines.items() for row in rows
+               if row[4] > r.discount_limit and violates(Decimal(1), sellers.get(row[3]), titles)}
+        codes = Counter(replay({s: [row[1:3] for row in rows] for s, rows in lines.items()}, floor_of(stock), bad).items())
+        by_code = Counter(code for _, code in codes)
+        assert (r.accepted_statements, r.rejected_for_discount, r.rejected_for_stock) == (by_code[None], by_code[51000], by_code[53000])
+        sold = [row for (s, code) in codes if code is None for row in lines[s]]
+        assert r.sold_qty == sum(row[2] for row in sold)
+        assert abs(r.revenue - sum(row[2] * row[5] * (1 - row[4]) for row in sold)) <= Decimal("0.00005")
+
+
+def test_price_audit_goes_on_after_a_column_is_added(spark):
+    base, folder, root = sf_dir("odd"), new_folder(spark, "test-alter-audit"), new_folder(spark, "test-alter-store")
+    for name in ("product", "product_change", "ddl_event"):
+        read_table(spark, base, name).write.parquet(table_path(folder, name))
+    for _ in range(2):  # the second run adds nothing
+        product = shared_state.price_audit_across_alter_job(spark, folder, root)
+        assert product.columns[-1] == "temp_col" and product.where("temp_col IS NOT NULL").count() == 0
+        assert rows_of(product.select("product_id", "list_price", "reorder_point", "modified_date")) == rows_of(prices.product_price_upsert(spark, base))
+        store = LogStore(spark, root)
+        assert rows_of(store.read("product_price_audit")) == rows_of(prices.price_change_audit(spark, base))
+        assert rows_of(store.read("price_review_queue")) == rows_of(prices.price_review_queue(spark, base))
+    assert rows_of(prices.price_history(spark, folder)) == rows_of(prices.price_history(spark, base))
+    assert schema_events.ddl_event_log(spark, folder).where("command_text LIKE '%temp_col%'").count() == 1
+    read_table(spark, base, "product").drop("name").write.mode("append").parquet(table_path(folder, "product"))
+    with pytest.raises(SchemaMismatch):
+        shared_state.price_audit_across_alter_job(spark, folder, root)
+
+
+def test_archived_logs(spark):
+    base, root, keep_from = sf_dir("sf0.001"), new_folder(spark, "test-archive"), dt.datetime(2026, 7, 1)
+    moved = {(r.log, r.month): tuple(r[2:]) for r in shared_state.audit_log_archive_job(spark, base, root).collect()}
+    want = defaultdict(list)
+    entries = shared_state.log_entries(spark, base).collect()
+    for r in entries:
+        if r.logged_at < keep_from:
+            want[r.log, r.logged_at.date().replace(day=1)].append(r.entry_id)
+    assert moved == {k: (len(ids), min(ids), max(ids)) for k, ids in want.items()}
+    store = LogStore(spark, root)
+    live, old = store.read("product_price_audit"), store.archived("product_price_audit").drop("month")
+    assert live.where(F.col("modified_date") < F.lit(keep_from)).count() == 0
+    assert rows_of(live.unionByName(old)) == rows_of(prices.price_change_audit(spark, base))
+    assert {(r.log, r.month): tuple(r[2:]) for r in shared_state.audit_log_archive_job(spark, base, root).collect()} == moved
+    # a late row stays in the live log until the next archive, and ids go on
+    top = max(r.entry_id for r in entries if r.log == "price_change_audit")
+    store.append("product_price_audit", old.limit(1).drop("audit_id"), 2)
+    late = store.read("product_price_audit").where(F.col("modified_date") < F.lit(keep_from))
+    assert [r.audit_id for r in late.collect()] == [top + 1]
+    assert store.archive("product_price_audit", "modified_date", keep_from)
+    assert late.sparkSession is spark and store.archived("product_price_audit").count() == old.count() + 1
+    assert store.read("product_price_audit").count() == live.count()
