@@ -8,7 +8,6 @@ one learned number for each byte under it, and two bytes are looked up together.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,14 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsentry.functions.ids import hash_sample
 from rowsentry.llm.common import read_corpus
 
 WINDOW = 512
 WIDTHS = (2, 4)
 FILTERS = 12  # of each width
-SAMPLE_TEXTS = 3000  # labelled texts to learn from, at most; one window of each
+SAMPLE_TEXTS = 3000  # labelled texts to learn from, about; one window of each
+SAMPLE_CHARS = 50_000  # longer texts are not learned from, which bounds the sample
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _BATCH = 256  # windows evaluated at a time
 
 
@@ -120,7 +120,7 @@ def languages(docs: DataFrame, network: Network) -> DataFrame:
             names, scores = [], []
             for row in range(0, batch.num_rows, 200):
                 texts = batch.column(1).slice(row, 200).to_pylist()
-                parts = [windows_of(t if t and _LETTER.search(t) else None) for t in texts]
+                parts = [windows_of(t if t and any(map(str.isalpha, t)) else None) for t in texts]
                 every = np.concatenate(parts)
                 odds = np.concatenate([network.log_odds(every[i:i + _BATCH], tables) for i in range(0, len(every), _BATCH)]
                                       or [np.zeros((0, len(network.languages)))])
@@ -146,8 +146,9 @@ def held_out(doc_id: str) -> Column:
 
 def learned(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Network | None:
     """A network from a fixed sample of the documents with a language and a letter, none of them held out."""
-    known = docs.where(F.col("lang").isNotNull() & ~held_out("doc_id") & F.col("text").rlike(r"\p{L}") & (F.length("text") <= 50_000))
-    sample = (known.select("doc_id", "text", "lang").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_texts).toPandas())
+    own = hash_sample(docs.where(F.col("lang").isNotNull() & ~held_out("doc_id")), ["doc_id"], sample_texts)
+    known = own.where(F.col("text").rlike(r"\p{L}") & (F.length("text") <= SAMPLE_CHARS))
+    sample = known.select("doc_id", "text", "lang").orderBy(F.xxhash64("doc_id"), "doc_id").toPandas()
     return train(sample["text"].tolist(), sample["lang"].tolist()) if len(sample) else None
 
 

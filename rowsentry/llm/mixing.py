@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsentry.functions.ids import hash_sample
 from rowsentry.functions.materialize import Scratch
 from rowsentry.llm.common import read_corpus
 
@@ -116,7 +117,7 @@ def domain_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rated(spark: SparkSession, docs: DataFrame, labels: DataFrame, targets: dict[str, float]) -> DataFrame:
     """(doc_id, n_tokens, p0, p1, ..., rate) of ``docs`` (doc_id, text), with ``labels`` (doc_id, domain)."""
     domains, scratch = sorted(targets), Scratch(spark, "mixing")
-    sample = labels.where(F.col("domain").isin(domains)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
+    sample = hash_sample(labels.where(F.col("domain").isin(domains)), ["doc_id"], SAMPLE_ROWS)
     labelled = scratch.write(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "domain"), "labelled")
     members = scratch.write(memberships(docs, *learned_evidence(labelled, domains)), "members")
     return fit_rates(members, [targets[d] for d in domains])

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rowsentry.functions.ids import hash_sample
 from rowsentry.functions.materialize import Scratch
 from rowsentry.llm.common import components, read_corpus
 
@@ -147,7 +148,7 @@ def next_pairs(graph: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
 
 def audited_links(vectors: DataFrame, threshold: float) -> DataFrame:
     """(a, b): all links of a fixed sample of ``AUDIT`` vectors, from a comparison with every vector."""
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(AUDIT).toPandas()
+    sample = hash_sample(vectors, ["id"], AUDIT).select("id", "vector").toPandas()
     ids, x = sample["id"].to_numpy(np.int64), np.array(sample["vector"].tolist())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +177,8 @@ def counted(members: DataFrame, threshold: float) -> DataFrame:
         linked = (x[asks] @ x[~asks].T >= threshold) & (ids[asks][:, None] != ids[~asks])
         yield pa.RecordBatch.from_arrays([pa.array(ids[asks]), pa.array((linked * copies[~asks]).sum(1).astype(np.int64))], names=["id", "linked"])
 
-    return sent.groupBy("group", "i", "j").applyInArrow(count, "id bigint, linked bigint").groupBy("id").agg(F.sum("linked").alias("linked"))
+    # the join left all blocks of a group together
+    return sent.repartition("group", "i", "j").groupBy("group", "i", "j").applyInArrow(count, "id bigint, linked bigint").groupBy("id").agg(F.sum("linked").alias("linked"))
 
 
 def near_duplicates(spark: SparkSession, rows: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

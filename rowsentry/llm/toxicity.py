@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsentry.functions.ids import hash_sample
 from rowsentry.llm.common import read_corpus
 
 SAMPLE_ROWS = 8_000  # labelled texts that the lexicon is learned from, at most
@@ -75,10 +76,13 @@ class Lexicon:
                 best[begin] = max(weight, best.get(begin, 0.0))
             else:
                 excused.append((begin, end))
-        for begin, end in excused:
-            for at in [a for a in best if begin <= a < end]:
-                del best[at]
-        return sum(best.values()) / (len(folded) / 6) ** 0.5
+        excused.sort(reverse=True)
+        total, covered = 0.0, 0  # exceptions that have begun reach up to ``covered``
+        for begin in sorted(best):
+            while excused and excused[-1][0] <= begin:
+                covered = max(covered, excused.pop()[1])
+            total += best[begin] if begin >= covered else 0.0
+        return total / (len(folded) / 6) ** 0.5
 
     def score(self, rate: float | np.ndarray) -> float | np.ndarray:
         return 1 / (1 + np.exp(-(self.slope * np.log1p(rate) + self.shift)))
@@ -146,8 +150,8 @@ def held_out(doc_id: str, folds: int, number: int) -> Column:
 def document_toxicity(spark: SparkSession, tables_dir: str, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Every document's toxicity, by a lexicon learned from three quarters of the labelled documents."""
     docs = read_corpus(spark, tables_dir, "documents").select("doc_id", "text")
-    labels = (read_corpus(spark, tables_dir, "labels").where(F.col("toxic").isNotNull() & ~held_out("doc_id", 4, 2))
-              .select("doc_id", "toxic").distinct().orderBy(F.xxhash64("doc_id")).limit(sample_rows))
+    labels = hash_sample(read_corpus(spark, tables_dir, "labels").where(F.col("toxic").isNotNull() & ~held_out("doc_id", 4, 2))
+                         .select("doc_id", "toxic").distinct(), ["doc_id"], sample_rows)
     sample = docs.where(F.length("text") <= SAMPLE_CHARS).join(F.broadcast(labels), "doc_id").toPandas()
     sample = sample.sort_values("doc_id")
     lexicon = learn(sample["text"].tolist(), sample["toxic"].tolist())

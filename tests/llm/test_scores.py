@@ -96,3 +96,24 @@ def test_similar_texts(spark):
     text = lambda skip: " ".join(f"the {w}" for i, w in enumerate(words) if i not in skip)
     docs = spark.createDataFrame([(1, text([])), (2, text([3])), (3, text(range(50))), (4, text([])), (5, text(range(0, 100, 6)))], "doc_id long, text string")
     assert {(r.a, r.b): round(r.likeness, 4) for r in S.similar_texts(docs).collect()} == {(1, 2): 0.99, (1, 5): 0.83, (2, 5): round(82 / 100, 4)}
+
+
+def test_digits_and_signs_are_no_letters(spark, odd):
+    signs = spark.createDataFrame([(20, "1½ 20", "en"), (21, "Ⅷ ² ①", None)], "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in L.predicted(odd.select("doc_id", "text", "lang").unionByName(signs)).collect()}
+    assert got[20] == got[21] == "und" and got[4] != "und"
+
+
+def test_exceptions_in_a_long_text():
+    """A sweep over many matches and exceptions, against a look at every match."""
+    lexicon = T.Lexicon({" clo": 4.0, " clown": 5.0, " fi": 3.0}, {" clown fish ", " fish clown ", " clown "})
+    text = T.fold("clown fish clown cloud fig fish clown clowns " * 3)
+    matches, hidden = {}, set()
+    for entry, weight in lexicon.entries.items():
+        matches |= {i: max(weight, matches.get(i, 0)) for i in range(len(text)) if text.startswith(entry, i)}
+    for phrase in lexicon.exceptions:
+        for i in range(len(text)):
+            hidden |= set(range(i, i + len(phrase) - 1)) if text.startswith(phrase, i) else set()
+    want = sum(w for i, w in matches.items() if i not in hidden)
+    assert want > 0 and abs(lexicon.rate(text, lexicon.automaton()) * (len(text) / 6) ** 0.5 - want) < 1e-9
+    lexicon.rate(text * 20_000, lexicon.automaton())  # 3 MB: a second or two
