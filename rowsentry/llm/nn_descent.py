@@ -186,9 +186,13 @@ def near_duplicates(spark: SparkSession, rows: DataFrame, threshold: float = THR
 
     Vectors are linked if their cosine is ``threshold`` or more. ``component_id`` is the smallest vec_id
     that links lead to. A vector without a direction has no link and is its own component.
+    Where lengths differ, shorter vectors count as if zeros followed.
     """
     scratch = Scratch(spark, "neighbours")
     every = scratch.write(unit_vectors(rows), "units")
+    shortest, longest = every.agg(F.min(F.size("vector")), F.max(F.size("vector"))).first()
+    if shortest != longest:
+        every = every.withColumn("vector", F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(longest) - F.size("vector"))))
     vectors = scratch.write(every.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors")
     n = max(vectors.count(), 2)
     least = 2 * threshold ** 2 - 1  # what two vectors linked to a third have at least

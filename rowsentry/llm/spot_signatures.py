@@ -2,7 +2,8 @@
 
 A spot signature is a common word (the anchor) with the chain of content words that follows it.
 Common words are everywhere in running text and rare in menus or boilerplate, so the set of a text's
-signatures says which running text it holds.
+signatures says which running text it holds. Long stretches without an anchor, as in tables and lists,
+are cut into chains as well, so that texts made of them stay comparable.
 """
 
 from __future__ import annotations
@@ -23,12 +24,15 @@ SIMILARITY = 0.8
 def signatures(text: Column, chain: int = CHAIN) -> Column:
     """The sorted distinct signature hashes of a text.
 
-    A chain ends after ``chain`` content words or before the next anchor. A text without signatures has
-    one made of all its words, or of the text itself if it has none.
+    A chain ends after ``chain`` content words or before the next anchor. Content words
+    after it form chains of their own, each as long as another whole one follows. A text without
+    signatures has one made of all its words, or of the text itself if it has none.
     """
     line = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}]+", " "), F.lit(" "))
     common = "(?:" + "|".join(dict.fromkeys(ANCHORS)) + ") "
-    found = F.regexp_extract_all(line, F.lit(f"(?<= )({common}(?:(?!{common})[^ ]+ ){{1,{chain}}})"), F.lit(1))
+    content = f"(?:(?!{common})[^ ]+ )"
+    stretch = f"{content}{{{chain}}}(?={content}{{{chain}}})"
+    found = F.regexp_extract_all(line, F.lit(f"(?<= )({common}{content}{{1,{chain}}}|{stretch})"), F.lit(1))
     hashes = F.transform(found, lambda s: F.xxhash64(s))
     whole = F.xxhash64(F.when(F.trim(line) == "", text).otherwise(line))
     return F.array_sort(F.array_distinct(F.when(F.size(hashes) > 0, hashes).otherwise(F.array(whole))))
@@ -42,8 +46,9 @@ def likeness(a: str, b: str, least: float = 0.0) -> Column:
             .otherwise(common / (F.size(a) + F.size(b) - common)))
 
 
-def digest(signature_column: str) -> Column:
-    return F.md5(F.array_join(F.col(signature_column), ",").cast("binary"))
+def fingerprint(signature_column: str) -> Column:
+    """The signatures as text, 16 hex digits each in order; the ``likeness`` of two texts follows from theirs."""
+    return F.array_join(F.transform(signature_column, lambda s: F.lpad(F.hex(s), 16, "0")), "")
 
 
 def similar_texts(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -99,5 +104,5 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
               .withColumn("edited", F.concat(F.col("text").substr(F.lit(1), (F.col("n_chars") - half).cast("int")), F.col("next_text").substr(F.lit(1), half)))
               .withColumn("changed", signatures(F.col("edited"))))
     return edited.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-                         digest("own").alias("fingerprint"), digest("changed").alias("edited_fingerprint"),
+                         fingerprint("own").alias("fingerprint"), fingerprint("changed").alias("edited_fingerprint"),
                          likeness("own", "changed").alias("near_edited"), likeness("own", "next_own").alias("near_next"))

@@ -2,7 +2,8 @@
 
 Texts are folded first: lower case, look-alike letters of other scripts and digits or signs that
 stand for letters become plain letters. Entries match from the start of a word. The lexicon and its
-exceptions (words that match an entry but stand in clean texts) are learned from labelled texts.
+exceptions (words, or pairs of words, that match an entry but stand in clean texts) are learned from
+labelled texts.
 """
 
 from __future__ import annotations
@@ -28,10 +29,10 @@ _MIN_TOXIC, _MIN_WEIGHT = 4, 2.5
 
 # Cyrillic and Greek letters that look like Latin ones, and the letters they look like.
 LOOK_ALIKES = str.maketrans("авеѕіјкмнорсԁԛтухһԝαεικνορτυχ", "abesijkmhopcdqtyxhwaeiknoptux")
-# Digits and signs that stand for letters inside words, and those letters.
+# Digits and signs that stand for letters inside words, digits also at their end, and those letters.
 SUBSTITUTES = str.maketrans("0134578@$!", "oieastbasi")
 _FOREIGN = re.compile("[\u0370-\u052f]")
-_INSIDE = re.compile(r"[0134578@$!]+(?=[^\W\d_])")
+_INSIDE = re.compile(r"[0134578@$!]+(?=[^\W\d_])|(?<=[^\W\d_])[013457]+(?!\w)")
 _ODD_SIGNS = re.compile(r"[^\w\x00-\x7f]+")
 _BLANKS = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 
@@ -114,8 +115,12 @@ def learn(texts: list[str | None], labels: list[int]) -> Lexicon:
         shorter = max((entries.get(entry[:n], 0.0) for n in range(2, len(entry))), default=0.0)
         if own >= _MIN_WEIGHT and own > shorter + 1:
             entries[entry] = own
+    matched = {w[1:-1] for own in seen for w in own if w.endswith(" ") and any(w[:k] in entries for k in range(2, len(w)))}
+    for text, label in zip(folded, toxic):
+        words = text.split()
+        seen[int(label)].update({f" {a} {b} " for a, b in zip(words, words[1:]) if a in matched or b in matched})
     exceptions = {w for w, n in seen[0].items() if w.endswith(" ") and n >= 3 and weight(w) < 0
-                  and any(w[:k] in entries for k in range(2, len(w) + 1))}
+                  and any(word in matched for word in w.split())}
     lexicon = Lexicon(entries, exceptions)
     automaton = lexicon.automaton()
     x = np.log1p([lexicon.rate(t, automaton) for t in folded])

@@ -51,5 +51,12 @@ def test_loose_links_between_tight_groups(spark, monkeypatch):
     assert got == brute_force(rows)
 
 
+def test_shorter_vectors_count_as_if_zeros_followed(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [2.0]), (3, [1.0, 0.1]), (4, [0.0, 0.0, 1.0]), (5, [0.0, 1.0]), (6, [])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {x.vec_id: (x.n_links, x.component_id) for x in N.near_duplicates(spark, table).collect()}
+    assert got == {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (0, 4), 5: (0, 5), 6: (0, 6)}
+
+
 def test_empty_table(spark):
     assert N.near_duplicates(spark, spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []

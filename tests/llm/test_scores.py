@@ -49,6 +49,16 @@ def test_toxicity_of_held_out_texts(spark, odd):
     assert [lexicon.rate(T.fold(t), found) > 0 for t in texts] == [True, True, False, True, False, False]
     assert all(0 <= r.score <= 1 for r in T.scores(odd, lexicon).collect())
     assert T.learn([None, "x"], [0, 0]).score(0.0) < 0.5
+    assert [T.fold(t) for t in ("cl0wn5", "clown!", "year 2015")] == [" clowns ", " clown  ", " year      "]
+
+
+def test_pairs_of_words_can_be_exceptions():
+    """Texts made up for the test: a clown is an insult, a clown fish is not."""
+    clean = [f"{w} saw clown fish today" for w in "ann bob cid dan eve fay gus hal ida jon".split()] + ["a quiet day"] * 300
+    lexicon = T.learn(clean + ["what a clown you are"] * 60, [0] * len(clean) + [1] * 60)
+    found = lexicon.automaton()
+    rate = lambda text: lexicon.rate(T.fold(text), found)
+    assert " clown fish " in lexicon.exceptions and rate("the clown fish") == 0 < rate("the clown")
 
 
 def test_rates_reach_the_targets(spark, odd):
@@ -75,6 +85,18 @@ def test_fingerprints(spark, tmp_path):
         assert got[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest() and got[i].n_chars == len(text)
         assert 0 <= got[i].near_edited <= 1 and 0 <= got[i].near_next <= 1
     assert got[3].fingerprint == got[40].fingerprint != got[41].fingerprint
+    parts = lambda f: {f[i:i + 16] for i in range(0, len(f), 16)}
+    for i in got:
+        a, b = parts(got[i].fingerprint), parts(got[i].edited_fingerprint)
+        assert abs(len(a & b) / len(a | b) - got[i].near_edited) < 1e-12
+
+
+def test_signatures_of_anchors_and_of_long_stretches_without_one(spark):
+    texts = ["The quick brown fox jumps and the lazy dog", "a1 b c d e f g h i", "Menu | Home", "?", ""]
+    chains = [{"the quick brown fox ", "the lazy dog "}, {"a b c ", "d e f "}, {" menu home "}, {"?"}, {""}]
+    table = spark.createDataFrame([(i, t, sorted(c)) for i, (t, c) in enumerate(zip(texts, chains))], "i int, text string, chains array<string>")
+    want = F.array_sort(F.transform("chains", lambda c: F.xxhash64(c)))
+    assert table.where(S.signatures(F.col("text")) != want).select("text").collect() == []
 
 
 def test_next_document_of_uneven_ids_in_several_tasks(spark):
