@@ -16,7 +16,7 @@ from math import ceil, log, log2
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsentry.functions.ids import hash_sample
@@ -45,11 +45,14 @@ def unit_vectors(rows: DataFrame) -> DataFrame:
     vector = F.transform("embedding", lambda x: x.cast("double"))
     top = F.array_max(F.transform("v", lambda x: F.abs(x)))
     good = (F.size("v") > 0) & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & (top > 0)
-    scaled = F.transform("v", lambda x: x / F.col("top"))  # first, so that squares neither overflow nor vanish
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
+
+    def divided(by: Column) -> Column:  # as an argument ``by`` is computed once, inside the lambda for every component
+        return F.zip_with("v", F.array_repeat(by, F.size("v")), lambda x, d: x / d)
+
     return (rows.select(F.col("vec_id").cast("bigint"), vector.alias("v")).where(good)
-            .withColumn("top", top).withColumn("v", scaled).withColumn("norm", norm)
-            .select("vec_id", F.transform("v", lambda x: x / F.col("norm") + 0.0).alias("vector")))
+            .withColumn("v", divided(top))  # first, so that squares neither overflow nor vanish
+            .select("vec_id", F.transform(divided(norm), lambda x: x + 0.0).alias("vector")))
 
 
 def first_graph(vectors: DataFrame, orders: range, least: float, threshold: float) -> DataFrame:
