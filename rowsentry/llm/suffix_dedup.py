@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,7 @@ LENGTH = 50
 CHUNK = 1 << 20  # bytes hashed at a time, which bounds the memory of a task whatever a document's length
 HOT = 10_000  # places of an anchor above which its strings are dealt out one by one
 MOST_HOT = 1_000_000  # such anchors at most; with more, the places needed rise
+SENT_PLACES, SENT_BYTES = 1 << 20, 16 << 20  # dealt out at a time, so that rows stay long however many buckets there are
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F)  # odd multipliers of the polynomial hash
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 
@@ -181,6 +183,11 @@ def _binary(texts: pa.ChunkedArray | pa.Array) -> pa.Array:
 _PACKED = "part int, doc array<bigint>, at array<bigint>"
 
 
+def _parts(buckets: int) -> int:
+    """Parts of the documents; places are shorter than text, so fewer than buckets do."""
+    return max(32, buckets // 2)
+
+
 def _packed(parts: int, ids: np.ndarray, *values: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One row for each part of the documents: their ids, and the values that belong to each, interleaved."""
     part = ids % parts
@@ -235,7 +242,10 @@ def shared_anchors(docs: DataFrame, length: int, buckets: int, chunk: int, hot:
     A hash that several documents of one batch have is settled there: all its places pass through
     marked, and one row tells the other batches.
     """
+    parts = _parts(buckets)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, places = [], 0
         for batch in batches:
             ids, texts = batch.column(0).to_numpy(zero_copy_only=False), _binary(batch.column(1))
             for part, rows, bounds, start in _pieces(ids, texts, length, chunk):
@@ -253,9 +263,15 @@ def shared_anchors(docs: DataFrame, length: int, buckets: int, chunk: int, hot:
                 # a negative place counts those of a hash that more than one document has; the places go anywhere
                 told = many & head
                 bucket = np.where(many, at + own, (hs % np.uint64(buckets)).astype(np.int64)) % buckets
-                yield _deal(buckets, np.r_[bucket, (hs[told] % np.uint64(buckets)).astype(np.int64)],
-                            np.r_[np.where(many, np.uint64(0), hs), hs[told]], np.r_[own, own[told]],
-                            np.r_[at, -np.repeat(sizes, sizes)[told]])
+                waiting.append((np.r_[bucket, (hs[told] % np.uint64(buckets)).astype(np.int64)],
+                                np.r_[np.where(many, np.uint64(0), hs), hs[told]], np.r_[own, own[told]],
+                                np.r_[at, -np.repeat(sizes, sizes)[told]]))
+                places += len(waiting[-1][0])
+                if places >= SENT_PLACES:
+                    yield _deal(buckets, *(np.concatenate(x) for x in zip(*waiting)))
+                    waiting, places = [], 0
+        if waiting:
+            yield _deal(buckets, *(np.concatenate(x) for x in zip(*waiting)))
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches))
@@ -265,7 +281,7 @@ def shared_anchors(docs: DataFrame, length: int, buckets: int, chunk: int, hot:
         new = np.flatnonzero(np.r_[True, h[1:] != h[:-1]])
         many = (np.minimum.reduceat(doc, new) != np.maximum.reduceat(doc, new)) | (np.minimum.reduceat(at, new) < 0)
         keep = (np.repeat(many, np.diff(np.r_[new, len(h)])) | (h == 0)) & (at >= 0)
-        yield from _packed(buckets, doc[keep], at[keep])
+        yield from _packed(parts, doc[keep], at[keep])
         often = np.add.reduceat(np.where(at < 0, -at, 1), new) >= hot
         frequent = h[new[often & (h[new] != 0)]]
         yield pa.RecordBatch.from_arrays([pa.array([None], pa.int32()), *(pa.array([x], pa.list_(pa.int64())) for x in ([], frequent))],
@@ -289,7 +305,10 @@ def earlier_spans(marked: DataFrame, length: int, buckets: int, chunk: int, freq
 
     ``marked`` has doc_id, text and the places from ``shared_anchors``; ``frequent`` its hot hashes, sorted.
     """
+    parts = _parts(buckets)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, held = [], 0
         for batch in batches:
             ids, texts = batch.column(0).to_numpy(zero_copy_only=False), _binary(batch.column(1))
             wanted = batch.column(2)
@@ -307,7 +326,7 @@ def earlier_spans(marked: DataFrame, length: int, buckets: int, chunk: int, freq
                 if not len(h):
                     continue
                 whole = PrefixHashes(part)
-                single = np.isin(h, frequent)
+                single = _among(h, frequent)
                 n = np.where(single, size - length + 1, 1)
                 of = np.repeat(np.arange(len(n)), n)
                 step = _flat(np.zeros(len(n), np.int64), n)
@@ -331,37 +350,72 @@ def earlier_spans(marked: DataFrame, length: int, buckets: int, chunk: int, freq
                 late[pairs] = equal
                 done, go = order[late], order[~late]
                 bucket = (h[go] % np.uint64(buckets)).astype(np.int64)
-                for b in np.unique(bucket):
-                    x = go[bucket == b]
-                    yield _block_row(int(b), own[x], place[x], size[x], h[x], part[_flat(first[x], size[x])])
+                by_bucket = np.argsort(bucket, kind="stable")
+                x = go[by_bucket]
+                waiting.append((bucket[by_bucket], own[x], place[x], size[x], h[x], part[_flat(first[x], size[x])]))
+                held += len(waiting[-1][-1])
+                if held >= SENT_BYTES:
+                    yield _block_rows(waiting)
+                    waiting, held = [], 0
                 if len(done):
-                    yield _block_row(int(own[done[0]] % buckets), own[done], place[done], size[done],
-                                     np.zeros(0, np.uint64), np.zeros(0, np.uint8))
+                    yield _settled_row(int(own[done[0]] % buckets), own[done], place[done], size[done])
+        if waiting:
+            yield _block_rows(waiting)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, begin, end, blocks = [], [], [], []
         for batch in batches:
-            for row in range(batch.num_rows):
-                doc, at, size, h = (batch.column(c)[row].values.to_numpy(zero_copy_only=False) for c in (1, 2, 3, 4))
-                if len(h):
-                    blocks.append((doc, at.astype(np.int64), size.astype(np.int64), h,
-                                   np.frombuffer(batch.column(5)[row].as_buffer(), np.uint8)))
-                else:
-                    ids.append(doc), begin.append(at.astype(np.int64)), end.append(at.astype(np.int64) + size)
+            settled = pc.equal(pc.list_value_length(batch.column(4)), 0)
+            for rows, out in ((batch.filter(settled), None), (batch.filter(pc.invert(settled)), blocks)):
+                doc, at, size, h = (rows.column(c).flatten().to_numpy(zero_copy_only=False) for c in (1, 2, 3, 4))
+                at, size = at.astype(np.int64), size.astype(np.int64)
+                if out is None:
+                    ids.append(doc), begin.append(at), end.append(at + size)
+                elif len(h):
+                    out.append((doc, at, size, h, _bytes(rows.column(5))))
         if blocks:
             found = _earlier(*(np.concatenate(x) for x in zip(*blocks)), length)
             ids.append(found[0]), begin.append(found[1]), end.append(found[2])
-        yield from _packed(buckets, *(np.concatenate(x) for x in (ids, begin, end)))
+        yield from _packed(parts, *(np.concatenate(x) for x in (ids, begin, end)))
 
     sent = marked.select("doc_id", "text", "at").mapInArrow(send, _BLOCKS)
     return sent.groupBy("bucket").applyInArrow(meet, _PACKED)
 
 
-def _block_row(bucket: int, doc, at, size, h, data) -> pa.RecordBatch:
+def _among(h: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each value is one of the ``known``, which are sorted."""
+    if not len(known):
+        return np.zeros(len(h), bool)
+    return known[np.minimum(np.searchsorted(known, h), len(known) - 1)] == h
+
+
+def _bytes(column: pa.Array) -> np.ndarray:
+    """All bytes of a binary column, one value after another."""
+    ends = np.frombuffer(column.buffers()[1], np.int32, len(column) + 1, column.offset * 4)
+    return np.frombuffer(column.buffers()[2], np.uint8)[ends[0]:ends[-1]]
+
+
+def _block_rows(waiting: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """One row for each bucket, from pieces whose blocks (bucket, document, place, size, anchor) and bytes are in bucket order."""
+    bucket, doc, at, size, h = (np.concatenate([piece[i] for piece in waiting]) for i in range(5))
+    order = np.argsort(bucket, kind="stable")
+    full, count = np.unique(bucket, return_counts=True)
+    ends = np.r_[0, np.cumsum(count)].astype(np.int32)
+    cuts = []
+    for piece in waiting:
+        reach = np.r_[0, np.cumsum(piece[3])]
+        cuts.append(reach[np.searchsorted(piece[0], np.r_[full, full[-1:] + 1])])
+    data = [b"".join(piece[5][cut[i]:cut[i + 1]] for piece, cut in zip(waiting, cuts)) for i in range(len(full))]
+    lists = [pa.ListArray.from_arrays(ends, pa.array(x[order])) for x in (doc, at.astype(np.int32), size.astype(np.int16), h.view(np.int64))]
+    return pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), *lists, pa.array(data, pa.binary())],
+                                      names=["bucket", "doc", "at", "size", "anchor", "bytes"])
+
+
+def _settled_row(bucket: int, doc: np.ndarray, at: np.ndarray, size: np.ndarray) -> pa.RecordBatch:
+    """Blocks known to be copies, which need neither anchor nor bytes."""
     lists = [pa.array([x], pa.list_(t)) for x, t in ((doc, pa.int64()), (at.astype(np.int32), pa.int32()), (size.astype(np.int16), pa.int16()),
-                                                     (h.view(np.int64), pa.int64()))]
-    return pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), *lists,
-                                       pa.array([data.tobytes()], pa.binary())],
+                                                     (np.zeros(0, np.int64), pa.int64()))]
+    return pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), *lists, pa.array([b""], pa.binary())],
                                       names=["bucket", "doc", "at", "size", "anchor", "bytes"])
 
 

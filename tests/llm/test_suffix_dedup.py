@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from rowsentry.llm import suffix_dedup as S
 
@@ -74,3 +75,28 @@ def test_empty_table_and_text_column(spark):
                                  "doc_id long, text string, kept string")
     assert {r.doc_id: (r.text, r.kept) for r in S.without_repeats(spark, docs).collect()} == \
         {1: (twice, "a"), 3: ("own !", "c"), 4: (None, None)}
+
+
+def test_places_and_blocks_are_dealt_out_in_one_row_for_each_bucket():
+    class Plan:
+        def __getattr__(self, name):
+            def step(*args):
+                if name == "mapInArrow":
+                    self.send = args[0]
+                return self
+            return step
+
+    r = random.Random(3)
+    texts = ["".join(r.choice("abcdefgh ") for _ in range(400)) for _ in range(60)]
+    data = [pa.array(range(60), pa.int64()), pa.array(texts)]
+    anchors, blocks, buckets = Plan(), Plan(), 5
+    S.shared_anchors(anchors, 50, buckets, 500, 1000)  # 500 bytes are hashed at a time
+    rows = sum(b.num_rows for b in anchors.send([pa.RecordBatch.from_arrays(data, names=["doc_id", "text"])]))
+    assert rows == buckets
+    every = pa.array([list(range(400))] * 60, pa.list_(pa.int64()))
+    S.earlier_spans(blocks, 50, buckets, 500, np.zeros(0, np.uint64))
+    sent = list(blocks.send([pa.RecordBatch.from_arrays([*data, every], names=["doc_id", "text", "at"])]))
+    assert sum(b.num_rows for b in sent) == buckets
+    for row in (row for b in sent for row in b.to_pylist()):  # every block stands beside its own bytes
+        ends = np.cumsum(row["size"])
+        assert all(row["bytes"][e - n:e].decode() == texts[d][a:a + n] for d, a, n, e in zip(row["doc"], row["at"], row["size"], ends))
