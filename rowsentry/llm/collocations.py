@@ -192,7 +192,7 @@ def phrase_counts(spark: SparkSession, docs: DataFrame, min_count: int = MIN_COU
     if not 2 <= max_words <= MAX_WORDS:
         raise ValueError("max_words must be 2, 3 or 4")
     scratch = Scratch(spark, "collocations")
-    shards = scratch.write(build_shards(docs, shard_words), "shards")
+    shards = scratch.write(build_shards(docs, shard_words), "shards", long_rows=True)
     total = shards.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0]
     bits = max(5, (total // _BUCKET_KEYS).bit_length())
 
