@@ -6,6 +6,7 @@ import contextlib
 import io
 
 from table_helpers import sf_dir
+from rowsentry.operators import inventory as stock
 from rowsentry.operators.discount import find_violations
 from rowsentry.plans import discount, employees, inventory
 from rowsentry.plans.common import Tables
@@ -35,3 +36,12 @@ def test_copy_removal_and_deletion_rules_use_hash_aggregation(spark):
 def test_insert_filter_reaches_the_scan(spark):
     text = plan_text(inventory.stock_check(spark, sf_dir("sf0.01")))
     assert "EqualTo(op,I)" in text
+
+
+def test_a_replay_round_shuffles_the_lines_once_before_they_are_judged(spark):
+    lines = spark.createDataFrame([(s, s % 3, 2, 9, 0, False, False) for s in range(30)],
+                                  "stmt_id long, product_id long, d long, s long, status int, fits boolean, alone boolean")
+    judged = stock._narrowed(stock._in_runs(lines, None, None), ["stmt_id"])
+    assert judged._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+    assert judged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert judged.count() == 30
