@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rowsentry.functions.materialize import Scratch
 from rowsentry.functions.rules import DISCOUNT_LIMIT, exceeds
 from rowsentry.operators import discount as rules
 from rowsentry.operators.reports import quantile_rows
@@ -234,6 +235,14 @@ def sampled_violation_audit(spark: SparkSession, base_dir: str, per_seller: int
     return sample.drop("_r")
 
 
+def _medians(counts: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """Each group's median (the lower of two middle values) of a ``value`` that occurs ``n`` times."""
+    of_group = Window.partitionBy(group)
+    up_to = F.sum("n").over(of_group.orderBy(value))  # with all rows of an equal value
+    middle = counts.select(group, value, (2 * up_to >= F.sum("n").over(of_group)).alias("_reached")).where("_reached")
+    return middle.groupBy(group).agg(F.min(value).alias(name))
+
+
 def discount_anomaly_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score feed rows for unusual discounting, beyond the fixed limit.
 
@@ -241,7 +250,7 @@ def discount_anomaly_score(spark: SparkSession, base_dir: str) -> DataFrame:
     come from aggregates rather than per-group sorts:
 
     * ``product_z``: distance of the discount from the product's median discount, in
-      units of the product's median absolute deviation (MAD, via percentile_approx);
+      units of the product's median absolute deviation (MAD);
     * ``seller_z``: the same against the seller's own discounts;
     * ``seller_high_rate``: the seller's share of rows above the limit.
 
@@ -250,13 +259,15 @@ def discount_anomaly_score(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     lines = _lines(t).join(rules.order_sellers(t.sales_order_header), "sales_order_id", "left")
     disc = F.col("unit_price_discount").cast("double")
-    lines = lines.withColumn("d", disc)
+    lines = Scratch(spark, "anomaly-score").write(lines.withColumn("d", disc).select(
+        "stmt_id", "row_no", "op", "product_id", "sales_person_id", "unit_price_discount", "d"), "lines")
 
     def robust(group: str, prefix: str) -> DataFrame:
-        med = lines.groupBy(group).agg(F.percentile_approx("d", 0.5, 1000).alias(f"{prefix}_median"))
-        dev = (lines.join(med, group).withColumn("_ad", F.abs(F.col("d") - F.col(f"{prefix}_median")))
-               .groupBy(group).agg(F.percentile_approx("_ad", 0.5, 1000).alias(f"{prefix}_mad")))
-        return med.join(dev, group)
+        # few discounts differ, so both medians come from how often each occurs
+        counts = lines.where(F.col("d").isNotNull()).groupBy(group, "d").agg(F.count(F.lit(1)).alias("n"))
+        med = _medians(counts, group, "d", f"{prefix}_median")
+        deviations = counts.join(med, group).withColumn("_ad", F.abs(F.col("d") - F.col(f"{prefix}_median")))
+        return med.join(_medians(deviations, group, "_ad", f"{prefix}_mad"), group)
 
     prod = robust("product_id", "product")
     seller = robust("sales_person_id", "seller").join(
