@@ -30,7 +30,7 @@ def all_rules_job(spark: SparkSession, tables_dir: str, store_root: str | None =
     store = jobs.open_store(spark, store_root, "all-rules")
 
     def feed(name: str) -> DataFrame:
-        return jobs.read_feed_strict(spark, tables_dir, name)
+        return jobs.write_feed(spark, tables_dir, name)
 
     def table(name: str) -> DataFrame:
         return jobs.base_table(spark, tables_dir, name)
@@ -42,7 +42,7 @@ def all_rules_job(spark: SparkSession, tables_dir: str, store_root: str | None =
         jobs.run_price_audit(store, feed("product_change"), table("product"), batch_id)
         product = store.latest_snapshot("product", table("product").schema)
         jobs.run_purchase_orders(store, feed("purchase_order_change"), batch_id, "purchase_order_verdicts")
-        jobs.run_schema_monitor(store, feed("ddl_event"), batch_id)
+        jobs.run_schema_monitor(store, jobs.read_feed_strict(spark, tables_dir, "ddl_event"), batch_id)  # read once
         stock = drop_copies(table("product_inventory"), ["product_id", "location_id"])
         jobs.run_sales_lines(store, feed("sales_line_change"), table("sales_order_header"), sellers, stock, product,
                              table("sales_order_detail"), batch_id, order_cols=["stmt_id"])

@@ -7,8 +7,11 @@ from statistics import median_low
 
 from pyspark.sql import functions as F
 
+from table_helpers import sf_dir
 from rowsentry.functions.ids import number_rows
+from rowsentry.plans import jobs, shared_state
 from rowsentry.plans.discount import _medians
+from rowsentry.sinks.logstore import LogStore
 from rowsentry.sources.tables import feed_intake
 
 
@@ -36,3 +39,19 @@ def test_medians_come_from_counted_values(spark):
     values = {g: [rng.randint(0, 9) / 10 for _ in range(g * 3 + 1)] for g in range(12)}
     counts = spark.createDataFrame([(g, v) for g, vs in values.items() for v in vs], "g int, v double").groupBy("g", "v").agg(F.count(F.lit(1)).alias("n"))
     assert {r.g: r.m for r in _medians(counts, "g", "v", "m").collect()} == {g: median_low(vs) for g, vs in values.items()}
+
+
+def test_jobs_drop_the_copies_of_sales_lines_once(spark, monkeypatch):
+    shuffles = []
+
+    def judged(store, lines, *_, **__):
+        shuffles.append(_shuffles(lines))
+
+    for run in ("run_sales_inserts", "run_sales_lines"):
+        monkeypatch.setattr(jobs, run, judged)
+    for run in ("run_employee_delete", "run_price_audit", "run_purchase_orders", "run_schema_monitor", "write_current_lines"):
+        monkeypatch.setattr(jobs, run, lambda *_: None)
+    monkeypatch.setattr(LogStore, "latest_snapshot", lambda *_: None)
+    jobs.sales_line_insert_job(spark, sf_dir("sf0.001"))
+    shared_state.all_rules_job(spark, sf_dir("sf0.001"))
+    assert shuffles == [0, 0]
