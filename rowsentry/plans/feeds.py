@@ -17,7 +17,7 @@ from rowsentry.operators.gate import split_by_verdict
 from rowsentry.plans.discount import DISCOUNT_UPDATE_GATE_SQL
 from rowsentry.plans.common import Tables
 from rowsentry.plans.inventory import insert_lines, sales_replay
-from rowsentry.sources.tables import feed_intake, read_declared, table_path, write_intake
+from rowsentry.sources.tables import drop_copies, feed_intake, read_declared, table_path, write_intake
 
 FEED_NAMES = ["sales_line_change", "product_change", "purchase_order_change", "employee_delete_request",
               "ddl_event"]
@@ -94,17 +94,16 @@ def sales_line_upsert(spark: SparkSession, base_dir: str, snapshot_dir: str | No
     """
     from rowsentry.plans.jobs import apply_updates, new_stored_lines
     t = Tables(spark, base_dir)
-    stored = t.sales_order_detail
-    updates = t.feed("sales_line_change", where=F.col("op") == "U")
+    stored, changes = t.sales_order_detail, t.raw("sales_line_change")
+    updates = changes.where(F.col("op") == "U")  # the latest image is the same with copies
     up_verdicts = disc.discount_gate(updates, t.sales_order_header, t.employee)
     accepted_updates, _ = split_by_verdict(updates, up_verdicts)
     current = apply_updates(stored, accepted_updates).select(
         F.col("sales_order_detail_id").alias("stored_detail_id"),
         F.lit(None).cast("bigint").alias("origin_stmt_id"), F.lit(None).cast("int").alias("origin_row_no"),
         *schemas.SALES_ORDER_DETAIL.fieldNames())
-    inserts = insert_lines(t)
-    accepted_inserts, _ = split_by_verdict(inserts, sales_replay(t))
-    added = new_stored_lines(stored, accepted_inserts).select(
+    accepted_inserts, _ = split_by_verdict(changes.where(F.col("op") == "I"), sales_replay(t))
+    added = new_stored_lines(stored, drop_copies(accepted_inserts, ["stmt_id", "row_no"])).select(
         F.lit(None).cast("bigint").alias("stored_detail_id"), F.col("stmt_id").alias("origin_stmt_id"),
         F.col("row_no").alias("origin_row_no"), *schemas.SALES_ORDER_DETAIL.fieldNames())
     return write_snapshot(current.unionByName(added), "sales_order_detail", snapshot_dir)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from table_helpers import sf_dir
 from rowsentry.functions.ids import number_rows
-from rowsentry.plans import jobs, shared_state
+from rowsentry.operators.discount import discount_gate
+from rowsentry.plans import feeds, inventory, jobs, shared_state
 from rowsentry.plans.discount import _medians
 from rowsentry.sinks.logstore import LogStore
 from rowsentry.sources.tables import feed_intake
@@ -55,3 +56,21 @@ def test_jobs_drop_the_copies_of_sales_lines_once(spark, monkeypatch):
     jobs.sales_line_insert_job(spark, sf_dir("sf0.001"))
     shared_state.all_rules_job(spark, sf_dir("sf0.001"))
     assert shuffles == [0, 0]
+
+
+def test_stored_lines_are_shuffled_with_their_verdicts_only(spark, monkeypatch):
+    found = []
+
+    def stored(base, inserts):
+        found.append(_shuffles(inserts))
+        return base.withColumns({"stmt_id": F.lit(1), "row_no": F.lit(1)}).limit(0)
+
+    monkeypatch.setattr(jobs, "new_stored_lines", stored)
+    monkeypatch.setattr(feeds, "sales_replay", lambda t: spark.range(9).select(F.col("id").alias("stmt_id"), F.lit(False).alias("accepted")))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        feeds.sales_line_upsert(spark, sf_dir("sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert found == [2]  # the lines and the rejected statements, no further one to drop copies
