@@ -262,8 +262,9 @@ def inventory_alert_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every stock alert of the insert statements: lines turned away for lack of stock, then
     the locations that end below their reorder point, numbered in this order."""
     t = Tables(spark, base_dir)
-    verdicts = Scratch(spark, "alert-log").write(sales_replay(t), "verdicts")
-    lines = insert_lines(t, RULE_COLUMNS)
+    scratch = Scratch(spark, "alert-log")
+    lines = scratch.write(insert_lines(t, RULE_COLUMNS), "lines")
+    verdicts = scratch.write(replay_inserts(lines, t.sales_order_header, t.employee, t.inventory()), "verdicts")
     accepted, _ = split_by_verdict(lines, verdicts)
     rows = ops.alert_rows(lines, verdicts, ops.deduct(t.inventory(), accepted), t.product)
     return number_rows(rows, ops.ALERT_ORDER, "alert_id").select(

@@ -74,3 +74,15 @@ def test_stored_lines_are_shuffled_with_their_verdicts_only(spark, monkeypatch):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert found == [2]  # the lines and the rejected statements, no further one to drop copies
+
+
+def test_alerts_and_replay_share_the_lines_without_copies(spark, monkeypatch):
+    found = []
+
+    def replay(lines, header, employee, _):
+        found.append(_shuffles(lines))
+        return discount_gate(lines, header, employee)
+
+    monkeypatch.setattr(inventory, "replay_inserts", replay)
+    inventory.inventory_alert_log(spark, sf_dir("sf0.001"))
+    assert found == [0]
