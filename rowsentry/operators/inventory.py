@@ -138,10 +138,16 @@ def replay_stock(demand: DataFrame, floor: DataFrame, order_cols: list[str] | No
     executor only costs the current round. Products without inventory, or with enough for
     all that is ever ordered, never constrain a statement, so their lines never enter the loop.
     """
+    demand = Scratch(demand.sparkSession, "stock-demand").write(demand, "demand")
+    return statement_verdicts(demand, short_statements(demand, floor, order_cols, run_lines), STOCK_ERROR).select("stmt_id", "accepted")
+
+
+def short_statements(demand: DataFrame, floor: DataFrame, order_cols: list[str] | None = None,
+                     run_lines: int = 250_000) -> DataFrame:
+    """The stmt_id of each statement that ``replay_stock`` rejects. ``demand`` is read twice, so it should be stored."""
     order_cols = order_cols or ["stmt_id"]
     scratch = Scratch(demand.sparkSession, "stock-replay")
     extra = [c for c in order_cols if c != "stmt_id"]
-    demand = scratch.write(demand, "demand")
     scarce = (demand.groupBy("product_id").agg(F.sum(F.greatest("demand", F.lit(0))).alias("_most"))
               .join(floor, "product_id").where(F.col("_most") > F.col("stock")).select("product_id", "stock"))
     lines = scratch.write(demand.where(F.col("demand").isNotNull()).join(scarce, "product_id").select(
@@ -169,7 +175,7 @@ def replay_stock(demand: DataFrame, floor: DataFrame, order_cols: list[str] | No
         written = scratch.write(_settled(judged), f"round-{round_no}")
         rejected = rejected.unionByName(written.where(F.col("status") == REJECTED).select("stmt_id"))
         lines = written.where(F.col("status") != REJECTED)
-    return statement_verdicts(demand, rejected, STOCK_ERROR).select("stmt_id", "accepted")
+    return rejected
 
 
 def _used(least: bool) -> Column:

@@ -86,3 +86,15 @@ def test_alerts_and_replay_share_the_lines_without_copies(spark, monkeypatch):
     monkeypatch.setattr(inventory, "replay_inserts", replay)
     inventory.inventory_alert_log(spark, sf_dir("sf0.001"))
     assert found == [0]
+
+
+def test_discount_limits_are_spread_over_stored_sums(spark, monkeypatch):
+    found = []
+
+    def short(demand, _):
+        found.append(_shuffles(demand))
+        return demand.select("stmt_id").limit(0)
+
+    monkeypatch.setattr(inventory.ops, "short_statements", short)
+    inventory.discount_limit_backtest(spark, sf_dir("sf0.001"))
+    assert found == [0]
