@@ -30,18 +30,18 @@ def split_by_verdict(rows: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, D
             rows.join(rejected, "stmt_id", "left_semi"))
 
 
-def first_rejection(*verdicts: DataFrame) -> DataFrame:
+def first_rejection(first: DataFrame, *later: DataFrame) -> DataFrame:
     """Combine verdicts of rules applied in order: a statement takes the first rejection.
 
-    Each input has stmt_id, accepted, error_code, error_message and a statement
-    may be missing from later rules (it never reached them).
+    Each input has one row per statement with stmt_id, accepted, error_code, error_message. A statement may be
+    missing from later rules (it never reached them). Verdicts are partitioned by statement already, so
+    joining them moves no rows.
     """
-    tagged = [v.select("stmt_id", F.lit(i).alias("_rule"), "error_code", "error_message")
-              for i, v in enumerate(verdicts)]
-    union = tagged[0]
-    for t in tagged[1:]:
-        union = union.unionByName(t)
-    first = (union.groupBy("stmt_id")
-             .agg(F.min_by(F.struct("error_code", "error_message"),
-                           F.when(F.col("error_code").isNotNull(), F.col("_rule"))).alias("e")))
-    return first.select("stmt_id", *verdict_columns(F.col("e.error_code"), F.col("e.error_message")))
+    out = first.select("stmt_id", "error_code", "error_message")
+    for verdicts in later:
+        rule = verdicts.select("stmt_id", F.col("error_code").alias("_code"), F.col("error_message").alias("_message"))
+        passed = F.col("error_code").isNull()
+        out = out.join(rule, "stmt_id", "left").select(
+            "stmt_id", F.when(passed, F.col("_code")).otherwise(F.col("error_code")).alias("error_code"),
+            F.when(passed, F.col("_message")).otherwise(F.col("error_message")).alias("error_message"))
+    return out.select("stmt_id", *verdict_columns(F.col("error_code"), F.col("error_message")))

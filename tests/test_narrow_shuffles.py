@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from table_helpers import sf_dir
 from rowsentry.functions.ids import number_rows
 from rowsentry.operators.discount import discount_gate
+from rowsentry.operators.gate import first_rejection
 from rowsentry.plans import feeds, inventory, jobs, shared_state
 from rowsentry.plans.discount import _medians
 from rowsentry.sinks.logstore import LogStore
-from rowsentry.sources.tables import feed_intake
+from rowsentry.sources.tables import drop_copies, feed_intake
 
 
 def _shuffles(df) -> int:
@@ -35,6 +36,28 @@ def test_few_rows_are_numbered_without_ranges(spark):
     assert {r.k: r.id for r in numbered.collect()} == {k: k + 4 for k in range(50)}
 
 
+def test_numbered_ranges_are_shuffled_once(spark):
+    numbered = number_rows(spark.range(0, 900, 1, 5).select((F.col("id") * 7 % 900).alias("k")), ["k"], "id", offset=3, partitions=4)
+    assert _shuffles(numbered) == 1  # the sizes of the ranges; the rows lie in order already
+    assert {r.k: r.id for r in numbered.collect()} == {k: k + 4 for k in range(900)}
+
+
+def test_whole_rows_are_not_aggregated_to_drop_copies(spark):
+    rows = spark.createDataFrame([(1, 1, "a"), (1, 1, "a"), (1, None, "b"), (1, None, "b"), (2, 1, "a")], "stmt_id long, row_no int, actor string")
+    kept = drop_copies(rows, ["stmt_id", "row_no"])
+    assert "Aggregate" not in kept._jdf.queryExecution().executedPlan().toString() and _shuffles(kept) == 1
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, 1, "a"), (1, None, "b"), (2, 1, "a")]
+
+
+def test_verdicts_of_two_rules_are_joined(spark):
+    verdict = "stmt_id long, accepted boolean, error_code int, error_message string"
+    first = spark.createDataFrame([(1, True, None, None), (2, False, 51000, "discount"), (3, True, None, None)], verdict)
+    second = spark.createDataFrame([(1, False, 53000, "stock"), (3, True, None, None)], verdict)
+    both = first_rejection(first, second)
+    assert "Aggregate" not in both._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, both.collect())) == [(1, False, 53000, "stock"), (2, False, 51000, "discount"), (3, True, None, None)]
+
+
 def test_medians_come_from_counted_values(spark):
     rng = random.Random(2)
     values = {g: [rng.randint(0, 9) / 10 for _ in range(g * 3 + 1)] for g in range(12)}
