@@ -58,11 +58,13 @@ def violation_log(violations: DataFrame) -> DataFrame:
 
 def discount_gate(lines: DataFrame, header: DataFrame, employee: DataFrame,
                   limit: Decimal = DISCOUNT_LIMIT, exempt_title: str = EXEMPT_TITLE,
-                  high: DataFrame | None = None) -> DataFrame:
+                  high: DataFrame | None = None, violations: DataFrame | None = None, timed: bool = False) -> DataFrame:
     """One verdict per statement of ``lines``: one violating row rejects the whole statement.
 
     ``high`` may carry the rows of ``lines`` above the limit, already filtered (and
     freed of copies) closer to the scan; by default they are taken from ``lines``.
+    ``violations`` are those of ``lines``, if they have been found already. ``timed`` adds each statement's ``stmt_ts``.
     """
-    violations = find_violations(lines if high is None else high, header, employee, limit, exempt_title)
-    return statement_verdicts(lines, violations, DISCOUNT_ERROR)
+    if violations is None:
+        violations = find_violations(lines if high is None else high, header, employee, limit, exempt_title)
+    return statement_verdicts(lines, violations, DISCOUNT_ERROR, timed)

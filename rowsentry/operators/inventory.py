@@ -101,12 +101,14 @@ def alert_rows(lines: DataFrame, verdicts: DataFrame, stock: DataFrame, product:
     """All stock alerts: ``kind`` 0 for the lines of statements without enough stock, 1 for low ``stock`` left.
 
     Low stock is dated by the accepted statement with the largest stmt_id, which left it; without one there is none.
+    Its lines are looked up only if the verdicts don't carry their statement's ``stmt_ts``.
     """
     shortages = lines.join(verdicts.where(F.col("error_code") == STOCK_ERROR[0]).select("stmt_id"), "stmt_id", "left_semi").select(
         F.lit(0).alias("kind"), "stmt_id", "row_no", "product_id", F.lit(STOCK_SHORTAGE_MESSAGE).alias("alert_message"),
         F.col("stmt_ts").alias("logged_date"))
-    last = (lines.join(verdicts.where("accepted").select("stmt_id"), "stmt_id", "left_semi")
-            .agg(F.max_by("stmt_ts", "stmt_id").alias("logged_date")).where(F.col("logged_date").isNotNull()))
+    accepted = verdicts.where("accepted")
+    timed = accepted if "stmt_ts" in verdicts.columns else lines.join(accepted.select("stmt_id"), "stmt_id", "left_semi")
+    last = timed.agg(F.max_by("stmt_ts", "stmt_id").alias("logged_date")).where(F.col("logged_date").isNotNull())
     low = low_stock(stock, product).crossJoin(F.broadcast(last)).withColumn("kind", F.lit(1))  # one-row side
     return shortages.unionByName(low, allowMissingColumns=True)
 

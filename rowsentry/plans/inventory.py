@@ -82,14 +82,17 @@ def insert_lines(t: Tables, columns: list[str] | None = None) -> DataFrame:
 
 
 def replay_inserts(lines: DataFrame, header: DataFrame, employee: DataFrame, inventory: DataFrame,
-                   order_cols: list[str] | None = None) -> DataFrame:
+                   order_cols: list[str] | None = None, violations: DataFrame | None = None, timed: bool = False) -> DataFrame:
     """Verdicts of insert statements under the discount rule, then the stock rule in order.
 
     A statement the discount rule rejects (51000) never reaches the stock rule and
     uses no stock; the others are replayed against the running stock (53000).
+    Stored ``violations`` of the lines name the rejected statements by themselves, which
+    saves two passes over the lines. ``timed`` adds each statement's ``stmt_ts``.
     """
-    discount = disc.discount_gate(lines, header, employee)
-    passing, _ = split_by_verdict(lines, discount)
+    discount = disc.discount_gate(lines, header, employee, violations=violations, timed=timed)
+    refused = discount if violations is None else disc.discount_gate(violations, header, employee, violations=violations)
+    passing, _ = split_by_verdict(lines, refused)
     replayed = ops.replay_stock(ops.statement_demand(passing, order_cols), ops.stock_floor(inventory),
                                 order_cols)
     return first_rejection(discount, ops.stock_verdicts(replayed))

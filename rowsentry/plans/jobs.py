@@ -215,14 +215,15 @@ def run_sales_inserts(store: LogStore, lines: DataFrame, header: DataFrame, empl
     lines = _unjudged(store, lines, batch_id)
     inventory = (store.latest_snapshot("product_inventory", schemas.PRODUCT_INVENTORY, before=batch_id)
                  or inventory_base)
+    # What several outputs need is written once: each would go through all lines again.
     scratch = Scratch(spark, "sales-insert")
-    verdicts = scratch.write(
-        _verdicts_with_time(replay_inserts(lines, header, employee, inventory, order_cols), lines),
-        f"verdicts-{batch_id}")
+    violations = scratch.write(_violation_rows(lines, header, employee), f"violations-{batch_id}")
+    verdicts = scratch.write(replay_inserts(lines, header, employee, inventory, order_cols, violations, timed=True),
+                             f"verdicts-{batch_id}")
     if log_violations:
-        store.append("discount_violation_log", _violation_rows(lines, header, employee), batch_id)
+        store.append("discount_violation_log", violations, batch_id)
     accepted, _ = split_by_verdict(lines, verdicts)
-    deducted = inv.deduct(inventory, accepted)
+    deducted = scratch.write(inv.deduct(inventory, accepted), f"stock-{batch_id}")
     new_inventory = (inventory.drop("quantity").join(deducted, ["product_id", "location_id"])
                      .select(*schemas.PRODUCT_INVENTORY.fieldNames()))
     store.append("inventory_alert_log", inv.alert_rows(lines, verdicts, deducted, product), batch_id,
@@ -245,10 +246,14 @@ def _violation_rows(lines: DataFrame, header: DataFrame, employee: DataFrame) ->
 
 
 def sales_line_insert_job(spark: SparkSession, tables_dir: str, store_root: str | None = None,
-                          batch_id: int = 1) -> DataFrame:
-    """Discount and stock rules per insert statement, then store lines, deduct stock and log."""
+                          batch_id: int = 1, inserts: DataFrame | None = None) -> DataFrame:
+    """Discount and stock rules per insert statement, then store lines, deduct stock and log.
+
+    ``inserts`` are the feed's insert rows from ``write_feed``, if the caller has them.
+    """
     store = open_store(spark, store_root, "sales-insert")
-    inserts = write_feed(spark, tables_dir, "sales_line_change", F.col("op") == "I")
+    if inserts is None:
+        inserts = write_feed(spark, tables_dir, "sales_line_change", F.col("op") == "I")
     run_sales_inserts(store, inserts, base_table(spark, tables_dir, "sales_order_header"),
                       base_table(spark, tables_dir, "employee"),
                       base_table(spark, tables_dir, "product_inventory").dropDuplicates(["product_id", "location_id"]),

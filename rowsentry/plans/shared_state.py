@@ -85,11 +85,12 @@ def rejected_sales_resubmit_job(spark: SparkSession, tables_dir: str, store_root
     batch, numbered after all statements of the feed, against the stock that the first batch left.
     """
     store = jobs.open_store(spark, store_root, "resubmit")
-    jobs.sales_line_insert_job(spark, tables_dir, store.root, batch_id)
+    inserts = jobs.write_feed(spark, tables_dir, "sales_line_change", F.col("op") == "I")
+    jobs.sales_line_insert_job(spark, tables_dir, store.root, batch_id, inserts)
     feed = jobs.read_feed_strict(spark, tables_dir, "sales_line_change")
     last = feed.agg(F.coalesce(F.max("stmt_id"), F.lit(0))).first()[0]
     rejected = store.read("statement_verdicts").where((F.col("stmt_id") <= last) & ~F.col("accepted"))
-    lines = number_rows(feed.where("op = 'I'").join(rejected.select("stmt_id", F.col("error_code").alias("first_error_code")), "stmt_id"),
+    lines = number_rows(inserts.join(rejected.select("stmt_id", F.col("error_code").alias("first_error_code")), "stmt_id"),
                         ["stmt_id", "row_no"], "new_id", offset=last)
     lines = Scratch(spark, "resubmit").write(lines, "lines")
     again = lines.withColumns({"stmt_id": F.col("new_id"), "row_no": F.lit(1)}).drop("new_id", "first_error_code")
