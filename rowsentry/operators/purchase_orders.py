@@ -40,8 +40,8 @@ def bad_rows(orders: DataFrame) -> DataFrame:
             .drop("_bad_date", "_bad_freight", "_bad_tax"))
 
 
-def order_gate(orders: DataFrame) -> DataFrame:
-    return statement_verdicts(orders, bad_rows(orders), PURCHASE_ORDER_ERROR)
+def order_gate(orders: DataFrame, timed: bool = False) -> DataFrame:
+    return statement_verdicts(orders, bad_rows(orders), PURCHASE_ORDER_ERROR, timed)
 
 
 def error_log(orders: DataFrame, id_offset=0) -> DataFrame:

@@ -43,3 +43,11 @@ def test_verdicts_carry_the_time_of_their_statement(spark):
     timed = statement_verdicts(lines, rejected, (51000, "no"), timed=True)
     assert sorted(map(tuple, timed.collect())) == [(1, True, None, None, noon), (2, False, 51000, "no", None), (3, True, None, None, noon)]
     assert sorted(map(tuple, statement_verdicts(lines, rejected, (51000, "no")).collect())) == [r[:4] for r in sorted(map(tuple, timed.collect()))]
+
+
+def test_all_rules_share_the_violations_and_the_named_employees(spark, scans):
+    shared_state.all_rules_job(spark, sf_dir("sf0.001"))
+    # violations of all lines; demand, verdicts, new stock, alerts and accepted lines of the inserts; verdicts of the updates
+    assert scans["sales_line_change"] == 7
+    assert scans["employee_delete_request"] == 2  # employees named and verdicts
+    assert scans["purchase_order_change"] == 4  # statements, bad rows, error log and accepted orders
