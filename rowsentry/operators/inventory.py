@@ -150,15 +150,20 @@ def short_statements(demand: DataFrame, floor: DataFrame, order_cols: list[str]
     order_cols = order_cols or ["stmt_id"]
     scratch = Scratch(demand.sparkSession, "stock-replay")
     extra = [c for c in order_cols if c != "stmt_id"]
-    scarce = (demand.groupBy("product_id").agg(F.sum(F.greatest("demand", F.lit(0))).alias("_most"))
-              .join(floor, "product_id").where(F.col("_most") > F.col("stock")).select("product_id", "stock"))
+    # one row per product; with its number of lines, the first round is laid out without a look at them
+    scarce = scratch.write(
+        demand.groupBy("product_id").agg(F.sum(F.greatest("demand", F.lit(0))).alias("_most"), F.count("demand").alias("n"))
+        .join(floor, "product_id").where(F.col("_most") > F.col("stock")).select("product_id", "stock", "n"), "scarce")
     lines = scratch.write(demand.where(F.col("demand").isNotNull()).join(scarce, "product_id").select(
         "stmt_id", "product_id", F.col("demand").alias("d"), F.col("stock").alias("s"),
         F.lit(UNDECIDED).alias("status"), F.lit(False).alias("fits"), *extra), "lines")
     share = None
     rejected = demand.select("stmt_id").limit(0)
     for round_no in count(1):
-        size = lines.agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("status") == UNDECIDED).alias("undecided")).first()
+        if round_no == 1:
+            size = scarce.agg(*(F.coalesce(F.sum("n"), F.lit(0)).alias(c) for c in ("lines", "undecided"))).first()
+        else:
+            size = lines.agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("status") == UNDECIDED).alias("undecided")).first()
         log.info("stock replay round %d (%d undecided lines)", round_no, size["undecided"])
         if not size["undecided"]:
             break
@@ -169,7 +174,8 @@ def short_statements(demand: DataFrame, floor: DataFrame, order_cols: list[str]
             break
         if round_no == 1:
             lines = lines.withColumn("open", F.count(F.lit(1)).over(Window.partitionBy("stmt_id")))
-        runs = scratch.write(_run_counts(lines, run_lines), f"runs-{round_no}")
+        counted = scarce if round_no == 1 else lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+        runs = scratch.write(_run_counts(counted, run_lines), f"runs-{round_no}")
         split = not runs.isEmpty()
         if split and share is None:
             share = _share_of_order(lines, order_cols[0])
@@ -186,10 +192,9 @@ def _used(least: bool) -> Column:
     return F.when(status == ACCEPTED, d).when(status == UNDECIDED, bound(d, F.lit(0))).otherwise(F.lit(0))
 
 
-def _run_counts(lines: DataFrame, run_lines: int) -> DataFrame:
+def _run_counts(counted: DataFrame, run_lines: int) -> DataFrame:
     """(product_id, runs) of products with more than ``run_lines`` lines: one for each ``run_lines`` of the table at most."""
-    return (lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > run_lines)
-            .select("product_id", F.ceil(F.col("n") / run_lines).alias("runs")))
+    return counted.where(F.col("n") > run_lines).select("product_id", F.ceil(F.col("n") / run_lines).alias("runs"))
 
 
 def _share_of_order(lines: DataFrame, column: str, steps: int = 1 << 20) -> Column:

@@ -11,6 +11,7 @@ import pytest
 from table_helpers import sf_dir
 from rowsentry.functions.materialize import Scratch
 from rowsentry.operators.gate import statement_verdicts
+from rowsentry.operators.inventory import short_statements
 from rowsentry.plans import shared_state
 
 
@@ -51,3 +52,13 @@ def test_all_rules_share_the_violations_and_the_named_employees(spark, scans):
     assert scans["sales_line_change"] == 7
     assert scans["employee_delete_request"] == 2  # employees named and verdicts
     assert scans["purchase_order_change"] == 4  # statements, bad rows, error log and accepted orders
+
+
+def test_first_round_is_laid_out_by_the_counts_of_products(spark, scans):
+    rows = [(s, p, None if s == 7 else 1) for s in range(30) for p in range(4)] + [(30, None, 5), (31, 9, 5)]
+    demand = spark.createDataFrame(rows, "stmt_id long, product_id long, demand long")
+    floor = spark.createDataFrame([(p, 10) for p in range(4)], "product_id long, stock long")
+    short = short_statements(demand, floor, run_lines=50)
+    assert {r.stmt_id for r in short.collect()} == set(range(11, 30))  # ten statements take all; the one without demand takes nothing
+    assert scans["lines"] == 1
+    assert short_statements(demand.limit(0), floor).count() == 0
